@@ -1,0 +1,20 @@
+"""Broadcast joins only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its known row bound is small enough.
+
+    ``rows`` must be an upper bound on the rows of ``df`` that the caller has
+    established (for example a count of a fixed dimension, or markets x days).
+    Beyond ``max_rows`` the frame is returned unchanged and Spark plans a
+    shuffled join instead.
+    """
+    return F.broadcast(df) if rows <= max_rows else df
