@@ -54,6 +54,7 @@ def local_session(app_name: str = "lendlake", cores: str = "*", partitions: int
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
