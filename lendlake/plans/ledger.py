@@ -140,7 +140,9 @@ def emode_intervals(account_states: DataFrame) -> DataFrame:
         (F.col("kind") == "emode")
         & F.col("block_number").isNotNull()
         & (F.col("next_update_block").isNull() | (F.col("block_number") < F.col("next_update_block")))
-    ).select("user", "day", "block_number", "next_update_block", "emode_flag", "pool_id", "pool_name")
+    ).select(
+        "user", "day", "next_update_day", "block_number", "next_update_block", "emode_flag", "pool_id", "pool_name"
+    )
 
 
 def tag_emode_by_block(rows: DataFrame, account_states: DataFrame) -> DataFrame:
@@ -189,6 +191,46 @@ def tag_emode_by_block(rows: DataFrame, account_states: DataFrame) -> DataFrame:
     )
 
 
+def tag_emode_by_day_table(rows: DataFrame, account_states: DataFrame, horizon: dt.date) -> DataFrame:
+    """Block-level e-mode tagging against a static per-day interval table.
+
+    Each interval is listed on every day it touches (open intervals up to
+    ``horizon``); a row joins the intervals of its user and day and keeps the
+    one whose block range contains its block. Unlike :func:`tag_emode_by_block`
+    this needs no aggregation over the rows, so it also works on a stream.
+    """
+    iv = emode_intervals(account_states)
+    last = F.coalesce(F.col("next_update_day"), F.greatest(F.col("day"), F.lit(horizon)))
+    table = iv.where(last >= F.col("day")).select(
+        F.col("user").alias("e_user"),
+        F.explode(F.sequence(F.col("day"), last)).alias("e_day"),
+        F.col("block_number").alias("e_start"),
+        F.col("next_update_block").alias("e_end"),
+        "emode_flag",
+        "pool_id",
+        "pool_name",
+    )
+    is_emode_chain = F.col("chain").isin(*C.EMODE_CHAINS)
+    b = F.col("evt_block_number")
+    joined = rows.join(
+        table,
+        is_emode_chain
+        & (F.col("user") == F.col("e_user"))
+        & (F.col("evt_block_date") == F.col("e_day"))
+        & (F.col("e_start") <= b)
+        & (F.col("e_end").isNull() | (b < F.col("e_end"))),
+        "left",
+    )
+    return joined.select(
+        *[F.col(c) for c in rows.columns],
+        F.when(is_emode_chain, F.coalesce("emode_flag", F.lit(0))).otherwise(F.lit(0)).alias("emode_user"),
+        F.when(is_emode_chain, F.coalesce("pool_id", F.lit(0).cast("bigint")))
+        .otherwise(F.lit(0).cast("bigint"))
+        .alias("emode_id"),
+        F.when(is_emode_chain, F.col("pool_name")).alias("emode_label"),
+    )
+
+
 def build_ledger(
     actions: DataFrame,
     legs: DataFrame,
@@ -196,6 +238,7 @@ def build_ledger(
     info_rows: int,
     price_feeds: DataFrame,
     account_states: DataFrame,
+    emode_horizon: dt.date | None = None,
 ) -> DataFrame:
     """The priced ledger: lending actions and transfer legs with market, price and e-mode.
 
@@ -257,6 +300,8 @@ def build_ledger(
         price.alias("price"),
         "exchange_rate",
     )
+    if emode_horizon is not None:
+        return tag_emode_by_day_table(priced, account_states, emode_horizon).select(*LEDGER_COLUMNS)
     return tag_emode_by_block(priced, account_states).select(*LEDGER_COLUMNS)
 
 

@@ -1,3 +1,79 @@
-"""placeholder"""
-def ledger_stream(spark, source_dir):
-    raise NotImplementedError
+"""The priced ledger maintained continuously from event, log and transfer streams.
+
+The stream applies the same per-row logic as the daily batch: lending actions
+(with the merge of events decoded twice kept as streaming de-duplication
+state), recovered raw logs and transfer legs, each joined to static tables
+(market list, stored daily_market_info, minute prices, e-mode intervals). Rows
+are appended to the ledger partitioned by evt_block_date through the Parquet
+file sink, whose commit log makes the output exactly-once across restarts.
+A late row lands in its own day whenever it arrives.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lendlake.plans import ledger as L
+from lendlake.plans import supply as S
+from lendlake.streaming.common import read_stream, run_to_completion
+
+
+def ledger_rows_stream(
+    events: DataFrame,
+    logs: DataFrame,
+    transfers: DataFrame,
+    dim: DataFrame,
+    info: DataFrame,
+    info_rows: int,
+    price_feeds: DataFrame,
+    account_states: DataFrame,
+    horizon: dt.date,
+) -> DataFrame:
+    """Streaming ledger rows from the three event streams and the static tables."""
+    recovered, _ = S.decode_legacy_logs(logs, dim)
+    actions = L.lending_actions(events, recovered, dim)
+    legs = L.transfer_legs(transfers, dim)
+    return L.build_ledger(
+        actions, legs, info, info_rows, price_feeds, account_states, emode_horizon=horizon
+    )
+
+
+def run_ledger_stream(
+    spark: SparkSession,
+    events_folder: str,
+    logs_folder: str,
+    transfers_folder: str,
+    dim: DataFrame,
+    info: DataFrame,
+    info_rows: int,
+    price_feeds: DataFrame,
+    account_states: DataFrame,
+    horizon: dt.date,
+    ledger_path: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Process every file available now, append to the ledger and return the stored ledger."""
+    rows = ledger_rows_stream(
+        read_stream(spark, "protocol_events", events_folder),
+        read_stream(spark, "chain_logs", logs_folder),
+        read_stream(spark, "token_transfers", transfers_folder),
+        dim,
+        info,
+        info_rows,
+        price_feeds,
+        account_states,
+        horizon,
+    )
+    q = (
+        rows.writeStream.format("parquet")
+        .option("path", ledger_path)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("evt_block_date")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_completion(q)
+    return spark.read.parquet(ledger_path).select(*L.LEDGER_COLUMNS)
