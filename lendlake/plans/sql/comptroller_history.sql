@@ -1,0 +1,16 @@
+-- Latest comptroller assignment per market and source, valid until the next later kept day.
+WITH dim AS (
+  SELECT blockchain, vtoken_contract_address AS vtoken_address
+  FROM markets WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'
+), ranked AS (
+  SELECT p.chain AS blockchain, p.contract_address AS vtoken_address, p.source,
+         p.evt_block_date AS day, p.new_address AS comptroller,
+         row_number() OVER (PARTITION BY p.chain, p.contract_address, p.source
+                            ORDER BY p.evt_block_time DESC, p.evt_index DESC) AS rn
+  FROM param_events p JOIN dim d ON p.chain = d.blockchain AND p.contract_address = d.vtoken_address
+  WHERE p.event_name = 'NewComptroller'
+), kept AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)
+SELECT k.*, (SELECT min(o.day) FROM kept o
+             WHERE o.blockchain = k.blockchain AND o.vtoken_address = k.vtoken_address
+               AND o.day > k.day) AS next_update_day
+FROM kept k

@@ -1,0 +1,13 @@
+-- Daily mean exchange rate of each market from successful calls, with validity intervals.
+WITH dim AS (
+  SELECT blockchain, vtoken_contract_address AS vtoken_address, decimals
+  FROM markets WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'
+), daily AS (
+  SELECT d.blockchain, d.vtoken_address, c.call_block_date AS day,
+         avg(CAST(c.output_0 AS DOUBLE)) / power(10, d.decimals + 10) AS exchange_rate
+  FROM rate_calls c JOIN dim d ON c.chain = d.blockchain AND c.contract_address = d.vtoken_address
+  WHERE c.call_success AND c.output_0 IS NOT NULL
+  GROUP BY 1, 2, 3, d.decimals
+)
+SELECT *, lead(day) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day) AS next_update_day
+FROM daily

@@ -1,0 +1,21 @@
+-- Liquidation incentive per comptroller, per market (bnb Core) or pool-wide, with intervals.
+WITH kept AS (
+  SELECT chain, contract_address AS comptroller,
+         CASE WHEN source = 'bnb_core' THEN vtoken END AS vtoken_address,
+         evt_block_date AS day, CAST(new_mantissa AS DOUBLE) / 1e18 AS m
+  FROM param_events
+  WHERE event_name = 'NewLiquidationIncentive'
+    AND ((source = 'bnb_core' AND (pool_id IS NULL OR pool_id = 0))
+         OR source = 'pool'
+         OR (source = 'multichain' AND chain <> 'bnb'))
+), daily AS (
+  SELECT chain, comptroller, vtoken_address, day, avg(m) AS liquidation_mantissa
+  FROM kept GROUP BY 1, 2, 3, 4
+)
+SELECT chain, comptroller, vtoken_address, day, liquidation_mantissa,
+       CASE WHEN vtoken_address IS NOT NULL
+            THEN lead(day) OVER (PARTITION BY chain, comptroller, vtoken_address ORDER BY day)
+            ELSE lead(day) OVER (PARTITION BY chain, comptroller
+                                 ORDER BY day, (vtoken_address IS NOT NULL), vtoken_address)
+       END AS next_update_day
+FROM daily

@@ -1,0 +1,12 @@
+-- Listed lending markets with normalized pool names.
+SELECT blockchain,
+       CASE WHEN pool IS NULL AND blockchain = 'base' THEN 'core' ELSE lower(pool) END AS pool,
+       vtoken,
+       vtoken_contract_address AS vtoken_address,
+       vtoken_decimals,
+       symbol AS underlying_token,
+       underlying_token_address,
+       decimals AS underlying_token_decimals,
+       deployment_date
+FROM markets
+WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'

@@ -1,0 +1,40 @@
+-- Running vToken supply per market after each movement day.
+WITH dim AS (
+  SELECT blockchain,
+         CASE WHEN pool IS NULL AND blockchain = 'base' THEN 'core' ELSE lower(pool) END AS pool,
+         vtoken, vtoken_contract_address AS vtoken_address, vtoken_decimals,
+         symbol AS underlying_token, underlying_token_address,
+         decimals AS underlying_token_decimals, deployment_date,
+         CAST(timezone('UTC', deployment_date) AS DATE) AS deploy_day
+  FROM markets WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'
+), legacy AS (
+  SELECT CASE WHEN l.topic0 = '0x5eec07f53c7796d1ef1638fa6ef22cad12886aca3bb752dc5c82de97b41088b1' THEN 1 ELSE -1 END AS sign,
+         l.contract_address AS vtoken_address, CAST(timezone('UTC', l.block_time) AS DATE) AS day,
+         substring(hex(l.data), 129, 64) AS w
+  FROM chain_logs l JOIN dim d ON d.blockchain = 'bnb' AND d.pool = 'core' AND d.vtoken <> 'vBNB'
+    AND l.contract_address = d.vtoken_address
+  WHERE l.topic0 IN ('0x5eec07f53c7796d1ef1638fa6ef22cad12886aca3bb752dc5c82de97b41088b1',
+                     '0xf2bf6334b1a66a7a96d5a7eeb5e0b6a5a50956f9ea13324c8c496a3640ee9d47')
+    AND l.block_date < DATE '2023-11-03' AND l.block_date >= d.deploy_day AND octet_length(l.data) >= 96
+), legacy_daily AS (
+  SELECT 'bnb' AS blockchain, vtoken_address, day,
+         sum(sign * (CAST(('0x' || substring(w, 1, 16)) AS UBIGINT)::DOUBLE * 6.277101735386681e57
+                   + CAST(('0x' || substring(w, 17, 16)) AS UBIGINT)::DOUBLE * 3.402823669209385e38
+                   + CAST(('0x' || substring(w, 33, 16)) AS UBIGINT)::DOUBLE * 18446744073709551616.0
+                   + CAST(('0x' || substring(w, 49, 16)) AS UBIGINT)::DOUBLE)) AS net
+  FROM legacy GROUP BY 1, 2, 3
+), decoded_daily AS (
+  SELECT e.chain AS blockchain, e.contract_address AS vtoken_address, e.evt_block_date AS day,
+         CAST(sum(CASE WHEN e.event_name = 'Redeem' THEN -e.vtokens ELSE e.vtokens END) AS DOUBLE) AS net
+  FROM protocol_events e JOIN dim d ON e.chain = d.blockchain AND e.contract_address = d.vtoken_address
+  WHERE e.event_name IN ('Mint', 'MintBehalf', 'Redeem')
+  GROUP BY 1, 2, 3
+), supply AS (
+  SELECT blockchain, vtoken_address, day,
+         sum(net / 1e8) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vtoken_supply,
+         lead(day) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day) AS next_update_day
+  FROM (SELECT blockchain, vtoken_address, day, sum(net) AS net
+        FROM (SELECT * FROM decoded_daily UNION ALL SELECT * FROM legacy_daily) GROUP BY 1, 2, 3)
+)
+SELECT * FROM supply

@@ -1,0 +1,13 @@
+-- Daily mean reserve factor of each market, with validity intervals.
+WITH dim AS (
+  SELECT blockchain, vtoken_contract_address AS vtoken_address
+  FROM markets WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'
+), daily AS (
+  SELECT p.chain AS blockchain, p.contract_address AS vtoken_address, p.evt_block_date AS day,
+         avg(CAST(p.new_mantissa AS DOUBLE) / 1e18) AS reserve_factor
+  FROM param_events p JOIN dim d ON p.chain = d.blockchain AND p.contract_address = d.vtoken_address
+  WHERE p.event_name = 'NewReserveFactor'
+  GROUP BY 1, 2, 3
+)
+SELECT *, lead(day) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day) AS next_update_day
+FROM daily
