@@ -1,0 +1,10 @@
+-- Event days with rows ingested after the last daily run covering them (day + 2 days, 03:00 UTC).
+WITH rows AS (
+  SELECT 'protocol_events' AS table_name, evt_block_date AS day, ingested_at FROM protocol_events
+  UNION ALL SELECT 'token_transfers', block_date, ingested_at FROM token_transfers
+  UNION ALL SELECT 'chain_logs', block_date, ingested_at FROM chain_logs
+)
+SELECT table_name, day, count(*) AS row_count,
+       count(*) FILTER (WHERE timezone('UTC', ingested_at) >= CAST(day + INTERVAL 2 DAY AS TIMESTAMP) + INTERVAL 3 HOUR) AS late_rows,
+       count(*) FILTER (WHERE timezone('UTC', ingested_at) >= CAST(day + INTERVAL 2 DAY AS TIMESTAMP) + INTERVAL 3 HOUR) > 0 AS needs_backfill
+FROM rows GROUP BY 1, 2

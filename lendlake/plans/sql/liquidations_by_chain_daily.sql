@@ -1,0 +1,4 @@
+-- Daily liquidation count, distinct borrowers, repaid USD and protocol fee per chain.
+SELECT chain, evt_block_date AS day, count(*) AS liquidations, count(DISTINCT borrower) AS borrowers,
+       sum(repay_amount_usd) AS repay_amount_usd, sum(liquidation_protocol_fee_usd) AS protocol_fee_usd
+FROM liquidations GROUP BY 1, 2

@@ -1,0 +1,11 @@
+-- Mean total borrows per market and accrual day, with intervals.
+WITH dim AS (
+  SELECT blockchain, vtoken_contract_address AS vtoken_address, decimals
+  FROM markets WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'
+), daily AS (
+  SELECT e.chain AS blockchain, e.contract_address AS vtoken_address, e.evt_block_date AS day,
+         avg(CAST(e.total_borrows AS DOUBLE)) / power(10, d.decimals) AS token_borrows
+  FROM protocol_events e JOIN dim d ON e.chain = d.blockchain AND e.contract_address = d.vtoken_address
+  WHERE e.event_name = 'AccrueInterest' GROUP BY 1, 2, 3, d.decimals
+)
+SELECT *, lead(day) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day) AS next_update_day FROM daily

@@ -1,0 +1,9 @@
+-- Interest accrued per market and day, in underlying tokens.
+WITH dim AS (
+  SELECT blockchain, vtoken_contract_address AS vtoken_address, decimals
+  FROM markets WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'
+)
+SELECT e.chain AS blockchain, e.contract_address AS vtoken_address, e.evt_block_date AS day,
+       sum(CAST(e.amount AS DOUBLE)) / power(10, d.decimals) AS interest_tokens
+FROM protocol_events e JOIN dim d ON e.chain = d.blockchain AND e.contract_address = d.vtoken_address
+WHERE e.event_name = 'AccrueInterest' GROUP BY 1, 2, 3, d.decimals

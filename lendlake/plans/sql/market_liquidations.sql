@@ -1,0 +1,4 @@
+-- Daily liquidation volume, protocol fee and count per market.
+SELECT chain, vtoken_address, evt_block_date AS day, sum(repay_amount_usd) AS repay_amount_usd,
+       sum(liquidation_protocol_fee_usd) AS liquidation_protocol_fee, count(*) AS liquidations
+FROM liquidations GROUP BY 1, 2, 3

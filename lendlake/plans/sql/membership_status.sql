@@ -1,0 +1,9 @@
+-- Premium membership per account and day: the day's last grant (1) or revoke (0).
+WITH ranked AS (
+  SELECT chain, user, evt_block_date AS day, CASE WHEN event_name = 'Mint' THEN 1 ELSE 0 END AS prime_user,
+         row_number() OVER (PARTITION BY chain, user, evt_block_date ORDER BY evt_block_time DESC, evt_index DESC) AS rn
+  FROM membership_events WHERE event_name IN ('Mint', 'Burn')
+)
+SELECT chain, user, day, prime_user,
+       lead(day) OVER (PARTITION BY chain, user ORDER BY day) AS next_update_day
+FROM ranked WHERE rn = 1

@@ -1,0 +1,15 @@
+-- Closing reported debt per position on each borrow or repay day, with intervals.
+WITH dim AS (
+  SELECT blockchain, vtoken_contract_address AS vtoken_address, decimals
+  FROM markets WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'
+), ranked AS (
+  SELECT e.chain AS blockchain, e.account AS user, e.contract_address AS vtoken_address, e.evt_block_date AS day,
+         CAST(e.account_borrows AS DOUBLE) / power(10, d.decimals) AS borrow_balance,
+         row_number() OVER (PARTITION BY e.chain, e.account, e.contract_address, e.evt_block_date
+                            ORDER BY e.evt_block_time DESC, e.evt_index DESC) AS rn
+  FROM protocol_events e JOIN dim d ON e.chain = d.blockchain AND e.contract_address = d.vtoken_address
+  WHERE e.event_name IN ('Borrow', 'RepayBorrow')
+)
+SELECT blockchain, user, vtoken_address, day, borrow_balance,
+       lead(day) OVER (PARTITION BY blockchain, user, vtoken_address ORDER BY day) AS next_update_day
+FROM ranked WHERE rn = 1
