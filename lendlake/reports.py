@@ -97,14 +97,15 @@ def liquidations_by_chain_daily(spark, source_dir, run_date=None, warehouse=None
 
 # Ledger reports ------------------------------------------------------------------
 
-_LENDING = F.col("action").isin(*C.LENDING_ACTIONS)
+def _lending() -> Column:
+    return F.col("action").isin(*C.LENDING_ACTIONS)
 
 
 def daily_active_accounts(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Accounts acting in each market per day: lending accounts and all ledger accounts."""
     _, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
     return ledger.groupBy("chain", "vtoken_address", F.col("evt_block_date").alias("day")).agg(
-        F.count_distinct(F.when(_LENDING, F.col("user"))).alias("lending_accounts"),
+        F.count_distinct(F.when(_lending(), F.col("user"))).alias("lending_accounts"),
         F.count_distinct("user").alias("all_accounts"),
         F.count(F.lit(1)).alias("actions"),
     )
@@ -123,7 +124,7 @@ def cohort_retention_monthly(spark, source_dir, run_date=None, warehouse=None) -
     """Monthly retention of account cohorts by month of first lending action on a chain."""
     _, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
     active = (
-        ledger.where(_LENDING)
+        ledger.where(_lending())
         .select("chain", "user", month_start("evt_block_date").alias("activity_month"))
         .distinct()
     )
@@ -152,7 +153,7 @@ def account_summary(spark, source_dir, run_date=None, warehouse=None) -> DataFra
         F.min("evt_block_date").alias("first_day"),
         F.max("evt_block_date").alias("last_day"),
         F.count_distinct("vtoken_address").alias("markets"),
-        F.count_distinct(F.when(_LENDING, F.col("tx_hash"))).alias("lending_txs"),
+        F.count_distinct(F.when(_lending(), F.col("tx_hash"))).alias("lending_txs"),
         F.count(F.when(F.col("action").isin(*C.TRANSFER_ACTIONS), F.lit(1))).alias("transfer_rows"),
         F.coalesce(F.sum(F.when(F.col("action") == "supply", F.col("amount_usd"))), F.lit(0.0)).alias(
             "supplied_usd"
@@ -163,7 +164,7 @@ def account_summary(spark, source_dir, run_date=None, warehouse=None) -> DataFra
 def approx_active_accounts(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Estimated distinct lending accounts per chain and day (HyperLogLog++, 1% target error)."""
     _, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
-    return ledger.where(_LENDING).groupBy("chain", F.col("evt_block_date").alias("day")).agg(
+    return ledger.where(_lending()).groupBy("chain", F.col("evt_block_date").alias("day")).agg(
         F.approx_count_distinct("user", 0.01).cast("double").alias("active_accounts")
     )
 
