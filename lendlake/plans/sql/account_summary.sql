@@ -171,6 +171,13 @@ WITH dim AS (
 ), emode AS (
   SELECT * FROM account_states
   WHERE kind = 'emode' AND block_number IS NOT NULL AND (next_update_block IS NULL OR block_number < next_update_block)
+), emode_pick AS (
+  SELECT p.user, p.evt_block_number,
+         unnest(arg_max({'emode_flag': e.emode_flag, 'pool_id': e.pool_id, 'pool_name': e.pool_name}, e.block_number))
+  FROM (SELECT DISTINCT user, evt_block_number FROM allrows WHERE chain = 'bnb') p
+  JOIN emode e ON e.user = p.user AND e.block_number <= p.evt_block_number
+    AND (e.next_update_block IS NULL OR p.evt_block_number < e.next_update_block)
+  GROUP BY 1, 2
 ), ledger AS (
   SELECT a.action, a.chain, a.evt_block_time, CAST(timezone('UTC', a.evt_block_time) AS DATE) AS evt_block_date,
          a.evt_block_number, a.user, a.tx_hash, a.vtoken_address, i.vtoken, i.pool, i.underlying_token,
@@ -185,7 +192,6 @@ WITH dim AS (
     AND i.day = CAST(timezone('UTC', a.evt_block_time) AS DATE)
   LEFT JOIN minute m ON m.blockchain = a.chain AND m.contract_address = i.underlying_token_address
     AND m.minute = date_trunc('minute', timezone('UTC', a.evt_block_time))
-  LEFT JOIN emode e ON a.chain = 'bnb' AND e.user = a.user AND e.block_number <= a.evt_block_number
-    AND (e.next_update_block IS NULL OR a.evt_block_number < e.next_update_block)
+  LEFT JOIN emode_pick e ON a.chain = 'bnb' AND e.user = a.user AND e.evt_block_number = a.evt_block_number
 )
 SELECT chain, user, min(evt_block_date) AS first_day, max(evt_block_date) AS last_day, count(DISTINCT vtoken_address) AS markets, count(DISTINCT tx_hash) FILTER (WHERE action IN ('supply', 'redeem', 'borrow', 'repay')) AS lending_txs, count(*) FILTER (WHERE action IN ('transfer in', 'transfer out')) AS transfer_rows, coalesce(sum(amount_usd) FILTER (WHERE action = 'supply'), 0) AS supplied_usd FROM ledger GROUP BY 1, 2

@@ -1,0 +1,45 @@
+"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+
+import glob
+import os
+
+import duckdb
+import pytest
+
+from compare import compare
+from lendlake import jobs, reports, stages
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "lendlake", "plans", "sql")
+NAMES = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
+
+
+def query_function(name):
+    for module in (jobs, stages, reports):
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise KeyError(name)
+
+
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_queries_match_reference_sql(spark, data_root, dataset):
+    data_dir = os.path.join(data_root, dataset)
+    con = duck(data_dir)
+    failures = []
+    for name in NAMES:
+        rel = con.execute(open(os.path.join(SQL_DIR, f"{name}.sql")).read())
+        cols = [d[0] for d in rel.description]
+        expected = rel.fetchall()
+        got = [tuple(r) for r in query_function(name)(spark, data_dir).select(*cols).collect()]
+        ok, msg = compare(got, expected)
+        if not ok:
+            failures.append(f"{name}: {msg}")
+    assert not failures, failures
