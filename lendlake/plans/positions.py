@@ -296,7 +296,11 @@ def position_states(
         *[F.last(c, ignorenulls=True).over(running).alias(c) for c in carried_cols],
         F.lead("day").over(w).alias("next_change"),
     )
-    states = states.join(positions, list(POSITION))
+    # Ledger rows without an account form their own position, as in the spine.
+    states = states.join(
+        positions.select(*[F.col(c).alias(f"p_{c}") for c in POSITION], "spine_start"),
+        [states[c].eqNullSafe(F.col(f"p_{c}")) for c in POSITION],
+    ).drop(*[f"p_{c}" for c in POSITION])
     lower = F.greatest(F.col("change_day"), F.col("spine_start"))
     if window_start is not None:
         lower = F.greatest(lower, F.lit(window_start))
@@ -401,7 +405,8 @@ def build_daily_user_stats(
     or borrow balance (after rounding to 3 places) or was active that day.
     Balances and totals always come from the whole history.
     """
-    flows = user_daily_flows(ledger)
+    # A ledger row without an account cannot be attributed to a position.
+    flows = user_daily_flows(ledger.where(F.col("user").isNotNull()))
     states = position_states(
         flows,
         run_date=run_date,

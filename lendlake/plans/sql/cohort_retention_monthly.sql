@@ -1,0 +1,210 @@
+-- Monthly retention of cohorts by month of first lending action.
+WITH dim AS (
+  SELECT blockchain,
+         CASE WHEN pool IS NULL AND blockchain = 'base' THEN 'core' ELSE lower(pool) END AS pool,
+         vtoken, vtoken_contract_address AS vtoken_address, vtoken_decimals,
+         symbol AS underlying_token, underlying_token_address,
+         decimals AS underlying_token_decimals, deployment_date,
+         CAST(timezone('UTC', deployment_date) AS DATE) AS deploy_day
+  FROM markets WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'
+), feed AS (
+  SELECT feed, blockchain, contract_address, symbol,
+         CAST(timezone('UTC', "timestamp") AS DATE) AS day, price
+  FROM price_feeds
+  WHERE date_trunc('day', timezone('UTC', "timestamp")) = timezone('UTC', "timestamp")
+), btc_ref AS (
+  SELECT day, max(price) AS price FROM feed
+  WHERE feed = 'day' AND blockchain = 'bitcoin'
+    AND contract_address = '0x0000000000000000000000000000000000000000'
+  GROUP BY day
+), cand AS (
+  SELECT d.blockchain, d.vtoken_address, f.day, d.deploy_day,
+         CASE WHEN d.blockchain = 'bnb' AND d.underlying_token = 'xBTCX' AND f.price > 1e6
+              THEN r.price ELSE f.price END AS price, 1 AS pr
+  FROM dim d JOIN feed f ON f.feed = 'day' AND f.blockchain = d.blockchain
+                        AND f.contract_address = d.underlying_token_address
+  LEFT JOIN btc_ref r ON r.day = f.day
+  UNION ALL
+  SELECT d.blockchain, d.vtoken_address, f.day, d.deploy_day, f.price, 2
+  FROM dim d
+  JOIN (VALUES ('wUSDX', 'arbitrum', 'wUSDX'), ('xBTCX', NULL, 'BTC'), ('BTCX', NULL, 'BTC'),
+               ('zETHX', NULL, 'ETH'), ('sETHX', NULL, 'ETH')) AS px(sym, pchain, psym)
+    ON d.underlying_token = px.sym
+  JOIN feed f ON f.feed = 'day' AND f.blockchain IS NOT DISTINCT FROM px.pchain AND f.symbol = px.psym
+  UNION ALL
+  SELECT d.blockchain, d.vtoken_address, f.day, d.deploy_day, f.price, 3
+  FROM dim d JOIN feed f ON f.feed = 'supplemental' AND f.contract_address = d.underlying_token_address
+  WHERE f.day < DATE '2024-02-29' AND f.contract_address <> '0x9910760a516e9b6257b59538f45c545818969d86'
+  UNION ALL
+  SELECT d.blockchain, d.vtoken_address, f.day, d.deploy_day, f.price, 4
+  FROM dim d JOIN feed f ON f.feed = 'usd_daily' AND f.blockchain IS NULL AND f.symbol = 'BTC'
+  WHERE d.underlying_token = 'xBTCX'
+), prices AS (
+  SELECT blockchain, vtoken_address, day,
+         arg_min(price, pr) FILTER (WHERE price IS NOT NULL) AS price
+  FROM cand WHERE day >= deploy_day AND day <= DATE '2024-02-29'
+  GROUP BY 1, 2, 3
+), er AS (
+  SELECT *, lead(day) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day) AS next_update_day FROM (
+    SELECT d.blockchain, d.vtoken_address, c.call_block_date AS day,
+           avg(CAST(c.output_0 AS DOUBLE)) / power(10, d.underlying_token_decimals + 10) AS exchange_rate
+    FROM rate_calls c JOIN dim d ON c.chain = d.blockchain AND c.contract_address = d.vtoken_address
+    WHERE c.call_success AND c.output_0 IS NOT NULL
+    GROUP BY 1, 2, 3, d.underlying_token_decimals)
+), rf AS (
+  SELECT *, lead(day) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day) AS next_update_day FROM (
+    SELECT p.chain AS blockchain, p.contract_address AS vtoken_address, p.evt_block_date AS day,
+           avg(CAST(p.new_mantissa AS DOUBLE) / 1e18) AS reserve_factor
+    FROM param_events p JOIN dim d ON p.chain = d.blockchain AND p.contract_address = d.vtoken_address
+    WHERE p.event_name = 'NewReserveFactor' GROUP BY 1, 2, 3)
+), ss AS (
+  SELECT *, lead(day) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day) AS next_update_day FROM (
+    SELECT p.chain AS blockchain, p.contract_address AS vtoken_address, p.evt_block_date AS day,
+           max(CAST(p.new_mantissa AS DOUBLE) / 1e18) AS seize_share
+    FROM param_events p JOIN dim d ON p.chain = d.blockchain AND p.contract_address = d.vtoken_address
+    WHERE p.event_name = 'NewProtocolSeizeShare' GROUP BY 1, 2, 3)
+), ch_ranked AS (
+  SELECT p.chain AS blockchain, p.contract_address AS vtoken_address, p.source,
+         p.evt_block_date AS day, p.new_address AS comptroller,
+         row_number() OVER (PARTITION BY p.chain, p.contract_address, p.source
+                            ORDER BY p.evt_block_time DESC, p.evt_index DESC) AS rn
+  FROM param_events p JOIN dim d ON p.chain = d.blockchain AND p.contract_address = d.vtoken_address
+  WHERE p.event_name = 'NewComptroller'
+), ch AS (
+  SELECT k.*, (SELECT min(o.day) FROM ch_ranked o
+               WHERE o.rn = 1 AND o.blockchain = k.blockchain AND o.vtoken_address = k.vtoken_address
+                 AND o.day > k.day) AS next_update_day
+  FROM ch_ranked k WHERE k.rn = 1
+), li AS (
+  SELECT chain, comptroller, vtoken_address, day, liquidation_mantissa,
+         CASE WHEN vtoken_address IS NOT NULL
+              THEN lead(day) OVER (PARTITION BY chain, comptroller, vtoken_address ORDER BY day)
+              ELSE lead(day) OVER (PARTITION BY chain, comptroller
+                                   ORDER BY day, (vtoken_address IS NOT NULL), vtoken_address)
+         END AS next_update_day
+  FROM (
+    SELECT chain, contract_address AS comptroller,
+           CASE WHEN source = 'bnb_core' THEN vtoken END AS vtoken_address,
+           evt_block_date AS day, avg(CAST(new_mantissa AS DOUBLE) / 1e18) AS liquidation_mantissa
+    FROM param_events
+    WHERE event_name = 'NewLiquidationIncentive'
+      AND ((source = 'bnb_core' AND (pool_id IS NULL OR pool_id = 0)) OR source = 'pool'
+           OR (source = 'multichain' AND chain <> 'bnb'))
+    GROUP BY 1, 2, 3, 4)
+), base AS (
+  SELECT d.*, p.day, p.price FROM prices p
+  JOIN dim d ON d.blockchain = p.blockchain AND d.vtoken_address = p.vtoken_address
+), comp AS (
+  SELECT b.blockchain, b.vtoken_address, b.day, arg_max(c.comptroller, c.day || c.source) AS comptroller
+  FROM base b JOIN ch c ON c.blockchain = b.blockchain AND c.vtoken_address = b.vtoken_address
+    AND c.day <= b.day AND (c.next_update_day IS NULL OR b.day < c.next_update_day)
+  GROUP BY 1, 2, 3
+), mkt_li AS (
+  SELECT b.blockchain, b.vtoken_address, b.day, arg_max(l.liquidation_mantissa, l.day) AS m
+  FROM base b JOIN li l ON l.chain = b.blockchain AND l.vtoken_address = b.vtoken_address
+    AND l.day <= b.day AND (l.next_update_day IS NULL OR b.day < l.next_update_day)
+  GROUP BY 1, 2, 3
+), info AS (
+  SELECT b.blockchain, b.pool, b.vtoken, b.vtoken_address, b.vtoken_decimals, b.underlying_token,
+         b.underlying_token_address, b.underlying_token_decimals, b.deployment_date, b.day, b.price,
+         er.exchange_rate, rf.reserve_factor,
+         coalesce(ss.seize_share, round((coalesce(mk.m, pl.liquidation_mantissa) - 1) / 2, 6), 0) AS liquidation_seize_share,
+         cp.comptroller,
+         coalesce(mk.m, pl.liquidation_mantissa) AS liquidation_mantissa
+  FROM base b
+  LEFT JOIN er ON er.blockchain = b.blockchain AND er.vtoken_address = b.vtoken_address
+    AND er.day <= b.day AND (er.next_update_day IS NULL OR b.day < er.next_update_day)
+  LEFT JOIN rf ON rf.blockchain = b.blockchain AND rf.vtoken_address = b.vtoken_address
+    AND rf.day <= b.day AND (rf.next_update_day IS NULL OR b.day < rf.next_update_day)
+  LEFT JOIN ss ON ss.blockchain = b.blockchain AND ss.vtoken_address = b.vtoken_address
+    AND ss.day <= b.day AND (ss.next_update_day IS NULL OR b.day < ss.next_update_day)
+  LEFT JOIN comp cp ON cp.blockchain = b.blockchain AND cp.vtoken_address = b.vtoken_address AND cp.day = b.day
+  LEFT JOIN mkt_li mk ON mk.blockchain = b.blockchain AND mk.vtoken_address = b.vtoken_address AND mk.day = b.day
+  LEFT JOIN li pl ON pl.chain = b.blockchain AND pl.comptroller = cp.comptroller AND pl.vtoken_address IS NULL
+    AND pl.day <= b.day AND (pl.next_update_day IS NULL OR b.day < pl.next_update_day)
+), legacy AS (
+  SELECT CASE WHEN l.topic0 = '0x5eec07f53c7796d1ef1638fa6ef22cad12886aca3bb752dc5c82de97b41088b1' THEN 'supply' ELSE 'redeem' END AS action,
+         'bnb' AS chain, l.block_time AS evt_block_time, l.block_number AS evt_block_number,
+         '0x' || lower(substring(hex(l.data), 25, 40)) AS user, l.contract_address AS vtoken_address, l.tx_hash,
+         (CAST(('0x' || substring(substring(hex(l.data), 65, 64), 1, 16)) AS UBIGINT)::DOUBLE * 6.277101735386681e57 + CAST(('0x' || substring(substring(hex(l.data), 65, 64), 17, 16)) AS UBIGINT)::DOUBLE * 3.402823669209385e38 + CAST(('0x' || substring(substring(hex(l.data), 65, 64), 33, 16)) AS UBIGINT)::DOUBLE * 18446744073709551616.0 + CAST(('0x' || substring(substring(hex(l.data), 65, 64), 49, 16)) AS UBIGINT)::DOUBLE) AS amount, (CAST(('0x' || substring(substring(hex(l.data), 129, 64), 1, 16)) AS UBIGINT)::DOUBLE * 6.277101735386681e57 + CAST(('0x' || substring(substring(hex(l.data), 129, 64), 17, 16)) AS UBIGINT)::DOUBLE * 3.402823669209385e38 + CAST(('0x' || substring(substring(hex(l.data), 129, 64), 33, 16)) AS UBIGINT)::DOUBLE * 18446744073709551616.0 + CAST(('0x' || substring(substring(hex(l.data), 129, 64), 49, 16)) AS UBIGINT)::DOUBLE) AS amount_vtoken
+  FROM chain_logs l JOIN dim d ON d.blockchain = 'bnb' AND d.pool = 'core' AND d.vtoken <> 'vBNB'
+    AND l.contract_address = d.vtoken_address
+  WHERE l.topic0 IN ('0x5eec07f53c7796d1ef1638fa6ef22cad12886aca3bb752dc5c82de97b41088b1',
+                     '0xf2bf6334b1a66a7a96d5a7eeb5e0b6a5a50956f9ea13324c8c496a3640ee9d47')
+    AND l.block_date < DATE '2023-11-03' AND l.block_date >= d.deploy_day AND octet_length(l.data) >= 96
+), ev AS (
+  SELECT CASE e.event_name WHEN 'Mint' THEN 'supply' WHEN 'MintBehalf' THEN 'supply' WHEN 'Redeem' THEN 'redeem'
+                           WHEN 'Borrow' THEN 'borrow' ELSE 'repay' END AS action,
+         e.chain, e.evt_block_time, e.evt_block_number, e.account AS user, e.contract_address AS vtoken_address,
+         e.evt_tx_hash AS tx_hash, CAST(e.amount AS DOUBLE) AS amount,
+         CASE WHEN e.event_name IN ('Mint', 'MintBehalf', 'Redeem') THEN CAST(e.vtokens AS DOUBLE) END AS amount_vtoken,
+         e.source
+  FROM protocol_events e JOIN dim d ON e.chain = d.blockchain AND e.contract_address = d.vtoken_address
+  WHERE e.event_name IN ('Mint', 'MintBehalf', 'Redeem', 'Borrow', 'RepayBorrow') AND e.amount > 0
+), actions AS (
+  SELECT DISTINCT action, chain, evt_block_time, evt_block_number, user, vtoken_address, tx_hash, amount, amount_vtoken
+  FROM ev WHERE source IN ('native', 'core') AND action IN ('redeem', 'borrow', 'repay')
+  UNION ALL
+  SELECT action, chain, evt_block_time, evt_block_number, user, vtoken_address, tx_hash, amount, amount_vtoken
+  FROM ev WHERE NOT (source IN ('native', 'core') AND action IN ('redeem', 'borrow', 'repay'))
+  UNION ALL
+  SELECT * FROM legacy WHERE amount > 0
+), tr AS (
+  SELECT t.* FROM token_transfers t JOIN dim d ON t.chain = d.blockchain AND t.contract_address = d.vtoken_address
+  WHERE t.amount > 0
+), legs AS (
+  SELECT 'transfer in' AS action, chain, block_time AS evt_block_time, block_number AS evt_block_number,
+         "to" AS user, contract_address AS vtoken_address, tx_hash, amount AS amount_vtoken
+  FROM tr WHERE "to" <> contract_address AND "to" <> '0x0000000000000000000000000000000000000000'
+  UNION ALL
+  SELECT 'transfer out', chain, block_time, block_number, "from", contract_address, tx_hash, amount
+  FROM tr WHERE "from" <> contract_address AND "from" <> '0x0000000000000000000000000000000000000000'
+), allrows AS (
+  SELECT action, chain, evt_block_time, evt_block_number, user, vtoken_address, tx_hash, amount, amount_vtoken FROM actions
+  UNION ALL
+  SELECT action, chain, evt_block_time, evt_block_number, user, vtoken_address, tx_hash, NULL, amount_vtoken FROM legs
+), minute AS (
+  SELECT blockchain, contract_address, date_trunc('minute', timezone('UTC', "timestamp")) AS minute, max(price) AS price
+  FROM price_feeds
+  WHERE feed = 'minute' AND NOT (blockchain = 'bnb' AND symbol = 'xBTCX' AND price > 1e6)
+  GROUP BY 1, 2, 3
+), emode AS (
+  SELECT * FROM account_states
+  WHERE kind = 'emode' AND block_number IS NOT NULL AND (next_update_block IS NULL OR block_number < next_update_block)
+), emode_pick AS (
+  SELECT p.user, p.evt_block_number,
+         unnest(arg_max({'emode_flag': e.emode_flag, 'pool_id': e.pool_id, 'pool_name': e.pool_name}, e.block_number))
+  FROM (SELECT DISTINCT user, evt_block_number FROM allrows WHERE chain = 'bnb') p
+  JOIN emode e ON e.user = p.user AND e.block_number <= p.evt_block_number
+    AND (e.next_update_block IS NULL OR p.evt_block_number < e.next_update_block)
+  GROUP BY 1, 2
+), ledger AS (
+  SELECT a.action, a.chain, a.evt_block_time, CAST(timezone('UTC', a.evt_block_time) AS DATE) AS evt_block_date,
+         a.evt_block_number, a.user, a.tx_hash, a.vtoken_address, i.vtoken, i.pool, i.underlying_token,
+         i.underlying_token_address, a.amount / power(10, i.underlying_token_decimals) AS amount_token,
+         a.amount / power(10, i.underlying_token_decimals) * coalesce(m.price, i.price) AS amount_usd,
+         a.amount_vtoken, coalesce(m.price, i.price) AS price, i.exchange_rate,
+         CASE WHEN a.chain = 'bnb' THEN coalesce(e.emode_flag, 0) ELSE 0 END AS emode_user,
+         CASE WHEN a.chain = 'bnb' THEN coalesce(e.pool_id, 0) ELSE 0 END AS emode_id,
+         CASE WHEN a.chain = 'bnb' THEN e.pool_name END AS emode_label
+  FROM allrows a
+  LEFT JOIN info i ON i.blockchain = a.chain AND i.vtoken_address = a.vtoken_address
+    AND i.day = CAST(timezone('UTC', a.evt_block_time) AS DATE)
+  LEFT JOIN minute m ON m.blockchain = a.chain AND m.contract_address = i.underlying_token_address
+    AND m.minute = date_trunc('minute', timezone('UTC', a.evt_block_time))
+  LEFT JOIN emode_pick e ON a.chain = 'bnb' AND e.user = a.user AND e.evt_block_number = a.evt_block_number
+)
+, act AS (
+  SELECT DISTINCT chain, user, CAST(date_trunc('month', evt_block_date) AS DATE) AS activity_month
+  FROM ledger WHERE action IN ('supply', 'redeem', 'borrow', 'repay') AND user IS NOT NULL
+), coh AS (
+  SELECT chain, user, min(activity_month) AS cohort_month FROM act GROUP BY 1, 2
+), sizes AS (
+  SELECT chain, cohort_month, count(*) AS cohort_size FROM coh GROUP BY 1, 2
+)
+SELECT a.chain, c.cohort_month, a.activity_month,
+       CAST(datediff('month', c.cohort_month, a.activity_month) AS INTEGER) AS months_since,
+       s.cohort_size, count(*) AS active_accounts
+FROM act a JOIN coh c ON c.chain = a.chain AND c.user = a.user
+JOIN sizes s ON s.chain = a.chain AND s.cohort_month = c.cohort_month
+GROUP BY a.chain, c.cohort_month, a.activity_month, s.cohort_size

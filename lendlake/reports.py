@@ -124,7 +124,7 @@ def cohort_retention_monthly(spark, source_dir, run_date=None, warehouse=None) -
     """Monthly retention of account cohorts by month of first lending action on a chain."""
     _, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
     active = (
-        ledger.where(_lending())
+        ledger.where(_lending() & F.col("user").isNotNull())
         .select("chain", "user", month_start("evt_block_date").alias("activity_month"))
         .distinct()
     )

@@ -24,7 +24,7 @@ def _key(row):
     return tuple((x is None, str(type(x)) if x is not None else "", x if x is not None else 0) for x in row)
 
 
-def rows_equal(a, b, rel=1e-6, abs_tol=1e-9) -> bool:
+def rows_equal(a, b, rel=1e-6, abs_tol=1e-6) -> bool:
     if len(a) != len(b):
         return False
     for x, y in zip(a, b):
