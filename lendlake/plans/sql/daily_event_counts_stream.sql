@@ -1,0 +1,4 @@
+-- Per chain, day and event name: events, distinct accounts and latest arrival.
+SELECT chain, evt_block_date AS day, event_name, count(*) AS events, count(DISTINCT account) AS accounts,
+       max(ingested_at) AS last_ingested_at
+FROM protocol_events GROUP BY 1, 2, 3

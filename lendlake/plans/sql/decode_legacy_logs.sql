@@ -1,0 +1,19 @@
+-- Early bnb Core mints and redeems decoded from raw log payloads of three 32-byte words.
+WITH dim AS (
+  SELECT vtoken_contract_address AS vtoken_address, CAST(timezone('UTC', deployment_date) AS DATE) AS deploy_day
+  FROM markets
+  WHERE vtoken IS NOT NULL AND vtoken <> 'VAI' AND blockchain = 'bnb' AND lower(pool) = 'core' AND vtoken <> 'vBNB'
+), logs AS (
+  SELECT l.*, substring(hex(l.data), 65, 64) AS w1, substring(hex(l.data), 129, 64) AS w2
+  FROM chain_logs l JOIN dim d ON l.contract_address = d.vtoken_address
+  WHERE l.topic0 IN ('0x5eec07f53c7796d1ef1638fa6ef22cad12886aca3bb752dc5c82de97b41088b1',
+                     '0xf2bf6334b1a66a7a96d5a7eeb5e0b6a5a50956f9ea13324c8c496a3640ee9d47')
+    AND l.block_date < DATE '2023-11-03' AND l.block_date >= d.deploy_day AND octet_length(l.data) >= 96
+)
+SELECT CASE WHEN topic0 = '0x5eec07f53c7796d1ef1638fa6ef22cad12886aca3bb752dc5c82de97b41088b1' THEN 'supply' ELSE 'redeem' END AS action,
+       'bnb' AS chain, block_time AS evt_block_time, block_number AS evt_block_number, tx_hash, evt_index,
+       contract_address AS vtoken_address, '0x' || lower(substring(hex(data), 25, 40)) AS user,
+       CASE WHEN substring(w1, 1, 32) = repeat('0', 32) AND CAST(('0x' || substring(w1, 33, 32)) AS UHUGEINT) < CAST('100000000000000000000000000000000000000' AS UHUGEINT) THEN CAST(CAST(('0x' || substring(w1, 33, 32)) AS UHUGEINT) AS DECIMAL(38,0)) END AS amount, CASE WHEN substring(w2, 1, 32) = repeat('0', 32) AND CAST(('0x' || substring(w2, 33, 32)) AS UHUGEINT) < CAST('100000000000000000000000000000000000000' AS UHUGEINT) THEN CAST(CAST(('0x' || substring(w2, 33, 32)) AS UHUGEINT) AS DECIMAL(38,0)) END AS amount_vtoken,
+       coalesce(CAST(CASE WHEN substring(w1, 1, 32) = repeat('0', 32) AND CAST(('0x' || substring(w1, 33, 32)) AS UHUGEINT) < CAST('100000000000000000000000000000000000000' AS UHUGEINT) THEN CAST(CAST(('0x' || substring(w1, 33, 32)) AS UHUGEINT) AS DECIMAL(38,0)) END AS DOUBLE), (CAST(('0x' || substring(w1, 1, 16)) AS UBIGINT)::DOUBLE * 6.277101735386681e57 + CAST(('0x' || substring(w1, 17, 16)) AS UBIGINT)::DOUBLE * 3.402823669209385e38 + CAST(('0x' || substring(w1, 33, 16)) AS UBIGINT)::DOUBLE * 18446744073709551616.0 + CAST(('0x' || substring(w1, 49, 16)) AS UBIGINT)::DOUBLE)) AS amount_double,
+       coalesce(CAST(CASE WHEN substring(w2, 1, 32) = repeat('0', 32) AND CAST(('0x' || substring(w2, 33, 32)) AS UHUGEINT) < CAST('100000000000000000000000000000000000000' AS UHUGEINT) THEN CAST(CAST(('0x' || substring(w2, 33, 32)) AS UHUGEINT) AS DECIMAL(38,0)) END AS DOUBLE), (CAST(('0x' || substring(w2, 1, 16)) AS UBIGINT)::DOUBLE * 6.277101735386681e57 + CAST(('0x' || substring(w2, 17, 16)) AS UBIGINT)::DOUBLE * 3.402823669209385e38 + CAST(('0x' || substring(w2, 33, 16)) AS UBIGINT)::DOUBLE * 18446744073709551616.0 + CAST(('0x' || substring(w2, 49, 16)) AS UBIGINT)::DOUBLE)) AS amount_vtoken_double
+FROM logs

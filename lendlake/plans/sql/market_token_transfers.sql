@@ -1,0 +1,4 @@
+-- Transfers of listed vTokens, unchanged.
+SELECT t.* FROM token_transfers t
+WHERE EXISTS (SELECT 1 FROM markets m WHERE m.vtoken IS NOT NULL AND m.vtoken <> 'VAI'
+              AND m.blockchain = t.chain AND m.vtoken_contract_address = t.contract_address)

@@ -1,0 +1,54 @@
+-- Which price source priced each market on each day since deployment ('none' if unpriced).
+WITH dim AS (
+  SELECT blockchain,
+         CASE WHEN pool IS NULL AND blockchain = 'base' THEN 'core' ELSE lower(pool) END AS pool,
+         vtoken, vtoken_contract_address AS vtoken_address, vtoken_decimals,
+         symbol AS underlying_token, underlying_token_address,
+         decimals AS underlying_token_decimals, deployment_date,
+         CAST(timezone('UTC', deployment_date) AS DATE) AS deploy_day
+  FROM markets WHERE vtoken IS NOT NULL AND vtoken <> 'VAI'
+), feed AS (
+  SELECT feed, blockchain, contract_address, symbol,
+         CAST(timezone('UTC', "timestamp") AS DATE) AS day, price
+  FROM price_feeds
+  WHERE date_trunc('day', timezone('UTC', "timestamp")) = timezone('UTC', "timestamp")
+), btc_ref AS (
+  SELECT day, max(price) AS price FROM feed
+  WHERE feed = 'day' AND blockchain = 'bitcoin'
+    AND contract_address = '0x0000000000000000000000000000000000000000'
+  GROUP BY day
+), cand AS (
+  SELECT d.blockchain, d.vtoken_address, f.day, d.deploy_day,
+         CASE WHEN d.blockchain = 'bnb' AND d.underlying_token = 'xBTCX' AND f.price > 1e6
+              THEN r.price ELSE f.price END AS price, 1 AS pr
+  FROM dim d JOIN feed f ON f.feed = 'day' AND f.blockchain = d.blockchain
+                        AND f.contract_address = d.underlying_token_address
+  LEFT JOIN btc_ref r ON r.day = f.day
+  UNION ALL
+  SELECT d.blockchain, d.vtoken_address, f.day, d.deploy_day, f.price, 2
+  FROM dim d
+  JOIN (VALUES ('wUSDX', 'arbitrum', 'wUSDX'), ('xBTCX', NULL, 'BTC'), ('BTCX', NULL, 'BTC'),
+               ('zETHX', NULL, 'ETH'), ('sETHX', NULL, 'ETH')) AS px(sym, pchain, psym)
+    ON d.underlying_token = px.sym
+  JOIN feed f ON f.feed = 'day' AND f.blockchain IS NOT DISTINCT FROM px.pchain AND f.symbol = px.psym
+  UNION ALL
+  SELECT d.blockchain, d.vtoken_address, f.day, d.deploy_day, f.price, 3
+  FROM dim d JOIN feed f ON f.feed = 'supplemental' AND f.contract_address = d.underlying_token_address
+  WHERE f.day < DATE '2024-02-29' AND f.contract_address <> '0x9910760a516e9b6257b59538f45c545818969d86'
+  UNION ALL
+  SELECT d.blockchain, d.vtoken_address, f.day, d.deploy_day, f.price, 4
+  FROM dim d JOIN feed f ON f.feed = 'usd_daily' AND f.blockchain IS NULL AND f.symbol = 'BTC'
+  WHERE d.underlying_token = 'xBTCX'
+), best AS (
+  SELECT blockchain, vtoken_address, day,
+         arg_min(CASE pr WHEN 1 THEN 'own' WHEN 2 THEN 'proxy' WHEN 3 THEN 'supplemental' ELSE 'reference' END, pr)
+           FILTER (WHERE price IS NOT NULL) AS price_source
+  FROM cand WHERE day >= deploy_day AND day <= DATE '2024-02-29'
+  GROUP BY 1, 2, 3
+), spine AS (
+  SELECT blockchain, vtoken_address,
+         CAST(unnest(range(greatest(deploy_day, DATE '2023-09-01'), DATE '2024-02-29' + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM dim WHERE greatest(deploy_day, DATE '2023-09-01') <= DATE '2024-02-29'
+)
+SELECT s.blockchain, s.vtoken_address, s.day, coalesce(b.price_source, 'none') AS price_source
+FROM spine s LEFT JOIN best b ON b.blockchain = s.blockchain AND b.vtoken_address = s.vtoken_address AND b.day = s.day

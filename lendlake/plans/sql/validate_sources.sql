@@ -1,0 +1,40 @@
+-- Rows of the raw event tables failing basic checks, per table and check.
+SELECT 'protocol_events' AS table_name, unnest(r).k AS check_name, unnest(r).v AS failed_rows FROM (
+  SELECT [{'k': 'bad_address', 'v': count(*) FILTER (WHERE (contract_address IS NOT NULL AND NOT regexp_full_match(contract_address, '0x[0-9a-f]{40}')) OR (account IS NOT NULL AND NOT regexp_full_match(account, '0x[0-9a-f]{40}')) OR (payer IS NOT NULL AND NOT regexp_full_match(payer, '0x[0-9a-f]{40}')))},
+          {'k': 'bad_hash', 'v': count(*) FILTER (WHERE evt_tx_hash IS NULL OR NOT regexp_full_match(evt_tx_hash, '0x[0-9a-f]{64}'))},
+          {'k': 'date_mismatch', 'v': count(*) FILTER (WHERE evt_block_date IS NULL OR evt_block_time IS NULL OR evt_block_date <> CAST(timezone('UTC', evt_block_time) AS DATE))},
+          {'k': 'repeat', 'v': (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM protocol_events)) FROM protocol_events)}
+          , {'k': 'unknown_market', 'v': count(*) FILTER (WHERE TRUE AND NOT EXISTS (SELECT 1 FROM markets m WHERE m.blockchain = x.chain AND m.vtoken_contract_address = x.contract_address))}] AS r
+  FROM protocol_events x)
+UNION ALL
+SELECT 'param_events' AS table_name, unnest(r).k AS check_name, unnest(r).v AS failed_rows FROM (
+  SELECT [{'k': 'bad_address', 'v': count(*) FILTER (WHERE (contract_address IS NOT NULL AND NOT regexp_full_match(contract_address, '0x[0-9a-f]{40}')) OR (new_address IS NOT NULL AND NOT regexp_full_match(new_address, '0x[0-9a-f]{40}')) OR (vtoken IS NOT NULL AND NOT regexp_full_match(vtoken, '0x[0-9a-f]{40}')))},
+          {'k': 'bad_hash', 'v': count(*) FILTER (WHERE evt_tx_hash IS NULL OR NOT regexp_full_match(evt_tx_hash, '0x[0-9a-f]{64}'))},
+          {'k': 'date_mismatch', 'v': count(*) FILTER (WHERE evt_block_date IS NULL OR evt_block_time IS NULL OR evt_block_date <> CAST(timezone('UTC', evt_block_time) AS DATE))},
+          {'k': 'repeat', 'v': (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM param_events)) FROM param_events)}
+          , {'k': 'unknown_market', 'v': count(*) FILTER (WHERE event_name <> 'NewLiquidationIncentive' AND NOT EXISTS (SELECT 1 FROM markets m WHERE m.blockchain = x.chain AND m.vtoken_contract_address = x.contract_address))}] AS r
+  FROM param_events x)
+UNION ALL
+SELECT 'rate_calls' AS table_name, unnest(r).k AS check_name, unnest(r).v AS failed_rows FROM (
+  SELECT [{'k': 'bad_address', 'v': count(*) FILTER (WHERE (contract_address IS NOT NULL AND NOT regexp_full_match(contract_address, '0x[0-9a-f]{40}')))},
+          {'k': 'bad_hash', 'v': count(*) FILTER (WHERE call_tx_hash IS NULL OR NOT regexp_full_match(call_tx_hash, '0x[0-9a-f]{64}'))},
+          {'k': 'date_mismatch', 'v': count(*) FILTER (WHERE call_block_date IS NULL OR call_block_time IS NULL OR call_block_date <> CAST(timezone('UTC', call_block_time) AS DATE))},
+          {'k': 'repeat', 'v': (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM rate_calls)) FROM rate_calls)}
+          , {'k': 'unknown_market', 'v': count(*) FILTER (WHERE TRUE AND NOT EXISTS (SELECT 1 FROM markets m WHERE m.blockchain = x.chain AND m.vtoken_contract_address = x.contract_address))}] AS r
+  FROM rate_calls x)
+UNION ALL
+SELECT 'token_transfers' AS table_name, unnest(r).k AS check_name, unnest(r).v AS failed_rows FROM (
+  SELECT [{'k': 'bad_address', 'v': count(*) FILTER (WHERE (contract_address IS NOT NULL AND NOT regexp_full_match(contract_address, '0x[0-9a-f]{40}')) OR ("from" IS NOT NULL AND NOT regexp_full_match("from", '0x[0-9a-f]{40}')) OR ("to" IS NOT NULL AND NOT regexp_full_match("to", '0x[0-9a-f]{40}')))},
+          {'k': 'bad_hash', 'v': count(*) FILTER (WHERE tx_hash IS NULL OR NOT regexp_full_match(tx_hash, '0x[0-9a-f]{64}'))},
+          {'k': 'date_mismatch', 'v': count(*) FILTER (WHERE block_date IS NULL OR block_time IS NULL OR block_date <> CAST(timezone('UTC', block_time) AS DATE))},
+          {'k': 'repeat', 'v': (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM token_transfers)) FROM token_transfers)}
+          ] AS r
+  FROM token_transfers x)
+UNION ALL
+SELECT 'chain_logs' AS table_name, unnest(r).k AS check_name, unnest(r).v AS failed_rows FROM (
+  SELECT [{'k': 'bad_address', 'v': count(*) FILTER (WHERE (contract_address IS NOT NULL AND NOT regexp_full_match(contract_address, '0x[0-9a-f]{40}')))},
+          {'k': 'bad_hash', 'v': count(*) FILTER (WHERE tx_hash IS NULL OR NOT regexp_full_match(tx_hash, '0x[0-9a-f]{64}'))},
+          {'k': 'date_mismatch', 'v': count(*) FILTER (WHERE block_date IS NULL OR block_time IS NULL OR block_date <> CAST(timezone('UTC', block_time) AS DATE))},
+          {'k': 'repeat', 'v': (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM chain_logs)) FROM chain_logs)}
+          ] AS r
+  FROM chain_logs x)
