@@ -142,8 +142,13 @@ def compute(ctx: Context, name: str, window: tuple[dt.date, dt.date] | None = No
 
 def _ordered(ctx: Context, name: str, df: DataFrame) -> DataFrame | None:
     if name == "daily_market_stats":
-        # Rows are written by chain, newest day first, largest supply first.
-        return df.orderBy(F.col("blockchain").asc(), F.col("day").desc(), F.col("usd_supply").desc())
+        # Within each day partition, rows are written by chain, then largest supply first.
+        cols, day = OUTPUTS[name]
+        return (
+            df.select(*cols)
+            .hint("rebalance", day)
+            .sortWithinPartitions(F.col("blockchain").asc(), F.col("day").desc(), F.col("usd_supply").desc())
+        )
     return None
 
 

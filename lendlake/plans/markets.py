@@ -66,8 +66,12 @@ def of_markets(df: DataFrame, dim: DataFrame, chain: str = "chain", address: str
     return joined.drop("__chain", "__addr")
 
 
-def exchange_rate_history(rate_calls: DataFrame, dim: DataFrame) -> DataFrame:
-    """Daily mean exchange rate of each market from successful calls, with intervals."""
+def exchange_rate_history(rate_calls: DataFrame, dim: DataFrame, intervals: bool = True) -> DataFrame:
+    """Daily mean exchange rate of each market from successful calls, with intervals.
+
+    Without ``intervals`` the daily rows are returned alone: an as-of lookup
+    of the latest day at or before a date needs no end column.
+    """
     calls = rate_calls.where(F.col("call_success") & F.col("output_0").isNotNull())
     calls = of_markets(calls, dim, cols=["underlying_token_decimals"])
     daily = calls.groupBy(
@@ -83,7 +87,7 @@ def exchange_rate_history(rate_calls: DataFrame, dim: DataFrame) -> DataFrame:
             "raw_rate", F.col("underlying_token_decimals") + F.lit(C.EXCHANGE_RATE_EXTRA_DECIMALS)
         ).alias("exchange_rate"),
     )
-    return validity_intervals(daily, MARKET_KEYS)
+    return validity_intervals(daily, MARKET_KEYS) if intervals else daily
 
 
 def _market_param_events(param_events: DataFrame, dim: DataFrame, event: str) -> DataFrame:
@@ -93,16 +97,16 @@ def _market_param_events(param_events: DataFrame, dim: DataFrame, event: str) ->
     )
 
 
-def reserve_factor_history(param_events: DataFrame, dim: DataFrame) -> DataFrame:
+def reserve_factor_history(param_events: DataFrame, dim: DataFrame, intervals: bool = True) -> DataFrame:
     """Daily mean reserve factor per market (several changes in a day average)."""
     rows = _market_param_events(param_events, dim, "NewReserveFactor")
     daily = rows.groupBy(*MARKET_KEYS, F.col("evt_block_date").alias("day")).agg(
         F.avg(scale_units("new_mantissa", C.MANTISSA_DECIMALS)).alias("reserve_factor")
     )
-    return validity_intervals(daily, MARKET_KEYS)
+    return validity_intervals(daily, MARKET_KEYS) if intervals else daily
 
 
-def seize_share_history(param_events: DataFrame, dim: DataFrame) -> DataFrame:
+def seize_share_history(param_events: DataFrame, dim: DataFrame, intervals: bool = True) -> DataFrame:
     """Daily highest protocol seize share per market.
 
     The highest value of the day skips a reset to zero made in the same
@@ -112,10 +116,10 @@ def seize_share_history(param_events: DataFrame, dim: DataFrame) -> DataFrame:
     daily = rows.groupBy(*MARKET_KEYS, F.col("evt_block_date").alias("day")).agg(
         F.max(scale_units("new_mantissa", C.MANTISSA_DECIMALS)).alias("seize_share")
     )
-    return validity_intervals(daily, MARKET_KEYS)
+    return validity_intervals(daily, MARKET_KEYS) if intervals else daily
 
 
-def comptroller_history(param_events: DataFrame, dim: DataFrame) -> DataFrame:
+def comptroller_history(param_events: DataFrame, dim: DataFrame, intervals: bool = True) -> DataFrame:
     """Comptroller of each market over time, from the latest assignment per source.
 
     Within each chain, market and decoded source only the newest assignment is
@@ -129,6 +133,8 @@ def comptroller_history(param_events: DataFrame, dim: DataFrame) -> DataFrame:
             F.struct("evt_block_time", "evt_index"),
         ).alias("k")
     ).select(*MARKET_KEYS, "source", "k.day", "k.comptroller")
+    if not intervals:
+        return kept
     epoch_day = F.datediff(F.col("day"), F.lit(dt.date(1970, 1, 1)))
     later = (
         Window.partitionBy(*MARKET_KEYS)
@@ -319,16 +325,17 @@ def build_daily_market_info(src: Sources, run_date: dt.date) -> DataFrame:
         list(MARKET_KEYS),
         "day",
         [
-            Lookup(exchange_rate_history(src.rate_calls, dim), "day", ["exchange_rate"], valid_until="next_update_day"),
-            Lookup(reserve_factor_history(src.param_events, dim), "day", ["reserve_factor"], valid_until="next_update_day"),
+            # The latest daily row at or before the day is always still valid,
+            # so these lookups need no interval ends.
+            Lookup(exchange_rate_history(src.rate_calls, dim, intervals=False), "day", ["exchange_rate"]),
+            Lookup(reserve_factor_history(src.param_events, dim, intervals=False), "day", ["reserve_factor"]),
             Lookup(
-                comptroller_history(src.param_events, dim),
+                comptroller_history(src.param_events, dim, intervals=False),
                 "day",
                 ["comptroller"],
-                valid_until="next_update_day",
                 tie_break=[F.col("source")],
             ),
-            Lookup(seize_share_history(src.param_events, dim), "day", ["seize_share"], valid_until="next_update_day"),
+            Lookup(seize_share_history(src.param_events, dim, intervals=False), "day", ["seize_share"]),
             Lookup(
                 market_incentive,
                 "day",
@@ -381,7 +388,7 @@ def build_daily_market_info(src: Sources, run_date: dt.date) -> DataFrame:
 
 def market_day_bound(src: Sources, run_date: dt.date) -> int:
     """Upper bound on market-day rows: listed markets x days since the first deployment."""
-    first = src.markets.agg(F.min(utc_day("deployment_date"))).first()[0]
+    first = src.first_deployment_day
     days = (run_date - first).days + 1 if first else 0
     return src.market_count * max(days, 0)
 

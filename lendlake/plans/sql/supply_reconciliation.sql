@@ -194,30 +194,34 @@ WITH dim AS (
     AND m.minute = date_trunc('minute', timezone('UTC', a.evt_block_time))
   LEFT JOIN emode_pick e ON a.chain = 'bnb' AND e.user = a.user AND e.evt_block_number = a.evt_block_number
 )
+
+
 , dec_daily AS (
   SELECT e.chain AS blockchain, e.contract_address AS vtoken_address, e.evt_block_date AS day,
-         CAST(sum(CASE WHEN e.event_name = 'Redeem' THEN -e.vtokens ELSE e.vtokens END) AS DOUBLE) AS net
+         sum(CAST(CASE WHEN e.event_name = 'Redeem' THEN -e.vtokens ELSE e.vtokens END AS DECIMAL(38,0))) AS net
   FROM protocol_events e JOIN dim d ON e.chain = d.blockchain AND e.contract_address = d.vtoken_address
   WHERE e.event_name IN ('Mint', 'MintBehalf', 'Redeem') GROUP BY 1, 2, 3
 ), log_daily AS (
   SELECT 'bnb' AS blockchain, vtoken_address, CAST(timezone('UTC', evt_block_time) AS DATE) AS day,
-         sum(CASE WHEN action = 'redeem' THEN -amount_vtoken ELSE amount_vtoken END) AS net
+         sum(CAST(CASE WHEN action = 'redeem' THEN -amount_vtoken ELSE amount_vtoken END AS DECIMAL(38,0))) AS net
   FROM legacy GROUP BY 1, 2, 3
 ), mkt_supply AS (
   SELECT blockchain, vtoken_address, day,
-         sum(net / 1e8) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vtoken_supply
+         sum(net) OVER (PARTITION BY blockchain, vtoken_address ORDER BY day
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS market_raw
   FROM (SELECT blockchain, vtoken_address, day, sum(net) AS net
         FROM (SELECT * FROM dec_daily UNION ALL SELECT * FROM log_daily) GROUP BY 1, 2, 3)
 ), holders AS (
   SELECT chain, vtoken_address, CAST(timezone('UTC', evt_block_time) AS DATE) AS day,
-         sum(CASE WHEN action = 'transfer in' THEN amount_vtoken ELSE -amount_vtoken END) AS net
+         sum(CASE WHEN action = 'transfer in' THEN 1 ELSE -1 END * CAST(round(amount_vtoken * 1e8) AS DECIMAL(38,0))) AS net
   FROM legs GROUP BY 1, 2, 3
 ), matched AS (
-  SELECT m.blockchain, m.vtoken_address, m.day, m.vtoken_supply AS market_vtokens,
-         coalesce(sum(h.net), 0) AS holder_vtokens
+  SELECT m.blockchain, m.vtoken_address, m.day, m.market_raw, coalesce(sum(h.net), 0) AS holder_raw
   FROM mkt_supply m
   LEFT JOIN holders h ON h.chain = m.blockchain AND h.vtoken_address = m.vtoken_address AND h.day <= m.day
   GROUP BY 1, 2, 3, 4
 )
-SELECT *, market_vtokens - holder_vtokens AS difference FROM matched
+SELECT blockchain, vtoken_address, day, CAST(market_raw AS DOUBLE) / 1e8 AS market_vtokens,
+       CAST(holder_raw AS DOUBLE) / 1e8 AS holder_vtokens,
+       CAST(market_raw - holder_raw AS DOUBLE) / 1e8 AS difference
+FROM matched

@@ -103,7 +103,7 @@ def supply_movements(protocol_events: DataFrame, legacy: DataFrame, dim: DataFra
     return decoded.unionByName(logs).groupBy(*MARKET_KEYS, "day").agg(F.sum("net").alias("net"))
 
 
-def market_supply(movements: DataFrame) -> DataFrame:
+def market_supply(movements: DataFrame, intervals: bool = True) -> DataFrame:
     """Outstanding vTokens of each market after every day with movements."""
     w = Window.partitionBy(*MARKET_KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = movements.select(
@@ -111,7 +111,7 @@ def market_supply(movements: DataFrame) -> DataFrame:
         "day",
         F.sum(F.col("net") / F.lit(float(10**C.VTOKEN_DECIMALS))).over(w).alias("vtoken_supply"),
     )
-    return validity_intervals(running, MARKET_KEYS)
+    return validity_intervals(running, MARKET_KEYS) if intervals else running
 
 
 def _accruals(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
@@ -162,13 +162,11 @@ def market_stats_frame(info: DataFrame, src: Sources, dim: DataFrame) -> DataFra
     fee, and running revenue totals from the market's first row.
     """
     legacy, _ = decode_legacy_logs(src.chain_logs, dim)
-    supply = market_supply(supply_movements(src.protocol_events, legacy, dim))
+    # As-of lookups of the latest day need no interval ends.
+    supply = market_supply(supply_movements(src.protocol_events, legacy, dim), intervals=False)
     accruals = _accruals(src.protocol_events, dim)
-    borrows = validity_intervals(
-        accruals.select(
-            *MARKET_KEYS, "day", scale_units("mean_borrows", "underlying_token_decimals").alias("token_borrows")
-        ),
-        MARKET_KEYS,
+    borrows = accruals.select(
+        *MARKET_KEYS, "day", scale_units("mean_borrows", "underlying_token_decimals").alias("token_borrows")
     )
     interest = accruals.select(
         *MARKET_KEYS,
@@ -231,31 +229,58 @@ def protocol_revenue(stats: DataFrame) -> DataFrame:
     )
 
 
-def supply_reconciliation(supply: DataFrame, legs: DataFrame) -> DataFrame:
+def supply_reconciliation(
+    protocol_events: DataFrame, legacy: DataFrame, dim: DataFrame, legs: DataFrame
+) -> DataFrame:
     """Market vToken supply from events against the sum of holder balances from transfers.
 
-    Holder balances are running sums of the daily net transfer flow of each
-    market, looked up as of each supply day.
+    Both sides are accumulated exactly in raw vToken units (integers, 8
+    decimals), so books that agree give a difference of exactly zero rather
+    than rounding noise; values are converted to vTokens once at the end.
+    Holder balances are running sums of each market's daily net transfer flow,
+    looked up as of each supply day.
     """
-    daily = legs.groupBy(
+    raw = "decimal(38,0)"
+    scale = float(10**C.VTOKEN_DECIMALS)
+    ev = of_markets(protocol_events.where(F.col("event_name").isin("Mint", "MintBehalf", "Redeem")), dim)
+    signed = F.when(F.col("event_name") == "Redeem", -F.col("vtokens")).otherwise(F.col("vtokens"))
+    decoded = ev.groupBy(
+        F.col("chain").alias("blockchain"),
+        F.col("contract_address").alias("vtoken_address"),
+        F.col("evt_block_date").alias("day"),
+    ).agg(F.sum(signed.cast(raw)).alias("net"))
+    logs = legacy.groupBy(
         F.col("chain").alias("blockchain"), "vtoken_address", utc_day("evt_block_time").alias("day")
     ).agg(
         F.sum(
-            F.when(F.col("action") == "transfer in", F.col("amount_vtoken")).otherwise(-F.col("amount_vtoken"))
+            F.when(F.col("action") == "redeem", -F.col("amount_vtoken_double"))
+            .otherwise(F.col("amount_vtoken_double"))
+            .cast(raw)
         ).alias("net")
     )
     w = Window.partitionBy(*MARKET_KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    holders = daily.select(*MARKET_KEYS, "day", F.sum("net").over(w).alias("holder_vtokens"))
-    rows = asof_lookup(
-        supply.select(*MARKET_KEYS, "day", F.col("vtoken_supply").alias("market_vtokens")),
-        list(MARKET_KEYS),
-        "day",
-        [Lookup(holders, "day", ["holder_vtokens"])],
+    market = (
+        decoded.unionByName(logs)
+        .groupBy(*MARKET_KEYS, "day")
+        .agg(F.sum("net").alias("net"))
+        .select(*MARKET_KEYS, "day", F.sum("net").over(w).alias("market_raw"))
     )
+    units = F.round(F.col("amount_vtoken") * F.lit(scale)).cast(raw)
+    flow = F.when(F.col("action") == "transfer in", units).otherwise(-units)
+    daily = legs.groupBy(
+        F.col("chain").alias("blockchain"), "vtoken_address", utc_day("evt_block_time").alias("day")
+    ).agg(F.sum(flow).alias("net"))
+    holders = daily.select(*MARKET_KEYS, "day", F.sum("net").over(w).alias("holder_raw"))
+    rows = asof_lookup(market, list(MARKET_KEYS), "day", [Lookup(holders, "day", ["holder_raw"])])
+    holder = F.coalesce("holder_raw", F.lit(0).cast(raw))
+
+    def vtokens(c):
+        return c.cast("double") / F.lit(scale)
+
     return rows.select(
         *MARKET_KEYS,
         "day",
-        "market_vtokens",
-        F.coalesce("holder_vtokens", F.lit(0.0)).alias("holder_vtokens"),
-        (F.col("market_vtokens") - F.coalesce("holder_vtokens", F.lit(0.0))).alias("difference"),
+        vtokens(F.col("market_raw")).alias("market_vtokens"),
+        vtokens(holder).alias("holder_vtokens"),
+        vtokens(F.col("market_raw") - holder).alias("difference"),
     )

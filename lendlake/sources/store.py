@@ -7,9 +7,9 @@ other day as stored, including a day the batch has no rows for. Both are
 idempotent: rerunning a job after a stop recomputes the same batch from the
 sources and writes the same partitions again.
 
-Rows are range-partitioned by day and entity before writing, so each day is
-written by a few tasks (a busy day is split across several, a quiet day does
-not get one file per task).
+Rows are rebalanced by day before writing, so each day is written by a few
+tasks (adaptive execution splits a busy day across several and merges quiet
+days), without the extra pass over the data that range partitioning needs.
 """
 
 from __future__ import annotations
@@ -52,11 +52,16 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def _layout(self, df: DataFrame, name: str) -> DataFrame:
+        """Cluster rows by day for writing, without a sampling pass.
+
+        The ``rebalance`` hint shuffles once by day; adaptive execution splits a
+        day that is larger than the advisory partition size across several
+        tasks and merges small days, so each day is written as a few
+        similarly sized files.
+        """
         cols, day = OUTPUTS[name]
         entity = [c for c in ("blockchain", "chain", "vtoken_address", "user") if c in cols]
-        return df.select(*cols).repartitionByRange(F.col(day), *[F.col(c) for c in entity]).sortWithinPartitions(
-            day, *entity
-        )
+        return df.select(*cols).hint("rebalance", day).sortWithinPartitions(day, *entity)
 
     def _writer(self, df: DataFrame, name: str, dynamic: bool):
         _, day = OUTPUTS[name]
@@ -88,22 +93,41 @@ class TableStore:
             t = t.where(F.col(day) <= F.lit(last))
         return t.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
 
-    def compact(self, name: str, days: list[dt.date], staging_root: str) -> None:
-        """Rewrite the given day partitions into fewer, larger files; rows are unchanged.
-
-        The days are copied to a staging table first, because Spark cannot
-        overwrite partitions of the path it is reading.
+    def _data_files(self, name: str, day: dt.date) -> list[int]:
+        """Sizes of the data files of one day partition (empty if the day is absent)."""
+        _, col = OUTPUTS[name]
+        fs, p = self._fs(f"{self.path(name)}/{col}={day.isoformat()}")
+        if not fs.exists(p):
+            return []
+        return [
+            st.getLen()
+            for st in fs.listStatus(p)
+            if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+        ]
+
+    def compact(self, name: str, days: list[dt.date], staging_root: str, target_bytes: int = 128 << 20) -> list[dt.date]:
+        """Rewrite day partitions made of several small files into fewer files.
+
+        A day is rewritten when it holds more than one file and its files
+        average less than ``target_bytes``; rows are unchanged. The days are
+        copied to a staging table first, because Spark cannot overwrite
+        partitions of the path it is reading. Returns the days rewritten.
         """
-        if not days:
-            return
+        todo = []
+        for d in days:
+            sizes = self._data_files(name, d)
+            if len(sizes) > 1 and sum(sizes) / len(sizes) < target_bytes:
+                todo.append(d)
+        if not todo:
+            return []
         _, day = OUTPUTS[name]
         staging = f"{staging_root.rstrip('/')}/compact-{name}-{uuid.uuid4().hex}"
-        part = self.read(name).where(F.col(day).isin([F.lit(d) for d in days]))
+        part = self.read(name).where(F.col(day).isin([F.lit(d) for d in todo]))
         self._layout(part, name).write.mode("overwrite").partitionBy(day).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        self.replace_days(staged, name)
+        self.replace_days(self.spark.read.parquet(staging), name)
         fs, p = self._fs(staging)
         fs.delete(p, True)
+        return todo
 
 
 def table_missing(exc: Exception) -> bool:

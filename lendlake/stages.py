@@ -133,9 +133,8 @@ def protocol_revenue(spark, source_dir, run_date=None, warehouse=None) -> DataFr
 def supply_reconciliation(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Market vToken supply from events against holder balances from transfers."""
     ctx = _ctx(spark, source_dir, run_date, warehouse)
-    supply = S.market_supply(S.supply_movements(ctx.src.protocol_events, _legacy(ctx), ctx.dim))
     legs = L.transfer_legs(ctx.src.token_transfers, ctx.dim)
-    return S.supply_reconciliation(supply, legs)
+    return S.supply_reconciliation(ctx.src.protocol_events, _legacy(ctx), ctx.dim, legs)
 
 
 def lending_actions(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
