@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import config as C
-from lendlake.functions.scalars import utc_day
 from lendlake.plans import ledger as L
 from lendlake.plans import markets as M
 from lendlake.plans import positions as P
@@ -105,6 +104,15 @@ def _in_window(col, window):
     return col.between(F.lit(window[0]), F.lit(window[1]))
 
 
+def _time_window(col: str, window):
+    """Times whose UTC date lies in ``window``, as a range on the timestamp itself."""
+    if window is None:
+        return F.lit(True)
+    start = dt.datetime.combine(window[0], dt.time())
+    end = dt.datetime.combine(window[1] + dt.timedelta(days=1), dt.time())
+    return (F.col(col) >= F.lit(start).cast("timestamp")) & (F.col(col) < F.lit(end).cast("timestamp"))
+
+
 def compute(ctx: Context, name: str, window: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Rows of one output table, all days or the days in ``window``, from the stored upstream."""
     src, dim = ctx.src, ctx.dim
@@ -117,12 +125,17 @@ def compute(ctx: Context, name: str, window: tuple[dt.date, dt.date] | None = No
         return stats.where(_in_window(F.col("day"), window))
     if name == "all_user_transactions":
         info = ctx.stored("daily_market_info")
-        legacy, _ = S.decode_legacy_logs(src.chain_logs, dim)
-        actions = L.lending_actions(src.protocol_events, legacy, dim)
-        legs = L.transfer_legs(src.token_transfers, dim)
-        actions = actions.where(_in_window(utc_day("evt_block_time"), window))
-        legs = legs.where(_in_window(utc_day("evt_block_time"), window))
-        return L.build_ledger(actions, legs, info, ctx.info_rows, src.price_feeds, src.account_states)
+        # The window is a range on the raw event times, which reaches the
+        # Parquet scans as a pushed filter (row groups outside it are skipped).
+        events = src.protocol_events.where(_time_window("evt_block_time", window))
+        logs = src.chain_logs.where(_time_window("block_time", window))
+        transfers = src.token_transfers.where(_time_window("block_time", window))
+        legacy, _ = S.decode_legacy_logs(logs, dim)
+        actions = L.lending_actions(events, legacy, dim)
+        legs = L.transfer_legs(transfers, dim)
+        return L.build_ledger(
+            actions, legs, info, ctx.info_rows, src.price_feeds, src.account_states, ctx.run_date
+        )
     if name == "daily_user_stats":
         return P.build_daily_user_stats(
             ctx.stored("all_user_transactions"),

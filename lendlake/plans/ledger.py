@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake import config as C
 from lendlake.functions.scalars import minute_bucket, scale_units, utc_day
 from lendlake.operators.broadcast import bounded_broadcast
-from lendlake.operators.temporal import Lookup, asof_lookup
 from lendlake.plans.markets import of_markets
 from lendlake.schemas import LEDGER_COLUMNS
 
@@ -135,100 +134,92 @@ def minute_prices(price_feeds: DataFrame) -> DataFrame:
 
 
 def emode_intervals(account_states: DataFrame) -> DataFrame:
-    """Non-empty e-mode status intervals ``[block_number, next_update_block)`` per user."""
-    return account_states.where(
-        (F.col("kind") == "emode")
-        & F.col("block_number").isNotNull()
-        & (F.col("next_update_block").isNull() | (F.col("block_number") < F.col("next_update_block")))
-    ).select(
-        "user", "day", "next_update_day", "block_number", "next_update_block", "emode_flag", "pool_id", "pool_name"
-    )
+    """E-mode status intervals per user, cut so that they never overlap.
 
+    Each interval ``[block_number, next_update_block)`` also ends where the
+    user's next interval starts, so at any block the interval that started
+    last applies. Empty intervals (several changes in one block range) drop
+    out. ``last_day`` is the last day the interval can cover (NULL = open).
+    """
+    em = account_states.where((F.col("kind") == "emode") & F.col("block_number").isNotNull())
+    w = Window.partitionBy("user").orderBy("block_number", "day")
+    nxt_block = F.lead("block_number").over(w)
+    nxt_day = F.lead("day").over(w)
+    cut = em.select(
+        "user",
+        "day",
+        "block_number",
+        F.when(nxt_block.isNull(), F.col("next_update_block"))
+        .otherwise(F.least(F.coalesce("next_update_block", nxt_block), nxt_block))
+        .alias("end_block"),
+        F.when(nxt_day.isNull(), F.col("next_update_day"))
+        .otherwise(F.least(F.coalesce("next_update_day", nxt_day), nxt_day))
+        .alias("last_day"),
+        "emode_flag",
+        "pool_id",
+        "pool_name",
+    )
+    return cut.where(F.col("end_block").isNull() | (F.col("block_number") < F.col("end_block")))
 
-def tag_emode_by_block(rows: DataFrame, account_states: DataFrame) -> DataFrame:
-    """Attach the e-mode status in force at each row's block (bnb rows only).
 
-    The lookup is keyed by user and day, not by user alone, so a very active
-    account is spread over many tasks. For each (user, day) of the rows it
-    carries the interval started on an earlier day and lists the intervals
-    started that day; each row then takes the last interval started at or
-    before its block, if that interval has not ended.
-    """
-    iv = emode_intervals(account_states)
-    state = F.struct("block_number", "next_update_block", "emode_flag", "pool_id", "pool_name")
+def _emode_columns(rows: DataFrame, found: bool) -> list:
     is_emode_chain = F.col("chain").isin(*C.EMODE_CHAINS)
-    pairs = rows.where(is_emode_chain).select("user", F.col("evt_block_date").alias("d")).distinct()
-    carried = asof_lookup(
-        pairs,
-        ["user"],
-        "d",
-        [Lookup(iv.withColumn("iv", state), "day", ["iv"], tie_break=[F.col("block_number")])],
-        strict=True,
-    )
-    same_day = iv.groupBy("user", F.col("day").alias("d")).agg(
-        F.array_sort(F.collect_list(state)).alias("changes")
-    )
-    lookup = carried.join(same_day, ["user", "d"], "left").select(
-        F.col("user").alias("e_user"), F.col("d").alias("e_day"), "iv", "changes"
-    )
-    joined = rows.join(
-        lookup,
-        is_emode_chain & (F.col("user") == F.col("e_user")) & (F.col("evt_block_date") == F.col("e_day")),
-        "left",
-    )
-    b = F.col("evt_block_number")
-    started = F.filter(F.coalesce(F.col("changes"), F.array()), lambda c: c["block_number"] <= b)
-    pick = F.when(F.size(started) > 0, F.element_at(started, -1)).otherwise(F.col("iv"))
-    live = pick.isNotNull() & (pick["next_update_block"].isNull() | (b < pick["next_update_block"]))
-    found = F.when(live, pick)
-    return joined.select(
+    flag = F.col("emode_flag") if found else F.lit(None).cast("int")
+    pool = F.col("pool_id") if found else F.lit(None).cast("bigint")
+    name = F.col("pool_name") if found else F.lit(None).cast("string")
+    return [
         *[F.col(c) for c in rows.columns],
-        F.when(is_emode_chain, F.coalesce(found["emode_flag"], F.lit(0))).otherwise(F.lit(0)).alias("emode_user"),
-        F.when(is_emode_chain, F.coalesce(found["pool_id"], F.lit(0).cast("bigint")))
+        F.when(is_emode_chain, F.coalesce(flag, F.lit(0))).otherwise(F.lit(0)).alias("emode_user"),
+        F.when(is_emode_chain, F.coalesce(pool, F.lit(0).cast("bigint")))
         .otherwise(F.lit(0).cast("bigint"))
         .alias("emode_id"),
-        F.when(is_emode_chain, found["pool_name"]).alias("emode_label"),
-    )
+        F.when(is_emode_chain, name).alias("emode_label"),
+    ]
 
 
-def tag_emode_by_day_table(rows: DataFrame, account_states: DataFrame, horizon: dt.date) -> DataFrame:
-    """Block-level e-mode tagging against a static per-day interval table.
+def tag_emode_by_block(rows: DataFrame, account_states: DataFrame, horizon: dt.date) -> DataFrame:
+    """Attach the e-mode status in force at each row's block (bnb rows only).
 
-    Each interval is listed on every day it touches (open intervals up to
-    ``horizon``); a row joins the intervals of its user and day and keeps the
-    one whose block range contains its block. Unlike :func:`tag_emode_by_block`
-    this needs no aggregation over the rows, so it also works on a stream.
+    Intervals are listed on every day they touch, up to ``horizon`` for open
+    ones, and rows join them on (user, day) with the block range as a residual;
+    because intervals never overlap, a row matches at most once. Keying on the
+    day as well as the user spreads a very active account over many tasks, and
+    the table is built from the status rows alone, so the join also works on a
+    stream. Rows dated after ``horizon`` (a run date earlier than the data) are
+    matched on user against the intervals still open then.
     """
     iv = emode_intervals(account_states)
-    last = F.coalesce(F.col("next_update_day"), F.greatest(F.col("day"), F.lit(horizon)))
-    table = iv.where(last >= F.col("day")).select(
+    until = F.coalesce(F.col("last_day"), F.greatest(F.col("day"), F.lit(horizon)))
+    by_day = iv.where(until >= F.col("day")).select(
         F.col("user").alias("e_user"),
-        F.explode(F.sequence(F.col("day"), last)).alias("e_day"),
+        F.explode(F.sequence(F.col("day"), until)).alias("e_day"),
         F.col("block_number").alias("e_start"),
-        F.col("next_update_block").alias("e_end"),
+        F.col("end_block").alias("e_end"),
         "emode_flag",
         "pool_id",
         "pool_name",
     )
     is_emode_chain = F.col("chain").isin(*C.EMODE_CHAINS)
     b = F.col("evt_block_number")
-    joined = rows.join(
-        table,
-        is_emode_chain
-        & (F.col("user") == F.col("e_user"))
-        & (F.col("evt_block_date") == F.col("e_day"))
-        & (F.col("e_start") <= b)
-        & (F.col("e_end").isNull() | (b < F.col("e_end"))),
+    in_range = (F.col("e_start") <= b) & (F.col("e_end").isNull() | (b < F.col("e_end")))
+    after = F.lit(dt.datetime.combine(horizon + dt.timedelta(days=1), dt.time())).cast("timestamp")
+    head = rows.where(F.col("evt_block_time") < after).join(
+        by_day,
+        is_emode_chain & (F.col("user") == F.col("e_user")) & (F.col("evt_block_date") == F.col("e_day")) & in_range,
         "left",
     )
-    return joined.select(
-        *[F.col(c) for c in rows.columns],
-        F.when(is_emode_chain, F.coalesce("emode_flag", F.lit(0))).otherwise(F.lit(0)).alias("emode_user"),
-        F.when(is_emode_chain, F.coalesce("pool_id", F.lit(0).cast("bigint")))
-        .otherwise(F.lit(0).cast("bigint"))
-        .alias("emode_id"),
-        F.when(is_emode_chain, F.col("pool_name")).alias("emode_label"),
+    late = iv.where(F.col("last_day").isNull() | (F.col("last_day") > F.lit(horizon))).select(
+        F.col("user").alias("e_user"),
+        F.col("block_number").alias("e_start"),
+        F.col("end_block").alias("e_end"),
+        "emode_flag",
+        "pool_id",
+        "pool_name",
+    )
+    tail = rows.where(F.col("evt_block_time") >= after).join(
+        late, is_emode_chain & (F.col("user") == F.col("e_user")) & in_range, "left"
     )
+    return head.select(*_emode_columns(rows, True)).unionByName(tail.select(*_emode_columns(rows, True)))
 
 
 def build_ledger(
@@ -238,7 +229,7 @@ def build_ledger(
     info_rows: int,
     price_feeds: DataFrame,
     account_states: DataFrame,
-    emode_horizon: dt.date | None = None,
+    run_date: dt.date,
 ) -> DataFrame:
     """The priced ledger: lending actions and transfer legs with market, price and e-mode.
 
@@ -300,9 +291,7 @@ def build_ledger(
         price.alias("price"),
         "exchange_rate",
     )
-    if emode_horizon is not None:
-        return tag_emode_by_day_table(priced, account_states, emode_horizon).select(*LEDGER_COLUMNS)
-    return tag_emode_by_block(priced, account_states).select(*LEDGER_COLUMNS)
+    return tag_emode_by_block(priced, account_states, run_date).select(*LEDGER_COLUMNS)
 
 
 def ledger_window(ledger: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:

@@ -36,7 +36,7 @@ def ledger_rows_stream(
     actions = L.lending_actions(events, recovered, dim)
     legs = L.transfer_legs(transfers, dim)
     return L.build_ledger(
-        actions, legs, info, info_rows, price_feeds, account_states, emode_horizon=horizon
+        actions, legs, info, info_rows, price_feeds, account_states, horizon
     )
 
 

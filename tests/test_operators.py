@@ -110,3 +110,47 @@ def test_staker_sweep_handles_overlaps_gaps_and_zero_stakes(spark):
         day = D(2024, 1, d)
         brute = int(any(r[3] <= day and (r[4] is None or day < r[4]) and r[5] > 0 for r in rows))
         assert staker_on(day) == brute, day
+
+
+def test_emode_tagging_matches_brute_force(spark):
+    from lendlake.plans.ledger import tag_emode_by_block
+
+    # (user, day, next_update_day, block, next_update_block, flag, pool_id, pool_name)
+    states = [
+        ("u", D(2024, 1, 1), D(2024, 1, 3), 100, 300, 1, 1, "a"),
+        ("u", D(2024, 1, 3), D(2024, 1, 3), 300, 300, 0, 0, None),  # empty: changed again in the block
+        ("u", D(2024, 1, 3), None, 300, None, 1, 2, "b"),
+        ("v", D(2024, 1, 1), None, 50, None, 1, 3, "c"),  # open by day and block ...
+        ("v", D(2024, 1, 2), None, 200, None, 0, 0, None),  # ... then a later change: it wins
+    ]
+    st = spark.createDataFrame(
+        [("emode", "bnb", u, d, nd, b, nb, f, p, n) for u, d, nd, b, nb, f, p, n in states],
+        "kind string, chain string, user string, day date, next_update_day date, block_number bigint, "
+        "next_update_block bigint, emode_flag int, pool_id bigint, pool_name string",
+    )
+    rows = [
+        ("bnb", "u", D(2024, 1, 1), 99), ("bnb", "u", D(2024, 1, 1), 100), ("bnb", "u", D(2024, 1, 2), 250),
+        ("bnb", "u", D(2024, 1, 3), 299), ("bnb", "u", D(2024, 1, 3), 300), ("bnb", "u", D(2024, 1, 9), 900),
+        ("bnb", "v", D(2024, 1, 1), 60), ("bnb", "v", D(2024, 1, 2), 199), ("bnb", "v", D(2024, 1, 2), 200),
+        ("bnb", "v", D(2024, 1, 8), 800), ("bnb", None, D(2024, 1, 2), 200), ("eth", "u", D(2024, 1, 2), 250),
+    ]
+    df = spark.createDataFrame(rows, "chain string, user string, d date, evt_block_number bigint").select(
+        "chain", "user", F.col("d").alias("evt_block_date"), "evt_block_number",
+        F.to_timestamp("d").alias("evt_block_time"),
+    )
+    horizon = D(2024, 1, 5)  # rows on Jan 8 and 9 come after it
+    got = {
+        (r.user, r.evt_block_number): (r.emode_user, r.emode_id)
+        for r in tag_emode_by_block(df, st, horizon).where(F.col("chain") == "bnb").collect()
+    }
+
+    def brute(user, block):
+        live = [s for s in states if s[0] == user and s[3] <= block and (s[4] is None or block < s[4])]
+        if not live:
+            return (0, 0)
+        best = max(live, key=lambda s: s[3])
+        return (best[5], best[6])
+
+    for chain, user, _, block in rows:
+        if chain == "bnb":
+            assert got[(user, block)] == brute(user, block), (user, block)
