@@ -10,7 +10,12 @@ from compare import compare
 from lendlake import jobs, reports, stages
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "lendlake", "plans", "sql")
-NAMES = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
+# Streaming queries replay their inputs as file streams; their tests live with that replay.
+NAMES = sorted(
+    os.path.basename(p)[:-4]
+    for p in glob.glob(os.path.join(SQL_DIR, "*.sql"))
+    if not os.path.basename(p).endswith("_stream.sql")
+)
 
 
 def query_function(name):
