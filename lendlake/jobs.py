@@ -149,6 +149,7 @@ def compute(ctx: Context, name: str, window: tuple[dt.date, dt.date] | None = No
             src.multisig_wallets,
             ctx.run_date,
             window_start=window[0] if window else None,
+            window_end=window[1] if window else None,
         ).where(_in_window(F.col("day"), window))
     raise ValueError(f"unknown table {name}")
 
@@ -290,6 +291,10 @@ def backfill_days(
             batch = ctx.stored(name).where(F.col(day).between(F.lit(first), F.lit(last)))
         else:
             batch = replace_window(ctx, name, (first, last))
+            # Days in the range that the rebuild no longer produces are emptied.
+            rebuilt = {r[0] for r in _batch_days(name, batch).collect()}
+            stored = {r[0] for r in ctx.store.day_counts(name, first, last).select("day").collect()}
+            ctx.store.clear_days(name, sorted(stored - rebuilt))
         reports.append(_report_days(ctx, name, _batch_days(name, batch)))
     return _materialize(ctx, _union(reports))
 

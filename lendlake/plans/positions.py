@@ -206,6 +206,7 @@ def position_states(
     run_date: dt.date,
     start: str = "priced",
     window_start: dt.date | None = None,
+    window_end: dt.date | None = None,
     borrows: DataFrame | None = None,
     fees: DataFrame | None = None,
     membership: DataFrame | None = None,
@@ -217,7 +218,7 @@ def position_states(
 
     Days run from the position's first ledger day (``start="any"``) or first
     priced ledger day (``start="priced"``), or from ``window_start`` if later,
-    to the run date. Returned columns: the position keys, ``day``, the day's
+    to the run date or ``window_end`` if earlier; only those days are expanded. Returned columns: the position keys, ``day``, the day's
     flow struct ``flow`` (NULL without ledger rows), running totals, and the
     carried structs ``borrow``, ``fee``, ``prime``, ``stake``, ``emode`` and the
     ``multisig`` flag, for the inputs given.
@@ -304,9 +305,8 @@ def position_states(
     lower = F.greatest(F.col("change_day"), F.col("spine_start"))
     if window_start is not None:
         lower = F.greatest(lower, F.lit(window_start))
-    upper = F.least(
-        F.coalesce(F.date_sub(F.col("next_change"), 1), F.lit(run_date)), F.lit(run_date)
-    )
+    last = min(run_date, window_end) if window_end is not None else run_date
+    upper = F.least(F.coalesce(F.date_sub(F.col("next_change"), 1), F.lit(last)), F.lit(last))
     days = date_spine(states, lower, upper, "day")
     return days.withColumn("flow", F.when(F.col("day") == F.col("change_day"), F.col("flow")))
 
@@ -397,6 +397,7 @@ def build_daily_user_stats(
     multisig_wallets: DataFrame,
     run_date: dt.date,
     window_start: dt.date | None = None,
+    window_end: dt.date | None = None,
 ) -> DataFrame:
     """Daily snapshot per position: flows, balances, fees, activity and segments.
 
@@ -412,6 +413,7 @@ def build_daily_user_stats(
         run_date=run_date,
         start="priced",
         window_start=window_start,
+        window_end=window_end,
         borrows=user_borrow_balances(protocol_events, dim),
         fees=borrower_fees,
         membership=membership_status(membership_events),

@@ -93,6 +93,32 @@ class TableStore:
             t = t.where(F.col(day) <= F.lit(last))
         return t.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
 
+    def clear_days(self, name: str, days: list[dt.date]) -> None:
+        """Empty the given day partitions, keeping all others.
+
+        A static-partition ``INSERT OVERWRITE`` of no rows, through a session
+        table registered over the stored files for the duration of the call;
+        dropping that external table afterwards leaves the data in place.
+        """
+        if not days:
+            return
+        cols, day = OUTPUTS[name]
+        table = f"lendlake_{name}_{uuid.uuid4().hex[:12]}"
+        stored = self.read(name)
+        empty = self.spark.createDataFrame([], stored.select(*[c for c in cols if c != day]).schema)
+        view = f"{table}_empty"
+        empty.createOrReplaceTempView(view)
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{self.path(name)}'")
+        try:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            for d in days:
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION ({day} = DATE '{d.isoformat()}') SELECT * FROM {view}"
+                )
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.dropTempView(view)
+
     def _data_files(self, name: str, day: dt.date) -> list[int]:
         """Sizes of the data files of one day partition (empty if the day is absent)."""
         _, col = OUTPUTS[name]

@@ -46,3 +46,21 @@ def test_refresh_builds_in_full_when_table_is_absent(spark, data_root, warehouse
     assert ctx.store.exists("daily_market_info") and ctx.store.exists("daily_market_stats")
     days = {r.day for r in batch.select("day").distinct().collect()}
     assert days <= {ctx.run_date - __import__("datetime").timedelta(days=i) for i in range(3)}
+
+
+def test_backfill_empties_days_the_rebuild_no_longer_produces(spark, data_root, warehouse):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    jobs.full_rebuild(spark, data_dir, warehouse=warehouse)
+    ctx = jobs.Context.open(spark, data_dir, warehouse=warehouse)
+    # A stored row for a day before any data exists; no rebuild produces that day.
+    stray_day = dt.date(2020, 1, 1)
+    stray = ctx.stored("daily_market_info").limit(1).withColumn("day", F.lit(stray_day))
+    ctx.store.replace_days(stray, "daily_market_info")
+    assert ctx.stored("daily_market_info").where(F.col("day") == F.lit(stray_day)).count() == 1
+    jobs.backfill_days(spark, data_dir, "2020-01-01", "2020-01-02", warehouse=warehouse)
+    assert ctx.stored("daily_market_info").where(F.col("day") == F.lit(stray_day)).count() == 0
+    assert ctx.stored("daily_market_info").count() > 0
