@@ -236,7 +236,7 @@ def price_candidates(dim: DataFrame, prices: DataFrame, run_date: dt.date) -> Da
         list(C.PRICE_PROXIES), "proxied_symbol string, proxy_chain string, proxy_symbol string"
     )
     proxy = (
-        mk.join(F.broadcast(proxies), F.col("underlying_token") == F.col("proxied_symbol"))
+        mk.join(bounded_broadcast(proxies, len(C.PRICE_PROXIES)), F.col("underlying_token") == F.col("proxied_symbol"))
         .join(
             daily.select(
                 F.col("blockchain").alias("p_chain"), F.col("symbol").alias("p_symbol"), "day", "price"
@@ -273,7 +273,7 @@ def price_candidates(dim: DataFrame, prices: DataFrame, run_date: dt.date) -> Da
         F.col("feed").alias("p_feed"), F.col("symbol").alias("p_symbol"), utc_day("timestamp").alias("day"), "price"
     )
     bitcoin = (
-        mk.join(F.broadcast(refs), F.col("underlying_token") == F.col("referenced_symbol"))
+        mk.join(bounded_broadcast(refs, len(C.REFERENCE_PRICES)), F.col("underlying_token") == F.col("referenced_symbol"))
         .join(ref_feed, (F.col("ref_feed") == F.col("p_feed")) & (F.col("ref_symbol") == F.col("p_symbol")))
         .where(in_range)
         .select(*MARKET_KEYS, "day", "price", F.lit(4).alias("priority"), F.lit("reference").alias("price_source"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlake import config as C
 from lendlake.jobs import Context, build_full
+from lendlake.operators.broadcast import bounded_broadcast
 from lendlake.plans import ledger as L
 from lendlake.plans import markets as M
 from lendlake.plans import positions as P
@@ -260,10 +261,11 @@ def validate_sources(spark, source_dir, run_date=None, warehouse=None) -> DataFr
     passes the remaining rows on to the jobs.
     """
     ctx = _ctx(spark, source_dir, run_date, warehouse)
-    markets = F.broadcast(
+    markets = bounded_broadcast(
         ctx.src.markets.select(
             F.col("blockchain").alias("__chain"), F.col("vtoken_contract_address").alias("__addr")
-        ).distinct()
+        ).distinct(),
+        ctx.src.market_count,
     )
     counts = []
     for table, (_, _, _, market_check) in _CHECKED.items():
