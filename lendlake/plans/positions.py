@@ -398,9 +398,15 @@ def build_daily_user_stats(
     run_date: dt.date,
     window_start: dt.date | None = None,
     window_end: dt.date | None = None,
+    borrow_is_active: bool = True,
 ) -> DataFrame:
     """Daily snapshot per position: flows, balances, fees, activity and segments.
 
+    ``active`` is 1 on days with a supply, redeem, borrow or repay; with
+    ``borrow_is_active=False`` a borrow alone does not make a day active, which
+    reproduces tables built with that older rule (it also decides which quiet
+    positions are kept).
+
     Rows run from the position's first priced ledger day (or ``window_start``)
     to the run date and are kept when the position holds a positive USD supply
     or borrow balance (after rounding to 3 places) or was active that day.
@@ -481,7 +487,12 @@ def build_daily_user_stats(
         borrow_balance.alias("borrow_balance"),
         F.round(borrow_balance * price, 3).alias("borrow_balance_usd"),
         *_fee_columns(F.col("fee"), F.col("day")),
-        F.greatest(active("daily_supply"), active("daily_redeem"), active("daily_borrow"), active("daily_repay")).alias("active"),
+        F.greatest(
+            active("daily_supply"),
+            active("daily_redeem"),
+            active("daily_borrow") if borrow_is_active else F.lit(0),
+            active("daily_repay"),
+        ).alias("active"),
         active("daily_supply").alias("active_supply"),
         active("daily_redeem").alias("active_redeem"),
         active("daily_borrow").alias("active_borrow"),

@@ -155,11 +155,16 @@ def market_liquidations(liquidations: DataFrame) -> DataFrame:
     )
 
 
-def market_stats_frame(info: DataFrame, src: Sources, dim: DataFrame) -> DataFrame:
+def market_stats_frame(
+    info: DataFrame, src: Sources, dim: DataFrame, totals_from: dt.date | None = None
+) -> DataFrame:
     """Market-day rows of daily_market_info from the first supply movement on.
 
     Adds supply and borrows as of each day, that day's interest and liquidation
-    fee, and running revenue totals from the market's first row.
+    fee, and running revenue totals from the market's first row. With
+    ``totals_from`` the running totals instead restart on that day and count
+    only days from then on, which reproduces tables built by jobs that summed
+    within their refresh window.
     """
     legacy, _ = decode_legacy_logs(src.chain_logs, dim)
     # As-of lookups of the latest day need no interval ends.
@@ -208,6 +213,8 @@ def market_stats_frame(info: DataFrame, src: Sources, dim: DataFrame) -> DataFra
         (token_supply - F.col("token_borrows")).alias("token_liquidity"),
         (token_supply * F.col("price") - F.col("token_borrows") * F.col("price")).alias("usd_liquidity"),
     )
+    if totals_from is not None:
+        out = out.where(F.col("day") >= F.lit(totals_from))
     return out.withColumn("reserve_revenue_acum", F.sum("reserve_revenue").over(w)).withColumn(
         "liquidation_revenue_acum", F.sum("liquidation_revenue").over(w)
     )

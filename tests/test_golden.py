@@ -138,3 +138,24 @@ def test_refresh_keeps_cumulative_revenue(golden, spark):
     rows = {r.day: r for r in batch.collect()}
     assert set(rows) == {D4}
     assert rows[D4].reserve_revenue_acum == approx(0.3)
+
+
+def test_optional_older_rules(golden):
+    from pyspark.sql import functions as F
+
+    from lendlake.plans import positions as P
+    from lendlake.plans import supply as S
+
+    _, _, ctx = golden
+    info = ctx.stored("daily_market_info")
+    # Totals restarting on day 4 count only day 4's revenue.
+    windowed = S.market_stats_frame(info, ctx.src, ctx.dim, totals_from=D4).collect()
+    assert [(r.day, r.reserve_revenue_acum) for r in windowed] == [(D4, approx(0))]
+    # Without counting borrows as activity, the borrow-only day is inactive.
+    src = ctx.src
+    rows = P.build_daily_user_stats(
+        ctx.stored("all_user_transactions"), info, ctx.info_rows, ctx.dim, src.protocol_events,
+        src.borrower_fees, src.membership_events, src.account_states, src.multisig_wallets,
+        ctx.run_date, borrow_is_active=False,
+    ).where(F.col("day") == F.lit(D2)).collect()
+    assert [r.active for r in rows] == [0]
