@@ -213,8 +213,19 @@ def refresh(ctx: Context, name: str) -> DataFrame:
 
 
 def _report_days(ctx: Context, name: str, batch_days: DataFrame) -> DataFrame:
-    counts = ctx.store.day_counts(name)
-    return batch_days.join(counts, "day").select(F.lit(name).alias("table_name"), "day", "row_count")
+    """Rows now stored for each day a job wrote.
+
+    The written days (at most one per calendar day) are listed first and become
+    a filter on the partition column, so only those partitions are read.
+    """
+    days = [r[0] for r in batch_days.collect()]
+    _, day = OUTPUTS[name]
+    if not days:
+        return ctx.spark.createDataFrame([], "table_name string, day date, row_count bigint")
+    stored = ctx.store.read(name).where(F.col(day).isin(days))
+    return stored.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), "day", "row_count"
+    )
 
 
 def _batch_days(name: str, batch: DataFrame) -> DataFrame:
