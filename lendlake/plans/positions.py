@@ -218,10 +218,14 @@ def position_states(
 
     Days run from the position's first ledger day (``start="any"``) or first
     priced ledger day (``start="priced"``), or from ``window_start`` if later,
-    to the run date or ``window_end`` if earlier; only those days are expanded. Returned columns: the position keys, ``day``, the day's
-    flow struct ``flow`` (NULL without ledger rows), running totals, and the
-    carried structs ``borrow``, ``fee``, ``prime``, ``stake``, ``emode`` and the
+    to the run date or ``window_end`` if earlier; only those days are
+    expanded. Returned columns: the position keys, ``day``, the day's flow
+    struct ``flow`` (NULL without ledger rows), running totals, and the carried
+    structs ``borrow``, ``fee``, ``prime``, ``stake``, ``emode`` and the
     ``multisig`` flag, for the inputs given.
+
+    The position's first day is a minimum over its own window partition, so
+    the change rows are shuffled once, by position, and never joined back.
     """
     first = F.min("day")
     first_priced = F.min(F.when(F.col("priced"), F.col("day")))
@@ -230,7 +234,12 @@ def position_states(
     ).where(F.col("spine_start").isNotNull())
 
     flow_struct = F.struct(*[F.col(c) for c in FLOW_FIELDS])
-    changes = [flows.select(*POSITION, "day", flow_struct.alias("flow"))]
+    counts = F.lit(True) if start == "any" else F.col("priced")
+    changes = [
+        flows.select(
+            *POSITION, "day", flow_struct.alias("flow"), F.when(counts, F.col("day")).alias("start_day")
+        )
+    ]
     if borrows is not None:
         changes.append(borrows.select(*POSITION, "day", F.struct("borrow_balance").alias("borrow")))
     if fees is not None:
@@ -281,6 +290,7 @@ def position_states(
         .groupBy(*POSITION, "day")
         .agg(
             F.first("flow", ignorenulls=True).alias("flow"),
+            F.min("start_day").alias("start_day"),
             *[F.first(c, ignorenulls=True).alias(c) for c in carried_cols],
         )
     )
@@ -293,15 +303,10 @@ def position_states(
         F.sum(F.col("flow.daily_supply")).over(running).alias("total_supply"),
         F.sum(F.col("flow.daily_borrow")).over(running).alias("total_borrow"),
         F.sum(F.col("flow.net_vtoken_flow")).over(running).alias("supply_balance_vtoken"),
-        F.max(F.col("flow").isNotNull()).over(running).alias("has_flows"),
         *[F.last(c, ignorenulls=True).over(running).alias(c) for c in carried_cols],
         F.lead("day").over(w).alias("next_change"),
-    )
-    # Ledger rows without an account form their own position, as in the spine.
-    states = states.join(
-        positions.select(*[F.col(c).alias(f"p_{c}") for c in POSITION], "spine_start"),
-        [states[c].eqNullSafe(F.col(f"p_{c}")) for c in POSITION],
-    ).drop(*[f"p_{c}" for c in POSITION])
+        F.min("start_day").over(Window.partitionBy(*POSITION)).alias("spine_start"),
+    ).where(F.col("spine_start").isNotNull())
     lower = F.greatest(F.col("change_day"), F.col("spine_start"))
     if window_start is not None:
         lower = F.greatest(lower, F.lit(window_start))
