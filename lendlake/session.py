@@ -21,7 +21,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     return spark
 
 
