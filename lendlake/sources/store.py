@@ -149,7 +149,9 @@ class TableStore:
         _, day = OUTPUTS[name]
         staging = f"{staging_root.rstrip('/')}/compact-{name}-{uuid.uuid4().hex}"
         part = self.read(name).where(F.col(day).isin([F.lit(d) for d in todo]))
-        self._layout(part, name).write.mode("overwrite").partitionBy(day).parquet(staging)
+        self._layout(part, name).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            day
+        ).parquet(staging)
         self.replace_days(self.spark.read.parquet(staging), name)
         fs, p = self._fs(staging)
         fs.delete(p, True)

@@ -155,9 +155,9 @@ def market_token_transfers(spark, source_dir, run_date=None, warehouse=None) ->
     ctx = _ctx(spark, source_dir, run_date, warehouse)
     rows = L.market_token_transfers(ctx.src.token_transfers, ctx.dim)
     path = f"{ctx.store.root}/market_token_transfers"
-    rows.repartitionByRange(F.col("block_date"), F.col("contract_address")).write.mode("overwrite").partitionBy(
-        "block_date"
-    ).parquet(path)
+    rows.hint("rebalance", "block_date").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("block_date").parquet(path)
     cols = ctx.src.token_transfers.columns
     return spark.read.parquet(path).select(*cols)
 
