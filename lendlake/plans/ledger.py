@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,28 +178,59 @@ def _emode_columns(rows: DataFrame, found: bool) -> list:
     ]
 
 
-def tag_emode_by_block(rows: DataFrame, account_states: DataFrame, horizon: dt.date) -> DataFrame:
-    """Attach the e-mode status in force at each row's block (bnb rows only).
+@dataclass(frozen=True)
+class LedgerLookups:
+    """Static lookup tables of the ledger: minute prices and e-mode intervals."""
 
-    Intervals are listed on every day they touch, up to ``horizon`` for open
-    ones, and rows join them on (user, day) with the block range as a residual;
-    because intervals never overlap, a row matches at most once. Keying on the
-    day as well as the user spreads a very active account over many tasks, and
-    the table is built from the status rows alone, so the join also works on a
-    stream. Rows dated after ``horizon`` (a run date earlier than the data) are
-    matched on user against the intervals still open then.
-    """
+    minute: DataFrame
+    emode_by_day: DataFrame
+    emode_late: DataFrame
+
+
+def emode_tables(account_states: DataFrame, horizon: dt.date) -> tuple[DataFrame, DataFrame]:
+    """E-mode intervals listed per (user, day) up to ``horizon``, and those still open after it."""
     iv = emode_intervals(account_states)
     until = F.coalesce(F.col("last_day"), F.greatest(F.col("day"), F.lit(horizon)))
-    by_day = iv.where(until >= F.col("day")).select(
-        F.col("user").alias("e_user"),
-        F.explode(F.sequence(F.col("day"), until)).alias("e_day"),
+    payload = [
         F.col("block_number").alias("e_start"),
         F.col("end_block").alias("e_end"),
         "emode_flag",
         "pool_id",
         "pool_name",
+    ]
+    by_day = iv.where(until >= F.col("day")).select(
+        F.col("user").alias("e_user"), F.explode(F.sequence(F.col("day"), until)).alias("e_day"), *payload
+    )
+    late = iv.where(F.col("last_day").isNull() | (F.col("last_day") > F.lit(horizon))).select(
+        F.col("user").alias("e_user"), *payload
     )
+    return by_day, late
+
+
+def ledger_lookups(price_feeds: DataFrame, account_states: DataFrame, horizon: dt.date) -> LedgerLookups:
+    """Build the ledger's static lookups (a stream builds them once per run)."""
+    by_day, late = emode_tables(account_states, horizon)
+    return LedgerLookups(minute_prices(price_feeds), by_day, late)
+
+
+def tag_emode_by_block(
+    rows: DataFrame,
+    account_states: DataFrame,
+    horizon: dt.date,
+    tables: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Attach the e-mode status in force at each row's block (bnb rows only).
+
+    Intervals are listed on every day they touch, up to ``horizon`` for open
+    ones, and rows join them on (user, day) with the block range as a residual;
+    because intervals never overlap, a row matches at most once. Keying on the
+    day as well as the user spreads a very active account over many tasks, and
+    the table is built from the status rows alone, so the join also works on a
+    stream. Rows dated after ``horizon`` (a run date earlier than the data) are
+    matched on user against the intervals still open then. ``tables`` passes
+    prebuilt :func:`emode_tables`.
+    """
+    by_day, late = tables if tables is not None else emode_tables(account_states, horizon)
     is_emode_chain = F.col("chain").isin(*C.EMODE_CHAINS)
     b = F.col("evt_block_number")
     in_range = (F.col("e_start") <= b) & (F.col("e_end").isNull() | (b < F.col("e_end")))
@@ -208,14 +240,6 @@ def tag_emode_by_block(rows: DataFrame, account_states: DataFrame, horizon: dt.d
         is_emode_chain & (F.col("user") == F.col("e_user")) & (F.col("evt_block_date") == F.col("e_day")) & in_range,
         "left",
     )
-    late = iv.where(F.col("last_day").isNull() | (F.col("last_day") > F.lit(horizon))).select(
-        F.col("user").alias("e_user"),
-        F.col("block_number").alias("e_start"),
-        F.col("end_block").alias("e_end"),
-        "emode_flag",
-        "pool_id",
-        "pool_name",
-    )
     tail = rows.where(F.col("evt_block_time") >= after).join(
         late, is_emode_chain & (F.col("user") == F.col("e_user")) & in_range, "left"
     )
@@ -230,13 +254,16 @@ def build_ledger(
     price_feeds: DataFrame,
     account_states: DataFrame,
     run_date: dt.date,
+    lookups: LedgerLookups | None = None,
 ) -> DataFrame:
     """The priced ledger: lending actions and transfer legs with market, price and e-mode.
 
     Market attributes, the exchange rate and the day price come from the market
     day (broadcast while markets x days is small). The USD price is the minute
-    price of the underlying token, else the day price.
+    price of the underlying token, else the day price. ``lookups`` passes
+    prebuilt :func:`ledger_lookups`.
     """
+    lookups = lookups or ledger_lookups(price_feeds, account_states, run_date)
     rows = actions.unionByName(legs, allowMissingColumns=True).withColumn(
         "evt_block_date", utc_day("evt_block_time")
     )
@@ -262,9 +289,8 @@ def build_ledger(
         & (F.col("evt_block_date") == F.col("i_day")),
         "left",
     )
-    minute = minute_prices(price_feeds)
     rows = rows.join(
-        minute,
+        lookups.minute,
         (F.col("chain") == F.col("p_chain"))
         & (F.col("underlying_token_address") == F.col("p_addr"))
         & (minute_bucket("evt_block_time") == F.col("p_minute")),
@@ -291,7 +317,8 @@ def build_ledger(
         price.alias("price"),
         "exchange_rate",
     )
-    return tag_emode_by_block(priced, account_states, run_date).select(*LEDGER_COLUMNS)
+    tables = (lookups.emode_by_day, lookups.emode_late)
+    return tag_emode_by_block(priced, account_states, run_date, tables).select(*LEDGER_COLUMNS)
 
 
 def ledger_window(ledger: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:

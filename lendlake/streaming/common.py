@@ -44,3 +44,9 @@ def run_to_completion(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a static table once to ``path`` (shared storage) and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

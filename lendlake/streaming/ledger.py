@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans import ledger as L
 from lendlake.plans import supply as S
-from lendlake.streaming.common import read_stream, run_to_completion
+from lendlake.streaming.common import materialize, read_stream, run_to_completion
 
 
 def ledger_rows_stream(
@@ -30,13 +30,14 @@ def ledger_rows_stream(
     price_feeds: DataFrame,
     account_states: DataFrame,
     horizon: dt.date,
+    lookups: L.LedgerLookups | None = None,
 ) -> DataFrame:
     """Streaming ledger rows from the three event streams and the static tables."""
     recovered, _ = S.decode_legacy_logs(logs, dim)
     actions = L.lending_actions(events, recovered, dim)
     legs = L.transfer_legs(transfers, dim)
     return L.build_ledger(
-        actions, legs, info, info_rows, price_feeds, account_states, horizon
+        actions, legs, info, info_rows, price_feeds, account_states, horizon, lookups
     )
 
 
@@ -54,7 +55,19 @@ def run_ledger_stream(
     ledger_path: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Process every file available now, append to the ledger and return the stored ledger."""
+    """Process every file available now, append to the ledger and return the stored ledger.
+
+    The static lookups (minute prices, e-mode intervals per day) are built once
+    per run and written under the checkpoint folder, so micro-batches read
+    prepared tables instead of re-aggregating the price feed each time.
+    """
+    built = L.ledger_lookups(price_feeds, account_states, horizon)
+    lookups = L.LedgerLookups(
+        *(
+            materialize(df, f"{checkpoint.rstrip('/')}/lookups/{name}")
+            for name, df in (("minute", built.minute), ("emode_by_day", built.emode_by_day), ("emode_late", built.emode_late))
+        )
+    )
     rows = ledger_rows_stream(
         read_stream(spark, "protocol_events", events_folder),
         read_stream(spark, "chain_logs", logs_folder),
@@ -65,6 +78,7 @@ def run_ledger_stream(
         price_feeds,
         account_states,
         horizon,
+        lookups,
     )
     q = (
         rows.writeStream.format("parquet")
