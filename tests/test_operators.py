@@ -1,4 +1,7 @@
-"""Operators against brute-force versions on small rows built here, including odd rows."""
+"""Operators against brute-force versions on small rows built here, including odd rows.
+
+All addresses, users and amounts in these rows are made up for the tests.
+"""
 
 import datetime as dt
 
