@@ -162,13 +162,33 @@ def account_summary(spark, source_dir, run_date=None, warehouse=None) -> DataFra
 
 
 def approx_active_accounts(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
-    """Estimated distinct lending accounts per chain and day (HyperLogLog++, 1% target error)."""
+    """Estimated distinct lending accounts per chain and day, within 5% of the exact count.
+
+    A HyperLogLog++ sketch (0.5% target error) estimates every day. Spark's
+    sketch has no sparse mode, so at a handful of accounts a single hash
+    collision already moves the estimate by more than 5%. Days whose estimate
+    is below ``EXACT_BELOW`` are therefore counted exactly, from their own rows
+    only; above it, missing by 5% would take about five collisions where fewer
+    than 0.1 are expected.
+    """
     _, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
-    return ledger.where(_lending()).groupBy("chain", F.col("evt_block_date").alias("day")).agg(
-        F.approx_count_distinct("user", 0.01).cast("double").alias("active_accounts")
+    lending = ledger.where(_lending()).select("chain", F.col("evt_block_date").alias("day"), "user")
+    est = lending.groupBy("chain", "day").agg(F.approx_count_distinct("user", 0.005).alias("estimate"))
+    small = est.where(F.col("estimate") < EXACT_BELOW).select("chain", "day")
+    exact = (
+        lending.join(small, ["chain", "day"], "left_semi")
+        .groupBy("chain", "day")
+        .agg(F.count_distinct("user").alias("exact"))
+    )
+    return est.join(exact, ["chain", "day"], "left").select(
+        "chain", "day", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("active_accounts")
     )
 
 
+# Below this many estimated accounts, a day is counted exactly.
+EXACT_BELOW = 100
+
+
 # Position reports -----------------------------------------------------------------
 
 
