@@ -25,6 +25,7 @@ INLINE = {
 # An open element of these kinds ends where one of the named elements starts.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
+CLOSERS = frozenset().union(*CLOSED_BY.values())
 # Elements that never hold an article's text.
 APART = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "input", "math", "menu", "nav",
@@ -94,7 +95,7 @@ class _Blocks(HTMLParser):
                 self.leave(self.at)
         if tag in VOID:
             return
-        for element in self._open():
+        for element in self._open() if tag in CLOSERS else ():
             if element.tag in ("ul", "ol", "dl", "table", "select"):
                 break
             if tag in CLOSED_BY.get(element.tag, ()):
