@@ -51,9 +51,14 @@ class PieceTransducer:
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in (_NORMAL, _USER)}
         self.scores = {p.piece: p.score for p in proto.pieces if p.type in (_NORMAL, _USER)}
-        # The tree of pieces: what each prefix weighs as a piece, without end if it is none.
-        self.arcs = dict.fromkeys((p[:k] for p in self.ids for k in range(1, len(p))), inf)
-        self.arcs |= {p: 1.0 if self.merged else -score for p, score in self.scores.items()}
+        # The tree of pieces: nodes by the next character, and a piece under "" where one ends.
+        self.tree: dict = {}
+        self.longest = max(map(len, self.ids), default=1)
+        for piece in self.ids:
+            node = self.tree
+            for letter in piece:
+                node = node.setdefault(letter, {})
+            node[""] = piece
         self.fallback_weight = 10 - min(self.scores.values(), default=0)
         self.output = [
             bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE
@@ -111,39 +116,67 @@ class PieceTransducer:
             else:
                 j += 1
 
-    def _path(self, word: str) -> list[int]:
-        """Ids on the lightest path through the lattice of ``word``."""
-        arcs, merged, stay_apart, size = self.arcs, self.merged, self.stay_apart, len(word)
-        weight, last = [0.0] + [inf] * size, [""] * (size + 1)
-        for start in range(size):
-            before, left = weight[start], last[start]
-            if before == inf:
+    def _arcs_from(self, word: str, start: int) -> list[str]:
+        """The pieces of ``word`` that begin at ``start``, shortest first; else its character alone."""
+        found, node = [], self.tree
+        for letter in word[start:start + self.longest]:
+            node = node.get(letter)
+            if node is None:
+                break
+            if "" in node:
+                found.append(node[""])
+        if not found or len(found[0]) > 1:
+            found.insert(0, word[start])
+        return found
+
+    def _only_path(self, word: str) -> list[str]:
+        """The one path whose neighbours all stay apart, found by trying long pieces first.
+
+        The pieces that lead to a place are the same on every way there, so no place that led
+        nowhere is tried again.
+        """
+        arcs_from, stay_apart, size = self._arcs_from, self.stay_apart, len(word)
+        path, left, tried, at = [""], [arcs_from(word, 0)], {0}, 0
+        while at < size:
+            if not left[-1]:
+                left.pop()
+                at -= len(path.pop())
                 continue
-            end = start + 1
-            piece = word[start]
-            arc = arcs.get(piece)
-            if arc is None or arc == inf:
-                weight[end], last[end] = min((weight[end], last[end]), (before + self.fallback_weight, piece))
-            while arc is not None:
-                if before + arc < weight[end] and (not merged or stay_apart(left, piece)):
-                    weight[end], last[end] = before + arc, piece
-                end += 1
-                if end > size:
-                    break
-                piece = word[start:end]
-                arc = arcs.get(piece)
-        ids: list[int] = []
-        end = size
+            piece = left[-1].pop()
+            end = at + len(piece)
+            if end not in tried and stay_apart(path[-1], piece):
+                at = end
+                tried.add(at)
+                path.append(piece)
+                if at < size:
+                    left.append(arcs_from(word, at))
+        return path[1:]
+
+    def _lightest_path(self, word: str) -> list[str]:
+        """The path of least total weight through the lattice of ``word``."""
+        weight, last = [0.0] + [inf] * len(word), [""] * (len(word) + 1)
+        for start in range(len(word)):
+            for piece in self._arcs_from(word, start):
+                total = weight[start] - self.scores.get(piece, -self.fallback_weight)
+                if total < weight[start + len(piece)]:
+                    weight[start + len(piece)], last[start + len(piece)] = total, piece
+        path, end = [], len(word)
         while end:
-            piece = last[end]
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
+
+    def _path(self, word: str) -> list[int]:
+        """Ids on the best path; a character that is no piece gives its bytes."""
+        ids = []
+        for piece in self._only_path(word) if self.merged else self._lightest_path(word):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             elif self.bytes:
-                ids.extend(self.bytes[b] for b in reversed(piece.encode("utf-8", "replace")))
+                ids += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
             else:
                 ids.append(self.unknown)
-            end -= len(piece)
-        return ids[::-1]
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` as 32-bit integers; none for an empty text."""

@@ -1,4 +1,5 @@
-"""Sets of word shingles as sorted 64-bit hashes."""
+"""Hashes of byte spans, and sets of word shingles as sorted 64-bit hashes."""
+
 
 from __future__ import annotations
 
@@ -21,6 +22,20 @@ def _tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
+class SpanHashes:
+    """64-bit hashes of any spans of ``data``; equal bytes have equal hashes wherever they stand."""
+
+    def __init__(self, data: np.ndarray):
+        power, self._inverse = _tables(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * power[:len(data)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        value = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+        value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return value ^ (value >> np.uint64(32))
+
+
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
     """The distinct shingles of a text's words, which white space separates; case of A-Z is ignored.
 
@@ -30,15 +45,10 @@ def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
     if not joined:
         return np.zeros(0, np.uint64)
     data = np.frombuffer(joined, np.uint8)
-    power, inverse = _tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * power[:len(data)], out=sums[1:])
     gaps = np.flatnonzero(data == 32)
     starts, ends = np.append(0, gaps + 1), np.append(gaps, len(data))
     if len(starts) > words:
         starts, ends = starts[:len(starts) - words + 1], ends[words - 1:]
     else:
         starts, ends = starts[:1], ends[-1:]
-    value = (sums[ends] - sums[starts]) * inverse[starts]
-    value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(value ^ (value >> np.uint64(32)))
+    return np.unique(SpanHashes(data)(starts, ends))
