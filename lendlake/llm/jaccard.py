@@ -181,6 +181,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def deduplicate(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each component, the one with the least id.
+
+    Of rows that repeat an id one stays. Rows without an id, in no component, all stay.
+    """
+    kept = near_duplicates(docs).where("component_id = doc_id").select(F.col("doc_id").alias("kept")).distinct()
+    known = docs.where(docs["doc_id"].isNotNull())
+    once = known.join(kept, known["doc_id"] == kept["kept"], "left_semi").dropDuplicates(["doc_id"])
+    return once.union(docs.where(docs["doc_id"].isNull()))
+
+
 def document_groups(spark: SparkSession, source: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(spark.read.parquet(f"{source}/documents.parquet"))

@@ -146,6 +146,17 @@ def predict(text: Column, profiles: Profiles) -> Column:
     return run(text)
 
 
+def recognised(docs: DataFrame, profiles: Profiles) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages.
+
+    Rejected are texts without letters and texts that are no closer to any language than chance
+    would have them, which is one over the root of the number of dimensions.
+    """
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    found = docs.select(row, predict(docs["text"], profiles).alias("found"))
+    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") > DIMENSIONS**-0.5)).select("row.*")
+
+
 def _fold(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 4
 

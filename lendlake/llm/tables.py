@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.session import checkpoint_dir
@@ -18,6 +18,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the same run has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """The rows of each key, from batches that are sorted by the number columns ``keys``."""
     waiting: list[pa.RecordBatch] = []

@@ -4,6 +4,7 @@ import os
 import random
 
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 
 from lendlake.llm import pieces
 
@@ -23,3 +24,19 @@ def test_ids_equal_library_and_decode(spark):
         assert got[i]["token_ids"] == library.encode(text or ""), text
         assert got[i]["n_tokens"] == len(got[i]["token_ids"]) and got[i]["decodes"]
     assert pieces.encode_documents(docs.limit(0)).count() == 0
+
+
+def test_unigram_model_equals_library():
+    proto = sentencepiece_model_pb2.ModelProto()
+    for piece, score, kind in [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), ("▁", -3, 1), ("a", -2, 1), ("b", -2.5, 1),
+                               ("ab", -3.1, 1), ("▁a", -4, 1), ("ba", -3.9, 1), ("bab", -5.5, 1)]:
+        proto.pieces.add(piece=piece, score=score, type=kind)
+    proto.trainer_spec.model_type = 1
+    proto.normalizer_spec.add_dummy_prefix = True
+    proto.normalizer_spec.remove_extra_whitespaces = False
+    model = proto.SerializeToString()
+    library, own = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceTransducer(model)
+    rng = random.Random(1)
+    for _ in range(200):
+        text = "".join(rng.choices("ab ", k=rng.randint(1, 20)))
+        assert own.encode(text).tolist() == library.encode(text), text
