@@ -32,11 +32,6 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(F.col(day) if isinstance(day, str) else day, "month")
 
 
-def midnight(day: Column | str) -> Column:
-    """Midnight UTC of a date, as a timestamp."""
-    return F.to_timestamp(F.col(day) if isinstance(day, str) else day)
-
-
 def in_pairs(a: Column, b: Column, pairs) -> Column:
     """True when (a, b) is one of the given pairs."""
     cond = F.lit(False)

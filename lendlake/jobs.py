@@ -27,8 +27,9 @@ from lendlake.plans import ledger as L
 from lendlake.plans import markets as M
 from lendlake.plans import positions as P
 from lendlake.plans import supply as S
-from lendlake.schemas import MARKET_STATS_COLUMNS, OUTPUTS
-from lendlake.session import checkpoint_dir, prepare
+from lendlake.schemas import MARKET_STATS_COLUMNS, OUTPUTS, output_schema
+from lendlake.session import checkpoint_dir, lasting_dir, prepare
+from lendlake.sources.checks import clean_sources
 from lendlake.sources.store import TableStore
 from lendlake.sources.tables import Sources
 
@@ -45,10 +46,11 @@ _WAREHOUSE_KEY = "spark.lendlake.warehouse"
 def default_warehouse(spark: SparkSession, source_dir: str) -> str:
     """Where the output tables of a data set are stored when no folder is given.
 
-    ``spark.lendlake.warehouse`` if set, else a folder under the session's
-    shared checkpoint folder, named after the source folder.
+    ``spark.lendlake.warehouse`` if set, else a folder under the shared folder
+    that ``spark.checkpoint.dir`` names, where the next night's session finds
+    the tables again. Both hold a folder for each source folder.
     """
-    root = spark.conf.get(_WAREHOUSE_KEY, None) or f"{checkpoint_dir(spark)}/lendlake-tables"
+    root = spark.conf.get(_WAREHOUSE_KEY, None) or f"{lasting_dir(spark)}/lendlake-tables"
     slug = re.sub(r"[^A-Za-z0-9]+", "_", source_dir.rstrip("/")).strip("_")
     return f"{root.rstrip('/')}/{slug}"
 
@@ -69,6 +71,7 @@ class Context:
         source_dir: str,
         run_date: dt.date | str | None = None,
         warehouse: str | None = None,
+        clean: bool = False,
     ) -> "Context":
         prepare(spark)
         if run_date is None:
@@ -76,16 +79,13 @@ class Context:
         if isinstance(run_date, str):
             run_date = dt.date.fromisoformat(run_date)
         store = TableStore(spark, warehouse or default_warehouse(spark, source_dir))
-        return cls(spark, Sources(spark, source_dir), store, run_date)
+        src = Sources(spark, source_dir)
+        return cls(spark, clean_sources(src) if clean else src, store, run_date)
 
     @cached_property
     def dim(self) -> DataFrame:
         return M.dimension(self.src)
 
-    @cached_property
-    def info_rows(self) -> int:
-        return M.market_day_bound(self.src, self.run_date)
-
     @property
     def refresh_window(self) -> tuple[dt.date, dt.date]:
         return self.run_date - dt.timedelta(days=C.REFRESH_LOOKBACK_DAYS), self.run_date
@@ -117,8 +117,9 @@ def compute(ctx: Context, name: str, window: tuple[dt.date, dt.date] | None = No
     """Rows of one output table, all days or the days in ``window``, from the stored upstream."""
     src, dim = ctx.src, ctx.dim
     if name == "daily_market_info":
-        info = M.build_daily_market_info(src, ctx.run_date)
-        return info.where(_in_window(F.col("day"), window))
+        # Only the window's prices make rows; the states valid then come from all history.
+        prices = src.price_feeds.where(_time_window("timestamp", window))
+        return M.build_daily_market_info(src.override(price_feeds=prices), ctx.run_date)
     if name == "daily_market_stats":
         info = ctx.stored("daily_market_info")
         stats = S.market_stats_frame(info, src, dim).select(*MARKET_STATS_COLUMNS)
@@ -133,14 +134,15 @@ def compute(ctx: Context, name: str, window: tuple[dt.date, dt.date] | None = No
         legacy, _ = S.decode_legacy_logs(logs, dim)
         actions = L.lending_actions(events, legacy, dim)
         legs = L.transfer_legs(transfers, dim)
-        return L.build_ledger(
-            actions, legs, info, ctx.info_rows, src.price_feeds, src.account_states, ctx.run_date
-        )
+        prices = src.price_feeds.where(_time_window("timestamp", window))
+        since = window[0] if window else None
+        lookups = L.ledger_lookups(prices, src.account_states, ctx.run_date, since)
+        info = info.where(_in_window(F.col("day"), window))
+        return L.build_ledger(actions, legs, info, lookups, ctx.run_date)
     if name == "daily_user_stats":
         return P.build_daily_user_stats(
             ctx.stored("all_user_transactions"),
             ctx.stored("daily_market_info"),
-            ctx.info_rows,
             dim,
             src.protocol_events,
             src.borrower_fees,
@@ -154,18 +156,6 @@ def compute(ctx: Context, name: str, window: tuple[dt.date, dt.date] | None = No
     raise ValueError(f"unknown table {name}")
 
 
-def _ordered(ctx: Context, name: str, df: DataFrame) -> DataFrame | None:
-    if name == "daily_market_stats":
-        # Within each day partition, rows are written by chain, then largest supply first.
-        cols, day = OUTPUTS[name]
-        return (
-            df.select(*cols)
-            .hint("rebalance", day)
-            .sortWithinPartitions(F.col("blockchain").asc(), F.col("day").desc(), F.col("usd_supply").desc())
-        )
-    return None
-
-
 def _ensure_upstream(ctx: Context, name: str) -> None:
     needs = {
         "daily_market_stats": ("daily_market_info",),
@@ -180,98 +170,92 @@ def _ensure_upstream(ctx: Context, name: str) -> None:
 def build_full(ctx: Context, name: str) -> DataFrame:
     """Full build of one table, replacing any stored copy; returns the stored table."""
     _ensure_upstream(ctx, name)
-    df = compute(ctx, name)
-    ctx.store.write_full(df, name, _ordered(ctx, name, df))
+    ctx.store.write_full(compute(ctx, name), name)
     return ctx.stored(name)
 
 
-def replace_window(ctx: Context, name: str, window: tuple[dt.date, dt.date]) -> DataFrame:
-    """Recompute the days in ``window`` and replace those stored partitions.
+def replace_window(ctx: Context, name: str, window: tuple[dt.date, dt.date]) -> list[dt.date]:
+    """Recompute the days in ``window`` and replace those stored partitions; returns the days.
 
     The batch is staged in the shared checkpoint folder first, so it is
-    computed once, the partition swap reads a materialized table, and the
-    returned rows are exactly the batch.
+    computed once and the partition swap reads a materialized table.
     """
     _ensure_upstream(ctx, name)
-    batch = compute(ctx, name, window)
     staging = ctx.staging(name)
-    batch.write.mode("overwrite").parquet(staging)
-    cols, _ = OUTPUTS[name]
-    staged = ctx.spark.read.parquet(staging).select(*cols)
-    ctx.store.replace_days(staged, name, _ordered(ctx, name, staged))
-    return staged
+    compute(ctx, name, window).write.parquet(staging)
+    staged = ctx.spark.read.schema(output_schema(name)).parquet(staging)
+    days = _days(name, staged)
+    ctx.store.replace_days(staged, name)
+    ctx.store.discard(staging)
+    return days
 
 
-def refresh(ctx: Context, name: str) -> DataFrame:
-    """Daily refresh of one table: the last three days, or a full build when absent."""
-    if not ctx.store.exists(name):
-        build_full(ctx, name)
-        first, last = ctx.refresh_window
-        _, day = OUTPUTS[name]
-        return ctx.stored(name).where(F.col(day).between(F.lit(first), F.lit(last)))
-    return replace_window(ctx, name, ctx.refresh_window)
-
+def _days(name: str, rows: DataFrame) -> list[dt.date]:
+    """The days of some rows, at most one per calendar day."""
+    _, day = OUTPUTS[name]
+    return sorted(r[0] for r in rows.select(day).distinct().collect() if r[0] is not None)
 
-def _report_days(ctx: Context, name: str, batch_days: DataFrame) -> DataFrame:
-    """Rows now stored for each day a job wrote.
 
-    The written days (at most one per calendar day) are listed first and become
-    a filter on the partition column, so only those partitions are read.
-    """
-    days = [r[0] for r in batch_days.collect()]
+def _stored_days(ctx: Context, name: str, days: list[dt.date]) -> DataFrame:
+    """Stored rows of the given days; the filter is on the partition column."""
     _, day = OUTPUTS[name]
-    if not days:
-        return ctx.spark.createDataFrame([], "table_name string, day date, row_count bigint")
-    stored = ctx.store.read(name).where(F.col(day).isin(days))
-    return stored.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "day", "row_count"
-    )
+    return ctx.stored(name).where(F.col(day).isin(days) if days else F.lit(False))
 
 
-def _batch_days(name: str, batch: DataFrame) -> DataFrame:
-    _, day = OUTPUTS[name]
-    return batch.select(F.col(day).alias("day")).distinct()
+def update(ctx: Context, name: str, window: tuple[dt.date, dt.date], full: bool = False) -> list[dt.date]:
+    """Replace the window's days of a table, or build it in full when absent or asked to; returns the days."""
+    if full or not ctx.store.exists(name):
+        return _days(name, build_full(ctx, name))
+    return replace_window(ctx, name, window)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def refresh(ctx: Context, name: str) -> DataFrame:
+    """Daily refresh of one table: the last three days, or a full build when absent; returns the batch."""
+    first, last = ctx.refresh_window
+    return _stored_days(ctx, name, [d for d in update(ctx, name, (first, last)) if first <= d <= last])
 
 
-def full_rebuild(spark: SparkSession, source_dir: str, run_date=None, warehouse: str | None = None) -> DataFrame:
-    """Build all four tables from scratch in dependency order; one report row per table."""
-    ctx = Context.open(spark, source_dir, run_date, warehouse)
-    reports = []
+def _report(ctx: Context, written: dict[str, list[dt.date]]) -> DataFrame:
+    """Rows now stored for each table and day a job wrote."""
+    rows = [
+        (name, r["day"], r["n"])
+        for name, days in written.items()
+        for r in _stored_days(ctx, name, days).groupBy(F.col(OUTPUTS[name][1]).alias("day")).agg(F.count("*").alias("n")).collect()
+    ]
+    return ctx.spark.createDataFrame(sorted(rows), "table_name string, day date, row_count bigint")
+
+
+def full_rebuild(
+    spark: SparkSession, source_dir: str, run_date=None, warehouse: str | None = None, clean: bool = False
+) -> DataFrame:
+    """Build all four tables from scratch in dependency order; one report row per table.
+
+    With ``clean``, this and the other jobs leave out raw rows that fail the source checks.
+    """
+    ctx = Context.open(spark, source_dir, run_date, warehouse, clean)
+    rows = []
     for name in C.OUTPUT_TABLES:
-        stored = build_full(ctx, name)
         _, day = OUTPUTS[name]
-        reports.append(
-            stored.agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.min(day).alias("first_day"),
-                F.max(day).alias("last_day"),
-            ).select(F.lit(name).alias("table_name"), "row_count", "first_day", "last_day")
-        )
-    return _materialize(ctx, _union(reports))
+        found = build_full(ctx, name).agg(F.count("*"), F.min(day), F.max(day)).first()
+        rows.append((name, *found))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, first_day date, last_day date")
 
 
-def nightly_refresh(spark: SparkSession, source_dir: str, run_date=None, warehouse: str | None = None) -> DataFrame:
+def nightly_refresh(
+    spark: SparkSession, source_dir: str, run_date=None, warehouse: str | None = None, clean: bool = False
+) -> DataFrame:
     """Refresh the last three days of all four tables in dependency order.
 
     A table that is not stored yet is built in full. Rewritten partitions are
-    compacted. Returns one row per table and day replaced, with the rows stored
+    compacted. Returns one row per table and day written, with the rows stored
     for that day afterwards.
     """
-    ctx = Context.open(spark, source_dir, run_date, warehouse)
-    reports = []
+    ctx = Context.open(spark, source_dir, run_date, warehouse, clean)
+    written = {}
     for name in C.OUTPUT_TABLES:
-        batch = refresh(ctx, name)
-        days = [r[0] for r in _batch_days(name, batch).collect()]
-        ctx.store.compact(name, days, f"{checkpoint_dir(spark)}/lendlake-staging")
-        reports.append(_report_days(ctx, name, _batch_days(name, batch)))
-    return _materialize(ctx, _union(reports))
+        written[name] = update(ctx, name, ctx.refresh_window)
+        ctx.store.compact(name, written[name], f"{checkpoint_dir(spark)}/lendlake-staging")
+    return _report(ctx, written)
 
 
 def backfill_days(
@@ -281,33 +265,27 @@ def backfill_days(
     last_day=None,
     run_date=None,
     warehouse: str | None = None,
+    clean: bool = False,
 ) -> DataFrame:
     """Rebuild days ``first_day``..``last_day`` of all four tables from all history.
 
     For events that arrived after their refresh window. Defaults to the week
-    before the refresh window of the run date.
+    before the refresh window of the run date. Days in the range that the
+    rebuild no longer produces are emptied.
     """
-    ctx = Context.open(spark, source_dir, run_date, warehouse)
+    ctx = Context.open(spark, source_dir, run_date, warehouse, clean)
     last = dt.date.fromisoformat(last_day) if isinstance(last_day, str) else last_day
     first = dt.date.fromisoformat(first_day) if isinstance(first_day, str) else first_day
     last = last or ctx.run_date - dt.timedelta(days=C.REFRESH_LOOKBACK_DAYS + 1)
     first = first or last - dt.timedelta(days=6)
     if not (first <= last <= ctx.run_date):
         raise ValueError("backfill needs first_day <= last_day <= run_date")
-    reports = []
+    written = {}
     for name in C.OUTPUT_TABLES:
-        if not ctx.store.exists(name):
-            build_full(ctx, name)
-            _, day = OUTPUTS[name]
-            batch = ctx.stored(name).where(F.col(day).between(F.lit(first), F.lit(last)))
-        else:
-            batch = replace_window(ctx, name, (first, last))
-            # Days in the range that the rebuild no longer produces are emptied.
-            rebuilt = {r[0] for r in _batch_days(name, batch).collect()}
-            stored = {r[0] for r in ctx.store.day_counts(name, first, last).select("day").collect()}
-            ctx.store.clear_days(name, sorted(stored - rebuilt))
-        reports.append(_report_days(ctx, name, _batch_days(name, batch)))
-    return _materialize(ctx, _union(reports))
+        written[name] = [d for d in update(ctx, name, (first, last)) if first <= d <= last]
+        stored = {r[0] for r in ctx.store.day_counts(name, first, last).select("day").collect()}
+        ctx.store.clear_days(name, sorted(stored.difference(written[name])))
+    return _report(ctx, written)
 
 
 def manual_run(
@@ -318,33 +296,16 @@ def manual_run(
     full: bool = False,
     run_date=None,
     warehouse: str | None = None,
+    clean: bool = False,
 ) -> DataFrame:
     """Build one table, or it and its dependants, fully or for the refresh window."""
     if table not in DEPENDANTS:
         raise ValueError(f"unknown table {table}")
-    ctx = Context.open(spark, source_dir, run_date, warehouse)
+    ctx = Context.open(spark, source_dir, run_date, warehouse, clean)
     chosen = {table, *(DEPENDANTS[table] if with_dependants else ())}
-    reports = []
-    for name in C.OUTPUT_TABLES:
-        if name not in chosen:
-            continue
-        if full or not ctx.store.exists(name):
-            batch = build_full(ctx, name)
-        else:
-            batch = replace_window(ctx, name, ctx.refresh_window)
-        reports.append(_report_days(ctx, name, _batch_days(name, batch)))
-    return _materialize(ctx, _union(reports))
-
-
-def _materialize(ctx: Context, report: DataFrame) -> DataFrame:
-    """Write a small job report to the checkpoint folder and read it back.
-
-    The report depends on tables the job has just rewritten; materializing it
-    keeps the returned frame stable if the tables change again later.
-    """
-    path = ctx.staging("report")
-    report.write.mode("overwrite").parquet(path)
-    return ctx.spark.read.parquet(path)
+    return _report(
+        ctx, {name: update(ctx, name, ctx.refresh_window, full) for name in C.OUTPUT_TABLES if name in chosen}
+    )
 
 
 # Entry points taking (spark, source folder) that build or refresh one table.

@@ -23,6 +23,32 @@ def validity_intervals(df: DataFrame, keys: Sequence[str], day: str = "day", out
     return df.withColumn(out, F.lead(day).over(w))
 
 
+def latest_open(
+    df: DataFrame, keys: Sequence[str], start: str, end: str, state: Column, order: Sequence[Column] = ()
+) -> DataFrame:
+    """Resolve overlapping intervals ``[start, end)``: the one that started last applies.
+
+    Returns the keys, ``at``, where an interval starts or ends, and the
+    ``state`` that applies from there to the key's next row (NULL if no
+    interval is open). When an inner interval ends, the outer one applies
+    again. ``order`` decides between intervals of equal start. A NULL end is
+    open; intervals without a start, and empty ones, never apply.
+
+    The intervals of one key are compared with each other, so this is for
+    statuses that change rarely, not for events.
+    """
+    spans = df.select(
+        *keys, F.col(start).alias("start"), F.col(end).alias("end"), state.alias("state"),
+        F.struct(F.col(start), *order).alias("rank"),
+    ).where(F.col("start").isNotNull() & (F.col("end").isNull() | (F.col("start") < F.col("end"))))
+    edges = spans.select(*keys, F.col("start").alias("at")).union(spans.select(*keys, "end")).where("at IS NOT NULL").distinct()
+    best = (
+        edges.join(spans, list(keys)).where((F.col("start") <= F.col("at")) & (F.col("end").isNull() | (F.col("at") < F.col("end"))))
+        .groupBy(*keys, "at").agg(F.max_by("state", "rank").alias("state"))
+    )
+    return edges.join(best, [*keys, "at"], "left")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """One state table for :func:`asof_lookup`.
@@ -118,29 +144,6 @@ def asof_lookup(
     return carried.select(*[F.col(c) for c in left.columns], *outs)
 
 
-def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_time: str,
-    right_time: str,
-    payload: Sequence[str],
-    *,
-    right_keys: Sequence[str] | None = None,
-    tie_break: Sequence[Column] = (),
-    valid_until: str | None = None,
-    strict: bool = False,
-) -> DataFrame:
-    """Single-state form of :func:`asof_lookup`."""
-    return asof_lookup(
-        left,
-        keys,
-        left_time,
-        [Lookup(right, right_time, payload, right_keys, valid_until, tie_break)],
-        strict=strict,
-    )
-
-
 def _all_not_null(cols: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -155,12 +158,3 @@ def date_spine(df: DataFrame, start: Column, end: Column, out: str = "day") -> D
         .withColumn(out, F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))))
     )
 
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, out: str) -> DataFrame:
-    """One row per key holding ``value`` of the row that is last in ``order``.
-
-    Uses an aggregate (``max_by`` on a struct of the ordering columns), which
-    Spark combines map-side, so a key with very many rows is reduced before the
-    shuffle instead of being sorted whole in one task.
-    """
-    return df.groupBy(*keys).agg(F.max_by(value, F.struct(*order)).alias(out))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake import config as C
 from lendlake.functions.scalars import minute_bucket, scale_units, utc_day
-from lendlake.operators.broadcast import bounded_broadcast
+from lendlake.operators.temporal import latest_open
 from lendlake.plans.markets import of_markets
 from lendlake.schemas import LEDGER_COLUMNS
 
@@ -135,32 +135,30 @@ def minute_prices(price_feeds: DataFrame) -> DataFrame:
 
 
 def emode_intervals(account_states: DataFrame) -> DataFrame:
-    """E-mode status intervals per user, cut so that they never overlap.
+    """E-mode status per user and range of blocks, where the ranges never overlap.
 
-    Each interval ``[block_number, next_update_block)`` also ends where the
-    user's next interval starts, so at any block the interval that started
-    last applies. Empty intervals (several changes in one block range) drop
-    out. ``last_day`` is the last day the interval can cover (NULL = open).
+    Of several intervals ``[block_number, next_update_block)`` that hold a
+    block, the one that started last applies. ``first_day`` and ``last_day``
+    are days that the range cannot reach beyond (NULL = open), for pruning only.
     """
-    em = account_states.where((F.col("kind") == "emode") & F.col("block_number").isNotNull())
-    w = Window.partitionBy("user").orderBy("block_number", "day")
-    nxt_block = F.lead("block_number").over(w)
-    nxt_day = F.lead("day").over(w)
-    cut = em.select(
-        "user",
-        "day",
-        "block_number",
-        F.when(nxt_block.isNull(), F.col("next_update_block"))
-        .otherwise(F.least(F.coalesce("next_update_block", nxt_block), nxt_block))
-        .alias("end_block"),
-        F.when(nxt_day.isNull(), F.col("next_update_day"))
-        .otherwise(F.least(F.coalesce("next_update_day", nxt_day), nxt_day))
-        .alias("last_day"),
-        "emode_flag",
-        "pool_id",
-        "pool_name",
+    em = account_states.where(F.col("kind") == "emode")
+    state = F.struct("emode_flag", "pool_id", "pool_name")
+    ranges = latest_open(em, ["user"], "block_number", "next_update_block", state, [F.col("day")])
+    days = em.groupBy("user", F.col("block_number").alias("at")).agg(F.min("day").alias("day"))
+    w = Window.partitionBy("user").orderBy("at")
+    return (
+        ranges.join(days, ["user", "at"], "left")
+        .select(
+            "user",
+            F.col("at").alias("block_number"),
+            F.lead("at").over(w).alias("end_block"),
+            F.last("day", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("first_day"),
+            F.first("day", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("last_day"),
+            "state",
+        )
+        .where(F.col("state").isNotNull())
+        .select("user", "block_number", "end_block", "first_day", "last_day", "state.*")
     )
-    return cut.where(F.col("end_block").isNull() | (F.col("block_number") < F.col("end_block")))
 
 
 def _emode_columns(rows: DataFrame, found: bool) -> list:
@@ -187,10 +185,11 @@ class LedgerLookups:
     emode_late: DataFrame
 
 
-def emode_tables(account_states: DataFrame, horizon: dt.date) -> tuple[DataFrame, DataFrame]:
-    """E-mode intervals listed per (user, day) up to ``horizon``, and those still open after it."""
+def emode_tables(account_states: DataFrame, horizon: dt.date, since: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """E-mode ranges listed per (user, day) from ``since`` up to ``horizon``, and those still open after it."""
     iv = emode_intervals(account_states)
-    until = F.coalesce(F.col("last_day"), F.greatest(F.col("day"), F.lit(horizon)))
+    start = F.greatest("first_day", F.lit(since)) if since else F.col("first_day")
+    until = F.least(F.coalesce("last_day", F.lit(horizon)), F.lit(horizon))
     payload = [
         F.col("block_number").alias("e_start"),
         F.col("end_block").alias("e_end"),
@@ -198,8 +197,8 @@ def emode_tables(account_states: DataFrame, horizon: dt.date) -> tuple[DataFrame
         "pool_id",
         "pool_name",
     ]
-    by_day = iv.where(until >= F.col("day")).select(
-        F.col("user").alias("e_user"), F.explode(F.sequence(F.col("day"), until)).alias("e_day"), *payload
+    by_day = iv.where(until >= start).select(
+        F.col("user").alias("e_user"), F.explode(F.sequence(start, until)).alias("e_day"), *payload
     )
     late = iv.where(F.col("last_day").isNull() | (F.col("last_day") > F.lit(horizon))).select(
         F.col("user").alias("e_user"), *payload
@@ -207,18 +206,15 @@ def emode_tables(account_states: DataFrame, horizon: dt.date) -> tuple[DataFrame
     return by_day, late
 
 
-def ledger_lookups(price_feeds: DataFrame, account_states: DataFrame, horizon: dt.date) -> LedgerLookups:
-    """Build the ledger's static lookups (a stream builds them once per run)."""
-    by_day, late = emode_tables(account_states, horizon)
+def ledger_lookups(
+    price_feeds: DataFrame, account_states: DataFrame, horizon: dt.date, since: dt.date | None = None
+) -> LedgerLookups:
+    """Build the ledger's static lookups, for rows dated ``since`` or later (a stream builds them once per run)."""
+    by_day, late = emode_tables(account_states, horizon, since)
     return LedgerLookups(minute_prices(price_feeds), by_day, late)
 
 
-def tag_emode_by_block(
-    rows: DataFrame,
-    account_states: DataFrame,
-    horizon: dt.date,
-    tables: tuple[DataFrame, DataFrame] | None = None,
-) -> DataFrame:
+def tag_emode_by_block(rows: DataFrame, tables: tuple[DataFrame, DataFrame], horizon: dt.date) -> DataFrame:
     """Attach the e-mode status in force at each row's block (bnb rows only).
 
     Intervals are listed on every day they touch, up to ``horizon`` for open
@@ -227,10 +223,10 @@ def tag_emode_by_block(
     day as well as the user spreads a very active account over many tasks, and
     the table is built from the status rows alone, so the join also works on a
     stream. Rows dated after ``horizon`` (a run date earlier than the data) are
-    matched on user against the intervals still open then. ``tables`` passes
-    prebuilt :func:`emode_tables`.
+    matched on user against the intervals still open then. ``tables`` are those
+    of :func:`emode_tables`.
     """
-    by_day, late = tables if tables is not None else emode_tables(account_states, horizon)
+    by_day, late = tables
     is_emode_chain = F.col("chain").isin(*C.EMODE_CHAINS)
     b = F.col("evt_block_number")
     in_range = (F.col("e_start") <= b) & (F.col("e_end").isNull() | (b < F.col("e_end")))
@@ -250,37 +246,29 @@ def build_ledger(
     actions: DataFrame,
     legs: DataFrame,
     info: DataFrame,
-    info_rows: int,
-    price_feeds: DataFrame,
-    account_states: DataFrame,
+    lookups: LedgerLookups,
     run_date: dt.date,
-    lookups: LedgerLookups | None = None,
 ) -> DataFrame:
     """The priced ledger: lending actions and transfer legs with market, price and e-mode.
 
     Market attributes, the exchange rate and the day price come from the market
-    day (broadcast while markets x days is small). The USD price is the minute
-    price of the underlying token, else the day price. ``lookups`` passes
-    prebuilt :func:`ledger_lookups`.
+    day. The USD price is the minute price of the underlying token, else the
+    day price. ``lookups`` are those of :func:`ledger_lookups`.
     """
-    lookups = lookups or ledger_lookups(price_feeds, account_states, run_date)
     rows = actions.unionByName(legs, allowMissingColumns=True).withColumn(
         "evt_block_date", utc_day("evt_block_time")
     )
-    day_info = bounded_broadcast(
-        info.select(
-            F.col("blockchain").alias("i_chain"),
-            F.col("vtoken_address").alias("i_addr"),
-            F.col("day").alias("i_day"),
-            "vtoken",
-            "pool",
-            "underlying_token",
-            "underlying_token_address",
-            "underlying_token_decimals",
-            F.col("price").alias("day_price"),
-            "exchange_rate",
-        ),
-        info_rows,
+    day_info = info.select(
+        F.col("blockchain").alias("i_chain"),
+        F.col("vtoken_address").alias("i_addr"),
+        F.col("day").alias("i_day"),
+        "vtoken",
+        "pool",
+        "underlying_token",
+        "underlying_token_address",
+        "underlying_token_decimals",
+        F.col("price").alias("day_price"),
+        "exchange_rate",
     )
     rows = rows.join(
         day_info,
@@ -317,9 +305,5 @@ def build_ledger(
         price.alias("price"),
         "exchange_rate",
     )
-    tables = (lookups.emode_by_day, lookups.emode_late)
-    return tag_emode_by_block(priced, account_states, run_date, tables).select(*LEDGER_COLUMNS)
-
+    return tag_emode_by_block(priced, (lookups.emode_by_day, lookups.emode_late), run_date).select(*LEDGER_COLUMNS)
 
-def ledger_window(ledger: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    return ledger.where(F.col("evt_block_date").between(F.lit(first_day), F.lit(last_day)))

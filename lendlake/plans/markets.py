@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake import config as C
-from lendlake.functions.scalars import in_pairs, midnight, scale_units, utc_day
-from lendlake.operators.broadcast import bounded_broadcast
+from lendlake.functions.scalars import in_pairs, scale_units, utc_day
 from lendlake.operators.temporal import Lookup, asof_lookup, date_spine, validity_intervals
 from lendlake.sources.tables import Sources
 
@@ -49,8 +48,8 @@ def market_dimension(markets: DataFrame) -> DataFrame:
 
 
 def dimension(src: Sources) -> DataFrame:
-    """The market dimension, marked for broadcast while the market list is small."""
-    return bounded_broadcast(market_dimension(src.markets), src.market_count)
+    """The market dimension; Spark knows the size of its file and broadcasts it while it is small."""
+    return market_dimension(src.markets)
 
 
 def of_markets(df: DataFrame, dim: DataFrame, chain: str = "chain", address: str = "contract_address", cols=()) -> DataFrame:
@@ -236,7 +235,7 @@ def price_candidates(dim: DataFrame, prices: DataFrame, run_date: dt.date) -> Da
         list(C.PRICE_PROXIES), "proxied_symbol string, proxy_chain string, proxy_symbol string"
     )
     proxy = (
-        mk.join(bounded_broadcast(proxies, len(C.PRICE_PROXIES)), F.col("underlying_token") == F.col("proxied_symbol"))
+        mk.join(F.broadcast(proxies), F.col("underlying_token") == F.col("proxied_symbol"))
         .join(
             daily.select(
                 F.col("blockchain").alias("p_chain"), F.col("symbol").alias("p_symbol"), "day", "price"
@@ -273,7 +272,7 @@ def price_candidates(dim: DataFrame, prices: DataFrame, run_date: dt.date) -> Da
         F.col("feed").alias("p_feed"), F.col("symbol").alias("p_symbol"), utc_day("timestamp").alias("day"), "price"
     )
     bitcoin = (
-        mk.join(bounded_broadcast(refs, len(C.REFERENCE_PRICES)), F.col("underlying_token") == F.col("referenced_symbol"))
+        mk.join(F.broadcast(refs), F.col("underlying_token") == F.col("referenced_symbol"))
         .join(ref_feed, (F.col("ref_feed") == F.col("p_feed")) & (F.col("ref_symbol") == F.col("p_symbol")))
         .where(in_range)
         .select(*MARKET_KEYS, "day", "price", F.lit(4).alias("priority"), F.lit("reference").alias("price_source"))
@@ -386,13 +385,6 @@ def build_daily_market_info(src: Sources, run_date: dt.date) -> DataFrame:
     )
 
 
-def market_day_bound(src: Sources, run_date: dt.date) -> int:
-    """Upper bound on market-day rows: listed markets x days since the first deployment."""
-    first = src.first_deployment_day
-    days = (run_date - first).days + 1 if first else 0
-    return src.market_count * max(days, 0)
-
-
 def latest_market_snapshot(info: DataFrame) -> DataFrame:
     """The most recent daily_market_info row of every market."""
     cols = info.columns
@@ -402,6 +394,3 @@ def latest_market_snapshot(info: DataFrame) -> DataFrame:
         .select(*[F.col("r")[c].alias(c) for c in cols])
     )
 
-
-def filter_in_pairs(df: DataFrame, a: str, b: str, pairs) -> DataFrame:
-    return df.where(in_pairs(F.col(a), F.col(b), pairs))

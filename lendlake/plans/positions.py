@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from lendlake import config as C
 from lendlake.functions.scalars import scale_units, utc_day
-from lendlake.operators.broadcast import bounded_broadcast
-from lendlake.operators.temporal import date_spine, validity_intervals
+from lendlake.operators.temporal import date_spine, latest_open, validity_intervals
 from lendlake.plans.markets import of_markets
 from lendlake.schemas import USER_STATS_COLUMNS
 
@@ -159,32 +158,17 @@ def staker_changes(account_states: DataFrame) -> DataFrame:
 
 
 def emode_changes(account_states: DataFrame) -> DataFrame:
-    """Days on which an account's e-mode status changes, with the status from then on.
+    """Days on which an account's e-mode status may change, with the status from then on.
 
-    Intervals ``[day, next_update_day)``; empty ones (several changes in a day)
-    are dropped. The end of an interval turns the status off unless another
-    interval starts that day. E-mode exists on bnb only.
+    Of several intervals ``[day, next_update_day)`` that cover a day, the one
+    that started last applies; several changes on one day leave empty intervals
+    for all but the last. E-mode exists on bnb only.
     """
-    iv = account_states.where(
-        (F.col("kind") == "emode")
-        & (F.col("next_update_day").isNull() | (F.col("day") < F.col("next_update_day")))
-    )
-    starts = iv.select(
-        "user", "day", F.lit(1).alias("rank"), "emode_flag", "pool_id", "block_number"
-    )
-    ends = iv.where(F.col("next_update_day").isNotNull()).select(
-        "user",
-        F.col("next_update_day").alias("day"),
-        F.lit(0).alias("rank"),
-        F.lit(None).cast("int").alias("emode_flag"),
-        F.lit(None).cast("bigint").alias("pool_id"),
-        F.lit(None).cast("bigint").alias("block_number"),
-    )
-    daily = starts.unionByName(ends).groupBy("user", "day").agg(
-        F.max_by(F.struct("emode_flag", "pool_id"), F.struct("rank", "block_number")).alias("e")
-    )
-    return daily.select(
-        F.lit(C.EMODE_CHAINS[0]).alias("chain"), "user", "day", "e.emode_flag", "e.pool_id"
+    em = account_states.where(F.col("kind") == "emode")
+    state = F.struct("emode_flag", "pool_id")
+    spans = latest_open(em, ["user"], "day", "next_update_day", state, [F.col("block_number")])
+    return spans.select(
+        F.lit(C.EMODE_CHAINS[0]).alias("chain"), "user", F.col("at").alias("day"), "state.emode_flag", "state.pool_id"
     )
 
 
@@ -393,7 +377,6 @@ def position_spine(ledger: DataFrame, run_date: dt.date, window_start: dt.date |
 def build_daily_user_stats(
     ledger: DataFrame,
     info: DataFrame,
-    info_rows: int,
     dim: DataFrame,
     protocol_events: DataFrame,
     borrower_fees: DataFrame,
@@ -440,15 +423,12 @@ def build_daily_user_stats(
         "underlying_token_address",
         "pool",
     )
-    day_info = bounded_broadcast(
-        info.select(
-            F.col("blockchain").alias("i_chain"),
-            F.col("vtoken_address").alias("i_addr"),
-            F.col("day").alias("i_day"),
-            "price",
-            "exchange_rate",
-        ),
-        info_rows,
+    day_info = info.select(
+        F.col("blockchain").alias("i_chain"),
+        F.col("vtoken_address").alias("i_addr"),
+        F.col("day").alias("i_day"),
+        "price",
+        "exchange_rate",
     )
     rows = states.join(
         market, (F.col("blockchain") == F.col("m_chain")) & (F.col("vtoken_address") == F.col("m_addr"))

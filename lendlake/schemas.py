@@ -101,6 +101,21 @@ USER_STATS_COLUMNS = (
     "safe_multisig", "emode_user", "emode_group",
 )
 
+# Types of the output columns, where they are not double.
+_STRINGS = (
+    "action", "blockchain", "chain", "comptroller", "emode_label", "pool", "tx_hash", "underlying_token",
+    "underlying_token_address", "user", "vtoken", "vtoken_address",
+)
+_OUTPUT_TYPES = {
+    **dict.fromkeys(_STRINGS, "string"),
+    **dict.fromkeys(("day", "evt_block_date"), "date"),
+    **dict.fromkeys(("deployment_date", "evt_block_time"), "timestamp"),
+    **dict.fromkeys(("emode_group", "emode_id", "evt_block_number", "num_txs"), "bigint"),
+    **dict.fromkeys(
+        ("active", "active_supply", "active_redeem", "active_borrow", "active_repay", "emode_user", "prime_user",
+         "safe_multisig", "staker", "underlying_token_decimals", "vtoken_decimals"), "int"),
+}
+
 # Output table name -> (column order, day partition column).
 OUTPUTS: dict[str, tuple[tuple[str, ...], str]] = {
     "daily_market_info": (MARKET_INFO_COLUMNS, "day"),
@@ -108,3 +123,16 @@ OUTPUTS: dict[str, tuple[tuple[str, ...], str]] = {
     "all_user_transactions": (LEDGER_COLUMNS, "evt_block_date"),
     "daily_user_stats": (USER_STATS_COLUMNS, "day"),
 }
+
+# How rows are ordered within a day partition; largest positions of a market overview come first.
+ROW_ORDER: dict[str, tuple[str, ...]] = {
+    "daily_market_info": ("blockchain", "vtoken_address"),
+    "daily_market_stats": ("blockchain", "usd_supply DESC"),
+    "all_user_transactions": ("chain", "vtoken_address", "user"),
+    "daily_user_stats": ("blockchain", "vtoken_address", "user"),
+}
+
+
+def output_schema(name: str) -> str:
+    """Declared schema of a stored table."""
+    return ", ".join(f"{c} {_OUTPUT_TYPES.get(c, 'double')}" for c in OUTPUTS[name][0])

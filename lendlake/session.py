@@ -46,6 +46,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The configured shared folder itself, which later sessions find again.
+
+    A session's own checkpoint folder lies in it under a new name each time.
+    Without the setting, a local session's scratch folder serves.
+    """
+    configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    return configured.rstrip("/") if configured else checkpoint_dir(spark)
+
+
 def local_session(app_name: str = "lendlake", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session for development, tests and the command line."""
     spark = (

@@ -17,15 +17,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from lendlake.schemas import OUTPUTS
+from lendlake.schemas import OUTPUTS, ROW_ORDER, output_schema
 
 _SUCCESS = "_SUCCESS"
 
 
+def _order(name: str) -> list[Column]:
+    """Sort columns of a table; a trailing DESC turns one around."""
+    return [F.desc(c.removesuffix(" DESC")) if c.endswith(" DESC") else F.asc(c) for c in ROW_ORDER[name]]
+
+
 class TableStore:
     """The four output tables under one root folder."""
 
@@ -49,7 +53,8 @@ class TableStore:
         return bool(fs.exists(p))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The stored rows; the declared schema also holds for a table without any."""
+        return self.spark.read.schema(output_schema(name)).parquet(self.path(name))
 
     def _layout(self, df: DataFrame, name: str) -> DataFrame:
         """Cluster rows by day for writing, without a sampling pass.
@@ -60,8 +65,8 @@ class TableStore:
         similarly sized files.
         """
         cols, day = OUTPUTS[name]
-        entity = [c for c in ("blockchain", "chain", "vtoken_address", "user") if c in cols]
-        return df.select(*cols).hint("rebalance", day).sortWithinPartitions(day, *entity)
+        # The day leads the order, as the partitioned write asks for; else it would sort anew.
+        return df.select(*cols).hint("rebalance", day).sortWithinPartitions(day, *_order(name))
 
     def _writer(self, df: DataFrame, name: str, dynamic: bool):
         _, day = OUTPUTS[name]
@@ -73,15 +78,18 @@ class TableStore:
         )
         return w
 
-    def write_full(self, df: DataFrame, name: str, ordered: DataFrame | None = None) -> None:
+    def write_full(self, df: DataFrame, name: str) -> None:
         """Create or completely replace a table."""
-        data = ordered if ordered is not None else self._layout(df, name)
-        self._writer(data, name, dynamic=False).parquet(self.path(name))
+        self._writer(self._layout(df, name), name, dynamic=False).parquet(self.path(name))
 
-    def replace_days(self, df: DataFrame, name: str, ordered: DataFrame | None = None) -> None:
+    def replace_days(self, df: DataFrame, name: str) -> None:
         """Replace the day partitions present in ``df`` and keep all others."""
-        data = ordered if ordered is not None else self._layout(df, name)
-        self._writer(data, name, dynamic=True).parquet(self.path(name))
+        self._writer(self._layout(df, name), name, dynamic=True).parquet(self.path(name))
+
+    def discard(self, path: str) -> None:
+        """Delete a staging folder that this run has written."""
+        fs, p = self._fs(path)
+        fs.delete(p, True)
 
     def day_counts(self, name: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
         """Rows stored per day partition, optionally within [first, last]."""
@@ -153,10 +161,6 @@ class TableStore:
             day
         ).parquet(staging)
         self.replace_days(self.spark.read.parquet(staging), name)
-        fs, p = self._fs(staging)
-        fs.delete(p, True)
+        self.discard(staging)
         return todo
 
-
-def table_missing(exc: Exception) -> bool:
-    return isinstance(exc, AnalysisException) and "PATH_NOT_FOUND" in str(exc)

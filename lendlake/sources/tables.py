@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendlake.schemas import INPUTS
 from lendlake.session import prepare
@@ -86,19 +83,3 @@ class Sources:
     @property
     def multisig_wallets(self) -> DataFrame:
         return self.table("multisig_wallets")
-
-    @cached_property
-    def _market_summary(self):
-        """Row count and first deployment day of the market list, in one small job."""
-        return self.markets.agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.to_date("deployment_date")).alias("first")
-        ).first()
-
-    @property
-    def market_count(self) -> int:
-        """Number of rows of the market list (a small, fixed dimension)."""
-        return int(self._market_summary["n"])
-
-    @property
-    def first_deployment_day(self):
-        return self._market_summary["first"]

@@ -8,16 +8,18 @@ when absent), as the daily snapshot does.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import config as C
 from lendlake.jobs import Context, build_full
-from lendlake.operators.broadcast import bounded_broadcast
 from lendlake.plans import ledger as L
 from lendlake.plans import markets as M
 from lendlake.plans import positions as P
 from lendlake.plans import supply as S
+from lendlake.sources.checks import CHECKED, row_checks
 
 
 def _ctx(spark, source_dir, run_date=None, warehouse=None) -> Context:
@@ -226,30 +228,6 @@ def emode_daily(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
 
 # Source checks -----------------------------------------------------------------
 
-_ADDRESS = r"^0x[0-9a-f]{40}$"
-_HASH = r"^0x[0-9a-f]{64}$"
-
-# table -> (address columns, hash column, (date column, time column), checks unknown markets)
-_CHECKED = {
-    "protocol_events": (("contract_address", "account", "payer"), "evt_tx_hash", ("evt_block_date", "evt_block_time"), True),
-    "param_events": (("contract_address", "new_address", "vtoken"), "evt_tx_hash", ("evt_block_date", "evt_block_time"), True),
-    "rate_calls": (("contract_address",), "call_tx_hash", ("call_block_date", "call_block_time"), True),
-    "token_transfers": (("contract_address", "from", "to"), "tx_hash", ("block_date", "block_time"), False),
-    "chain_logs": (("contract_address",), "tx_hash", ("block_date", "block_time"), False),
-}
-
-
-def _row_checks(table: str) -> dict[str, F.Column]:
-    addrs, hash_col, (day, ts), _ = _CHECKED[table]
-    bad_address = F.lit(False)
-    for a in addrs:
-        c = F.col(f"`{a}`")
-        bad_address = bad_address | (c.isNotNull() & ~c.rlike(_ADDRESS))
-    bad_hash = F.col(hash_col).isNull() | ~F.col(hash_col).rlike(_HASH)
-    date_mismatch = F.col(day).isNull() | F.col(ts).isNull() | (F.col(day) != F.to_date(F.col(ts)))
-    return {"bad_address": bad_address, "bad_hash": bad_hash, "date_mismatch": date_mismatch}
-
-
 def validate_sources(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Count rows of the raw event tables failing basic checks; quarantine the bad ones.
 
@@ -257,80 +235,41 @@ def validate_sources(spark, source_dir, run_date=None, warehouse=None) -> DataFr
     that is not the UTC date of its time column, exact repeats (every copy after
     the first) and, for market-level tables, events of contracts that are not
     listed markets. Rows failing the first three checks are written to the
-    store's quarantine folder with table and check; :func:`clean_sources`
-    passes the remaining rows on to the jobs.
+    store's quarantine folder with table and check; the jobs leave them out when
+    run with ``clean=True``.
+
+    Repeats are found by a 128-bit digest of the whole row, so rows are never
+    shuffled in full.
     """
     ctx = _ctx(spark, source_dir, run_date, warehouse)
-    markets = bounded_broadcast(
-        ctx.src.markets.select(
-            F.col("blockchain").alias("__chain"), F.col("vtoken_contract_address").alias("__addr")
-        ).distinct(),
-        ctx.src.market_count,
-    )
+    markets = ctx.src.markets.select(
+        F.col("blockchain").alias("__chain"), F.col("vtoken_contract_address").alias("__addr")
+    ).distinct()
     counts = []
-    for table, (_, _, _, market_check) in _CHECKED.items():
+    for table, (_, _, _, market_check) in CHECKED.items():
         df = ctx.src.table(table)
-        checks = _row_checks(table)
-        flagged = df.select("*", *[v.alias(f"__{k}") for k, v in checks.items()])
-        quarantine = flagged.select(
-            *[F.col(f"`{c}`") for c in df.columns],
-            F.lit(table).alias("table_name"),
-            F.explode(
-                F.array_compact(
-                    F.array(*[F.when(F.col(f"__{k}"), F.lit(k)) for k in checks])
-                )
-            ).alias("check_name"),
-        )
-        quarantine.write.mode("overwrite").parquet(f"{ctx.store.root}/quarantine/{table}")
-        aggs = [F.sum(F.col(f"__{k}").cast("long")).alias(k) for k in checks]
+        checks = row_checks(table)
+        bad = df.select("*", F.explode(F.array_compact(F.array(
+            *[F.when(condition, F.lit(name)) for name, condition in checks.items()]
+        ))).alias("check_name")).withColumn("table_name", F.lit(table))
+        bad.write.mode("overwrite").parquet(f"{ctx.store.root}/quarantine/{table}")
+        columns = [F.col(f"`{c}`") for c in df.columns]
+        digest = F.struct(F.xxhash64(*columns), F.hash(*columns), F.hash(*reversed(columns)))
+        rows = df.select(digest.alias("row"), *[F.coalesce(v, F.lit(False)).cast("long").alias(k) for k, v in checks.items()],
+                         *([F.col("chain"), F.col("contract_address")] if market_check else []),
+                         (F.col("event_name") != "NewLiquidationIncentive" if table == "param_events" else F.lit(True)).alias("listed"))
+        names = [*checks, "repeat"]
         if market_check:
-            chain = "chain"
-            known = flagged.join(
-                markets, (F.col(chain) == F.col("__chain")) & (F.col("contract_address") == F.col("__addr")), "left"
-            )
-            applies = (
-                F.col("event_name") != "NewLiquidationIncentive" if table == "param_events" else F.lit(True)
-            )
-            aggs.append(F.sum((applies & F.col("__addr").isNull()).cast("long")).alias("unknown_market"))
-            flagged = known
-        cols = list(checks) + (["unknown_market"] if market_check else [])
-        stacked = flagged.agg(*aggs).select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("check_name"),
-                            F.coalesce(F.col(c), F.lit(0)).cast("long").alias("failed_rows"),
-                        )
-                        for c in cols
-                    ]
-                )
-            ).alias("r")
-        ).select(F.lit(table).alias("table_name"), "r.check_name", "r.failed_rows")
-        repeats = (
-            df.groupBy(*[F.col(f"`{c}`") for c in df.columns])
-            .count()
-            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("failed_rows"))
-            .select(F.lit(table).alias("table_name"), F.lit("repeat").alias("check_name"), "failed_rows")
-        )
-        stacked = stacked.unionByName(repeats)
-        counts.append(stacked)
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def clean_sources(ctx: Context):
-    """Sources whose raw event tables keep only rows passing the row checks."""
-    clean = {}
-    for table in _CHECKED:
-        checks = _row_checks(table)
-        bad = F.lit(False)
-        for v in checks.values():
-            bad = bad | v
-        clean[table] = ctx.src.table(table).where(~bad)
-    return ctx.src.override(**clean)
+            known = (F.col("chain") == F.col("__chain")) & (F.col("contract_address") == F.col("__addr"))
+            rows = rows.join(markets, known, "left").withColumn(
+                "unknown_market", (F.coalesce("listed", F.lit(False)) & F.col("__addr").isNull()).cast("long"))
+            names.append("unknown_market")
+        sums = [F.sum(c).alias(c) for c in names if c != "repeat"]
+        once = rows.groupBy("row").agg((F.count("*") - 1).alias("repeat"), *sums)
+        total = once.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
+        counts.append(total.select(F.lit(table).alias("table_name"), F.explode(F.create_map(
+            *[x for c in names for x in (F.lit(c), F.col(c))])).alias("check_name", "failed_rows")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def late_arrivals_audit(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:

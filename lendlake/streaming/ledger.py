@@ -26,19 +26,14 @@ def ledger_rows_stream(
     transfers: DataFrame,
     dim: DataFrame,
     info: DataFrame,
-    info_rows: int,
-    price_feeds: DataFrame,
-    account_states: DataFrame,
+    lookups: L.LedgerLookups,
     horizon: dt.date,
-    lookups: L.LedgerLookups | None = None,
 ) -> DataFrame:
     """Streaming ledger rows from the three event streams and the static tables."""
     recovered, _ = S.decode_legacy_logs(logs, dim)
     actions = L.lending_actions(events, recovered, dim)
     legs = L.transfer_legs(transfers, dim)
-    return L.build_ledger(
-        actions, legs, info, info_rows, price_feeds, account_states, horizon, lookups
-    )
+    return L.build_ledger(actions, legs, info, lookups, horizon)
 
 
 def run_ledger_stream(
@@ -48,7 +43,6 @@ def run_ledger_stream(
     transfers_folder: str,
     dim: DataFrame,
     info: DataFrame,
-    info_rows: int,
     price_feeds: DataFrame,
     account_states: DataFrame,
     horizon: dt.date,
@@ -74,11 +68,8 @@ def run_ledger_stream(
         read_stream(spark, "token_transfers", transfers_folder),
         dim,
         info,
-        info_rows,
-        price_feeds,
-        account_states,
-        horizon,
         lookups,
+        horizon,
     )
     q = (
         rows.writeStream.format("parquet")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.scalars import utc_day
-from lendlake.operators.broadcast import bounded_broadcast
 from lendlake.plans import markets as M
 from lendlake.plans import supply as S
 from lendlake.streaming.common import latest_values, read_stream, run_to_completion, write_batch_snapshot
@@ -59,7 +58,7 @@ def run_market_supply_stream(
     is taken over the stored market-days when read, so every later day of that
     market reflects it.
     """
-    dim = bounded_broadcast(M.market_dimension(markets), markets.count())
+    dim = M.market_dimension(markets)
     moves = supply_movement_stream(
         read_stream(spark, "protocol_events", events_folder),
         read_stream(spark, "chain_logs", logs_folder),

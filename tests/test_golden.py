@@ -154,7 +154,7 @@ def test_optional_older_rules(golden):
     # Without counting borrows as activity, the borrow-only day is inactive.
     src = ctx.src
     rows = P.build_daily_user_stats(
-        ctx.stored("all_user_transactions"), info, ctx.info_rows, ctx.dim, src.protocol_events,
+        ctx.stored("all_user_transactions"), info, ctx.dim, src.protocol_events,
         src.borrower_fees, src.membership_events, src.account_states, src.multisig_wallets,
         ctx.run_date, borrow_is_active=False,
     ).where(F.col("day") == F.lit(D2)).collect()

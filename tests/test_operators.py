@@ -116,7 +116,7 @@ def test_staker_sweep_handles_overlaps_gaps_and_zero_stakes(spark):
 
 
 def test_emode_tagging_matches_brute_force(spark):
-    from lendlake.plans.ledger import tag_emode_by_block
+    from lendlake.plans.ledger import emode_tables, tag_emode_by_block
 
     # (user, day, next_update_day, block, next_update_block, flag, pool_id, pool_name)
     states = [
@@ -125,6 +125,9 @@ def test_emode_tagging_matches_brute_force(spark):
         ("u", D(2024, 1, 3), None, 300, None, 1, 2, "b"),
         ("v", D(2024, 1, 1), None, 50, None, 1, 3, "c"),  # open by day and block ...
         ("v", D(2024, 1, 2), None, 200, None, 0, 0, None),  # ... then a later change: it wins
+        ("w", D(2024, 1, 1), None, 100, None, 1, 1, "out"),  # still applies once the inner one ends
+        ("w", D(2024, 1, 2), D(2024, 1, 3), 200, 300, 1, 2, "in"),
+        ("x", D(2024, 1, 1), D(2024, 1, 2), 100, None, 1, 4, "d"),  # open by block though not by day
     ]
     st = spark.createDataFrame(
         [("emode", "bnb", u, d, nd, b, nb, f, p, n) for u, d, nd, b, nb, f, p, n in states],
@@ -135,7 +138,8 @@ def test_emode_tagging_matches_brute_force(spark):
         ("bnb", "u", D(2024, 1, 1), 99), ("bnb", "u", D(2024, 1, 1), 100), ("bnb", "u", D(2024, 1, 2), 250),
         ("bnb", "u", D(2024, 1, 3), 299), ("bnb", "u", D(2024, 1, 3), 300), ("bnb", "u", D(2024, 1, 9), 900),
         ("bnb", "v", D(2024, 1, 1), 60), ("bnb", "v", D(2024, 1, 2), 199), ("bnb", "v", D(2024, 1, 2), 200),
-        ("bnb", "v", D(2024, 1, 8), 800), ("bnb", None, D(2024, 1, 2), 200), ("eth", "u", D(2024, 1, 2), 250),
+        ("bnb", "w", D(2024, 1, 2), 250), ("bnb", "w", D(2024, 1, 4), 400), ("bnb", "w", D(2024, 1, 9), 900),
+        ("bnb", "x", D(2024, 1, 4), 400), ("bnb", "v", D(2024, 1, 8), 800), ("bnb", None, D(2024, 1, 2), 200), ("eth", "u", D(2024, 1, 2), 250),
     ]
     df = spark.createDataFrame(rows, "chain string, user string, d date, evt_block_number bigint").select(
         "chain", "user", F.col("d").alias("evt_block_date"), "evt_block_number",
@@ -144,7 +148,7 @@ def test_emode_tagging_matches_brute_force(spark):
     horizon = D(2024, 1, 5)  # rows on Jan 8 and 9 come after it
     got = {
         (r.user, r.evt_block_number): (r.emode_user, r.emode_id)
-        for r in tag_emode_by_block(df, st, horizon).where(F.col("chain") == "bnb").collect()
+        for r in tag_emode_by_block(df, emode_tables(st, horizon), horizon).where(F.col("chain") == "bnb").collect()
     }
 
     def brute(user, block):
