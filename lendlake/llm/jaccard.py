@@ -157,9 +157,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = saved(_linked(stars, texts))
-    joined = components(links)
-    placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = saved(placed)
+    # Nodes known to be in one component need not be compared again; two steps towards its least
+    # node join nearly all of them.
+    near = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("near"))
+    nearer = near.select(F.col("node").alias("near"), F.col("near").alias("component"))
+    joined = near.join(nearer, "near", "left").select("node", F.coalesce("component", "near").alias("component"))
+    placed = saved(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("sample").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     parts = F.ceil(F.col("n") / TREE_ROWS).cast("int")
     part = F.pmod(F.xxhash64("node"), parts).cast("int")

@@ -47,25 +47,27 @@ def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
 def components(links: DataFrame) -> DataFrame:
     """Each node of ``links`` (a, b) with its ``component``: the least node that it is linked to.
 
-    In each round every node joins its neighbour of the lowest priority, which is drawn anew for
-    each round, and the links are carried over to the joined nodes. That leaves fewer nodes by a
-    constant factor, however long the chains are. No group is ever gathered in one place.
+    In each round every node joins the first of its neighbours, or stays if it comes before them
+    all, and the links are carried over to the joined nodes. The first round goes by the nodes'
+    own order, which joins a star around its least node at once. Every other round draws a new
+    order, which shortens chains, however long, by a constant factor. No group is ever gathered in
+    one place.
     """
     edges = saved(links.where("a != b").select("a", "b").distinct())
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    at = saved(nodes.withColumn("root", F.col("node")))
+    at = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while not edges.isEmpty():
+        ranks = {c: F.xxhash64(F.lit(turn), c) if turn % 2 else F.col(c) for c in "ab"}
+        neighbour, own = (F.struct(ranks[c].alias("rank"), F.col(c).alias("to")) for c in "ba")
         turn += 1
-        both = edges.union(edges.select("b", "a"))
-        first = F.min(F.struct(F.xxhash64(F.lit(turn), "b").alias("rank"), F.col("b").alias("to")))
-        own = F.struct(F.xxhash64(F.lit(turn), "a").alias("rank"), F.col("a").alias("to"))
-        moved = saved(both.groupBy("a").agg(first.alias("first")).select(F.col("a").alias("node"), F.least("first", own)["to"].alias("to")))
-        at = saved(at.join(moved.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("to", "root").alias("root")))
-        left, right = (moved.select(F.col("node").alias(c), F.col("to").alias(f"{c}_to")) for c in "ab")
+        moved = saved(
+            edges.union(edges.select("b", "a")).groupBy("a").agg(F.min(neighbour).alias("first"))
+            .select(F.col("a").alias("root"), F.least("first", own)["to"].alias("to")))
+        at = at.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+        left, right = (moved.select(F.col("root").alias(c), F.col("to").alias(f"{c}_to")) for c in "ab")
         edges = saved(
             edges.join(left, "a").join(right, "b").where("a_to != b_to")
             .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct()
         )
-    least = at.groupBy("root").agg(F.min("node").alias("component"))
-    return at.join(least, "root").select("node", "component")
+    at = saved(at)
+    return at.join(at.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")
