@@ -9,13 +9,21 @@ turns into a per-partition top-k before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake import config as C
-from lendlake.functions.scalars import month_start
+from lendlake.functions.scalars import month_start, scale_units, utc_day
 from lendlake.jobs import Context
+from lendlake.operators.temporal import date_spine
+from lendlake.plans import ledger as L
 from lendlake.plans import markets as M
+from lendlake.plans import positions as P
+from lendlake.plans import supply as S
+from lendlake.plans.fees import borrower_fees
+from lendlake.schemas import OUTPUTS
 from lendlake.stages import stored_or_built
 
 
@@ -104,17 +112,22 @@ def _lending() -> Column:
 def daily_active_accounts(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Accounts acting in each market per day: lending accounts and all ledger accounts."""
     _, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
-    return ledger.groupBy("chain", "vtoken_address", F.col("evt_block_date").alias("day")).agg(
-        F.count_distinct(F.when(_lending(), F.col("user"))).alias("lending_accounts"),
-        F.count_distinct("user").alias("all_accounts"),
-        F.count(F.lit(1)).alias("actions"),
+    keys = ["chain", "vtoken_address", "day"]
+    accounts = ledger.groupBy("chain", "vtoken_address", F.col("evt_block_date").alias("day"), "user").agg(
+        F.max(_lending()).alias("lends"), F.count("*").alias("actions")
+    )
+    return accounts.groupBy(*keys).agg(
+        F.count(F.when(F.col("lends"), F.col("user"))).alias("lending_accounts"),
+        F.count("user").alias("all_accounts"),
+        F.sum("actions").alias("actions"),
     )
 
 
 def new_accounts_daily(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Accounts seen for the first time per chain and day, with the running total."""
     _, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
-    first = ledger.groupBy("chain", "user").agg(F.min("evt_block_date").alias("day"))
+    known = ledger.where(F.col("user").isNotNull())
+    first = known.groupBy("chain", "user").agg(F.min("evt_block_date").alias("day"))
     daily = first.groupBy("chain", "day").agg(F.count(F.lit(1)).alias("new_accounts"))
     w = Window.partitionBy("chain").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative_accounts", F.sum("new_accounts").over(w))
@@ -164,31 +177,16 @@ def account_summary(spark, source_dir, run_date=None, warehouse=None) -> DataFra
 def approx_active_accounts(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Estimated distinct lending accounts per chain and day, within 5% of the exact count.
 
-    A HyperLogLog++ sketch (0.5% target error) estimates every day. Spark's
-    sketch has no sparse mode, so at a handful of accounts a single hash
-    collision already moves the estimate by more than 5%. Days whose estimate
-    is below ``EXACT_BELOW`` are therefore counted exactly, from their own rows
-    only; above it, missing by 5% would take about five collisions where fewer
-    than 0.1 are expected.
+    The sketch keeps small sets nearly exactly, and 2^14 registers otherwise,
+    for a standard error under 1%.
     """
     _, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
-    lending = ledger.where(_lending()).select("chain", F.col("evt_block_date").alias("day"), "user")
-    est = lending.groupBy("chain", "day").agg(F.approx_count_distinct("user", 0.005).alias("estimate"))
-    small = est.where(F.col("estimate") < EXACT_BELOW).select("chain", "day")
-    exact = (
-        lending.join(small, ["chain", "day"], "left_semi")
-        .groupBy("chain", "day")
-        .agg(F.count_distinct("user").alias("exact"))
-    )
-    return est.join(exact, ["chain", "day"], "left").select(
-        "chain", "day", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("active_accounts")
+    sketch = F.hll_sketch_agg("user", F.lit(14))
+    return ledger.where(_lending()).groupBy("chain", F.col("evt_block_date").alias("day")).agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("active_accounts")
     )
 
 
-# Below this many estimated accounts, a day is counted exactly.
-EXACT_BELOW = 100
-
-
 # Position reports -----------------------------------------------------------------
 
 
@@ -332,36 +330,227 @@ def fees_paid_monthly(spark, source_dir, run_date=None, warehouse=None) -> DataF
 
 
 def borrower_fee_accrual(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
-    """Per-borrower fees by day with running totals, as consumed from borrower_fees.
+    """Interest, reserve fee and liquidation fee of every borrower per market and day.
 
-    One row per fee row: the day's interest, reserve fee and liquidation fee
-    (NULL as 0) and the running totals recomputed over the borrower's days,
-    next to the cumulative values the feed reports, so drift between the two
-    is visible.
+    Computed from the borrowers' events, for days on which the debt is reported
+    or a liquidation happens; see :func:`lendlake.plans.fees.borrower_fees`.
     """
     ctx = Context.open(spark, source_dir, run_date, warehouse)
-    fees = ctx.src.borrower_fees
-    key = ["chain", "contract_address", "borrower"]
-    w = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    daily = fees.groupBy(*key, "day").agg(
-        F.max("next_update_day").alias("next_update_day"),
-        *[F.sum(_zero(c)).alias(c) for c in ("interest_paid", "interest_paid_usd", "reserve_fee_usd", "liquidation_fee_usd")],
-        *[F.max(c).alias(f"reported_{c}") for c in ("cum_interest_paid", "cum_interest_paid_usd", "cum_reserve_fee_usd", "cum_liquidation_fee_usd")],
+    return borrower_fees(ctx.src, ctx.run_date)
+
+
+def market_rates_daily(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Supply and borrow rate of each market per day, as fractions per day.
+
+    Supply grows with the exchange rate, spread over the days since the last
+    known rate; borrows grow by the interest accrued on the day.
+    """
+    src = Context.open(spark, source_dir, run_date, warehouse).src
+    dim = M.dimension(src)
+    last = Window.partitionBy("blockchain", "vtoken_address").orderBy("day")
+    before, days = F.lag("exchange_rate").over(last), F.date_diff("day", F.lag("day").over(last))
+    growth = F.pow(F.col("exchange_rate") / before, 1 / days) - 1
+    supply = M.exchange_rate_history(src.rate_calls, dim, intervals=False).select(
+        "blockchain", "vtoken_address", "day",
+        F.when((F.col("exchange_rate") > 0) & (before > 0), growth).alias("supply_rate"),
+    )
+    keys = ["blockchain", "vtoken_address", "day"]
+    accrued = S.market_interest(src.protocol_events, dim).join(
+        S.market_borrows(src.protocol_events, dim).select(*keys, "token_borrows"), keys, "left"
+    )
+    rate = F.when(F.col("token_borrows") > 0, F.col("interest_tokens") / F.col("token_borrows"))
+    return supply.join(accrued.select(*keys, rate.alias("borrow_rate")), keys, "full")
+
+
+def liquidator_activity_daily(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Liquidations, distinct borrowers and repaid USD per liquidator, chain and day."""
+    rows = Context.open(spark, source_dir, run_date, warehouse).src.liquidations
+    return rows.groupBy("chain", "liquidator", F.col("evt_block_date").alias("day")).agg(
+        F.count("*").alias("liquidations"),
+        F.count_distinct("borrower").alias("borrowers"),
+        F.sum("repay_amount_usd").alias("repay_amount_usd"),
+    )
+
+
+def reserve_factor_changes(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Every change of a market's reserve factor with the value before it.
+
+    Setting the same value again is no change. Of events at one place in the
+    chain, the largest value counts.
+    """
+    src = Context.open(spark, source_dir, run_date, warehouse).src
+    set_events = M.of_markets(
+        src.param_events.where((F.col("event_name") == "NewReserveFactor") & F.col("new_mantissa").isNotNull()),
+        M.dimension(src),
+    )
+    market = ["chain", "contract_address"]
+    one = set_events.groupBy(*market, "evt_block_time", "evt_index").agg(
+        F.max(F.struct("new_mantissa", "evt_tx_hash")).alias("set")
+    )
+    before = F.lag("set.new_mantissa").over(Window.partitionBy(*market).orderBy("evt_block_time", "evt_index"))
+    return one.withColumn("before", before).where(~F.col("set.new_mantissa").eqNullSafe(F.col("before"))).select(
+        F.col("chain").alias("blockchain"),
+        F.col("contract_address").alias("vtoken_address"),
+        F.col("evt_block_time").alias("changed_at"),
+        "evt_index",
+        "set.evt_tx_hash",
+        scale_units("before", C.MANTISSA_DECIMALS).alias("previous_reserve_factor"),
+        scale_units("set.new_mantissa", C.MANTISSA_DECIMALS).alias("reserve_factor"),
     )
+
+
+def price_drop_stress(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Debt left without collateral on the run date if the price of one token fell.
+
+    Supply covers debt only within one pool. Only accounts that hold the token
+    are valued again for each drop; the others add the same shortfall to all.
+    """
+    _, rows = _on_run_date(spark, source_dir, run_date, warehouse)
+    account = ["blockchain", "pool", "user"]
+    rows = rows.select(
+        *account, "underlying_token_address",
+        (_zero("borrow_balance_usd") - F.greatest(_zero("supply_balance_usd"), F.lit(0.0))).alias("net"),
+    )
+    held = rows.groupBy(*account, "underlying_token_address").agg(F.sum("net").alias("held"))
+    whole = held.groupBy(*account).agg(F.sum("held").alias("net"))
+    drop = F.explode(F.array(*[F.lit(p) for p in (0, 25, 50, 75)])).alias("price_drop_pct")
+
+    def short(net: Column) -> Column:
+        return F.greatest(net, F.lit(0.0))
+
+    # An account counts once on a chain, in however many pools it falls short.
+    def is_short(net: Column) -> Column:
+        return (F.round(net, 3) > 0).cast("int")
+
+    user = ["blockchain", "user"]
+    base = whole.groupBy(*user).agg(F.sum(short(F.col("net"))).alias("usd"), F.sum(is_short(F.col("net"))).alias("pools"))
+    chain = base.groupBy("blockchain").agg(F.sum("usd").alias("all_usd"), F.count(F.when(F.col("pools") > 0, 1)).alias("all_accounts"))
+    after = F.col("net") - F.col("held") * F.col("price_drop_pct") / 100
+    moved = held.join(whole, account).select("*", drop).groupBy(*user, "underlying_token_address", "price_drop_pct").agg(
+        F.sum(short(after) - short(F.col("net"))).alias("usd_change"),
+        F.sum(is_short(after) - is_short(F.col("net"))).alias("pool_change"),
+    )
+    more = moved.join(base, user).withColumn("now", F.col("pools") + F.col("pool_change")).groupBy(
+        "blockchain", "underlying_token_address", "price_drop_pct"
+    ).agg(
+        F.sum("usd_change").alias("usd_change"),
+        F.sum((F.col("now") > 0).cast("int") - (F.col("pools") > 0).cast("int")).alias("account_change"),
+    )
+    return more.join(chain, "blockchain").select(
+        "blockchain", "underlying_token_address", "price_drop_pct",
+        (F.col("all_accounts") + F.col("account_change")).alias("accounts"),
+        (F.col("all_usd") + F.col("usd_change")).alias("shortfall_usd"),
+    )
+
+
+def validate_outputs(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Count rows of the stored tables that lack a key, a value or their market day."""
+    ctx = Context.open(spark, source_dir, run_date, warehouse)
+    tables = {name: stored_or_built(ctx, name) for name in C.OUTPUT_TABLES}
+    info = tables["daily_market_info"].select(
+        F.col("blockchain").alias("i_chain"), F.col("vtoken_address").alias("i_address"), F.col("day").alias("i_day")
+    ).distinct()
+    negative = {"daily_market_stats": "usd_supply", "daily_user_stats": "supply_balance_usd"}
+    missing = {"daily_market_info": "exchange_rate", "daily_market_stats": "usd_supply"}
+    found = []
+    for name, table in tables.items():
+        chain, day = "chain" if "chain" in table.columns else "blockchain", OUTPUTS[name][1]
+        keys = [chain, "vtoken_address", day, *(["user"] if "user" in table.columns else [])]
+        checks = {"null_key": reduce(Column.__or__, [F.col(k).isNull() for k in keys])}
+        if name in missing:
+            checks["no_value"] = F.col(missing[name]).isNull()
+        if name in negative:
+            checks["negative_supply"] = F.round(negative[name], 3) < 0
+        if name != "daily_market_info":
+            listed = (F.col(chain) == info["i_chain"]) & (F.col("vtoken_address") == info["i_address"]) & (F.col(day) == info["i_day"])
+            table = table.join(info, listed, "left")
+            checks["no_market_day"] = F.col("i_day").isNull()
+        sums = [F.sum(F.coalesce(c, F.lit(False)).cast("long")).alias(k) for k, c in checks.items()]
+        if name == "all_user_transactions":
+            counted = table.agg(*sums)
+        else:
+            checks["repeated_key"] = None
+            counted = table.groupBy(*keys).agg((F.count("*") - 1).alias("repeated_key"), *sums).agg(
+                *[F.sum(k).alias(k) for k in checks])
+        found.append(counted.select(F.lit(name).alias("table_name"), F.explode(F.create_map(
+            *[x for k in checks for x in (F.lit(k), F.coalesce(k, F.lit(0)))])).alias("check_name", "failed_rows")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def price_anomalies(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Feed prices more than ten times off the median of the 30 days before.
+
+    Prices are first counted per series, day and value, so a feed of minutes is
+    reduced before each day's counts go to the 30 days that they are level for.
+    """
+    prices = Context.open(spark, source_dir, run_date, warehouse).src.price_feeds.withColumn("day", utc_day("timestamp"))
+    series = ["feed", "blockchain", "contract_address", "symbol"]
+    counts = prices.groupBy(*series, "day", "price").agg(F.count("*").alias("n"))
+    ahead = counts.select(*series, "price", "n", F.explode(
+        F.sequence(F.date_add("day", 1), F.date_add("day", 30))).alias("day"))
+    levels = ahead.groupBy(*series, "day").agg(F.percentile("price", 0.5, F.col("n")).alias("level"))
+    same = reduce(Column.__and__, [F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}")) for c in [*series, "day"]])
+    ratio = F.col("price") / F.col("level")
+    return prices.alias("p").join(levels.where("level > 0").alias("l"), same).where(
+        (F.col("price") > 10 * F.col("level")) | (F.col("price") < F.col("level") / 10)
+    ).select(*[F.col(f"p.{c}") for c in series], "timestamp", "price", "level", ratio.alias("ratio"))
+
+
+def user_interest_earned(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Interest earned by every supply position per day, with running totals.
+
+    vTokens held before the day earn the growth of the market's exchange rate
+    since the day before.
+    """
+    ctx, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
+    src, dim = ctx.src, M.dimension(ctx.src)
+    keys = ["blockchain", "vtoken_address"]
+    rates = M.exchange_rate_history(src.rate_calls, dim)
+    until = F.least(F.coalesce(F.date_sub("next_update_day", 1), F.lit(ctx.run_date)), F.lit(ctx.run_date))
+    days = date_spine(rates, F.col("day"), until, "on")
+    growth = days.select(*keys, F.col("on").alias("day"), (F.col("exchange_rate") - F.lag("exchange_rate").over(
+        Window.partitionBy(*keys).orderBy("on"))).alias("growth"))
+    market = growth.join(M.daily_prices(dim, src.price_feeds, ctx.run_date), [*keys, "day"], "full")
+    position = [*P.POSITION]
+    states = P.position_states(P.user_daily_flows(ledger.where(F.col("user").isNotNull())), run_date=ctx.run_date, start="any")
+    # On a day with movements, the balance of the evening before is the running one without them.
+    held = F.greatest(F.col("supply_balance_vtoken") - F.coalesce("flow.net_vtoken_flow", F.lit(0.0)), F.lit(0.0))
+    daily = states.select(*position, "day", held.alias("held")).join(market, [*keys, "day"], "left").select(
+        *position, "day",
+        (F.coalesce("held", F.lit(0.0)) * F.coalesce("growth", F.lit(0.0))).alias("daily_interest_earned"), "price",
+    ).withColumn("daily_interest_earned_usd", F.col("daily_interest_earned") * F.col("price"))
+    w = Window.partitionBy(*position).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
-        *key,
-        "day",
-        "next_update_day",
-        "interest_paid",
-        "interest_paid_usd",
-        "reserve_fee_usd",
-        "liquidation_fee_usd",
-        F.sum("interest_paid").over(w).alias("running_interest_paid"),
-        F.sum("interest_paid_usd").over(w).alias("running_interest_paid_usd"),
-        F.sum("reserve_fee_usd").over(w).alias("running_reserve_fee_usd"),
-        F.sum("liquidation_fee_usd").over(w).alias("running_liquidation_fee_usd"),
-        "reported_cum_interest_paid",
-        "reported_cum_interest_paid_usd",
-        "reported_cum_reserve_fee_usd",
-        "reported_cum_liquidation_fee_usd",
+        *position, "day", "daily_interest_earned", "daily_interest_earned_usd",
+        F.sum("daily_interest_earned").over(w).alias("cum_interest_earned"),
+        F.sum(_zero("daily_interest_earned_usd")).over(w).alias("cum_interest_earned_usd"),
+    )
+
+
+def supplier_reward_shares(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Each supplier's share of a market's monthly rewards, by balance weighted with time held.
+
+    Months run to the end of the run date. A negative balance counts as 0 while
+    it lasts.
+    """
+    ctx = Context.open(spark, source_dir, run_date, warehouse)
+    end = F.to_timestamp(F.date_add(F.lit(ctx.run_date), 1))
+    legs = L.transfer_legs(ctx.src.token_transfers, M.dimension(ctx.src)).where(F.col("evt_block_time") < end)
+    position = ["chain", "vtoken_address", "user"]
+    signed = F.when(F.col("action") == "transfer in", F.col("amount_vtoken")).otherwise(-F.col("amount_vtoken"))
+    moves = legs.groupBy(*position, F.col("evt_block_time").alias("at")).agg(F.sum(signed).alias("moved"))
+    w = Window.partitionBy(*position).orderBy("at")
+    spans = moves.select(
+        *position, "at", F.coalesce(F.lead("at").over(w), end).alias("until"),
+        F.greatest(F.sum("moved").over(w), F.lit(0.0)).alias("balance"),
     )
+    # Split each span at the starts of the months it reaches into.
+    months = F.sequence(month_start("at"), month_start(F.col("until") - F.expr("INTERVAL 1 MICROSECOND")), F.expr("INTERVAL 1 MONTH"))
+    parts = spans.withColumn("month", F.explode(months)).withColumn("next", F.to_timestamp(F.add_months("month", 1)))
+    seconds = F.unix_micros(F.least("until", "next")) - F.unix_micros(F.greatest("at", F.to_timestamp("month")))
+    whole = F.unix_micros(F.least(F.lit(end), F.col("next"))) - F.unix_micros(F.to_timestamp("month"))
+    mean = parts.groupBy(*position, "month").agg(F.sum(F.col("balance") * seconds / whole).alias("time_weighted_vtokens"))
+    total = mean.groupBy("chain", "vtoken_address", "month").agg(F.sum("time_weighted_vtokens").alias("total"))
+    share = F.when(F.col("total") > 0, F.col("time_weighted_vtokens") / F.col("total"))
+    return mean.join(total, ["chain", "vtoken_address", "month"]).select(
+        "chain", "vtoken_address", "month", "user", "time_weighted_vtokens", share.alias("reward_share"))
