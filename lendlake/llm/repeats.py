@@ -145,6 +145,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.col("text").cast("string").alias("text"))
     found = texts.select("key", "text").mapInArrow(_find_runs, "context long, whole long, key long, first long, count long")
     shared = found.groupBy("context").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most")).where("n > 1")
+    shared = saved(shared.drop("n"))  # so that a very common context is joined by many tasks
     met = saved(found.join(shared, "context").select("context", "whole", "key", "first", "count", (F.col("least") != F.col("most")).alias("mixed")))
 
     borders = met.where("mixed").groupBy("context", "whole").agg(
@@ -152,7 +153,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     wanted = borders.select("run.*", "context", "whole").groupBy("key").agg(
         F.collect_list(F.struct("context", "whole", "first")).alias("wanted"))
     windows = (
-        texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key").select("text", "wanted")
+        texts.join(wanted, "key").select("doc_id", "text", "wanted")  # shuffles the same columns as the last join
         .mapInArrow(_spread, "context long, whole long, block long, offset long, windows binary")
         .repartition("context", "block").sortWithinPartitions("context", "block")
         .mapInArrow(_equal_windows, "context long, whole long, offset long, length long")
