@@ -1,5 +1 @@
-"""The four output tables and the stages they are built from.
-
-Reference SQL for DuckDB, one file per query in ``sql/``, states the same
-results with interval joins instead of the window-based lookups used here.
-"""
+"""The four output tables and the stages they are built from."""

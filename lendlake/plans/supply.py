@@ -48,10 +48,10 @@ def decode_legacy_logs(chain_logs: DataFrame, dim: DataFrame) -> tuple[DataFrame
     Returns (decoded rows, quarantined logs). A payload holds three big-endian
     32-byte words: the user (low 20 bytes), the underlying amount and the vToken
     amount; bytes after the third word are ignored. Payloads shorter than three
-    words cannot be decoded and are quarantined with a reason.
+    words, or missing, cannot be decoded and are quarantined with a reason.
     """
     cand = _legacy_candidates(chain_logs, dim)
-    short = F.length("data") < C.LOG_MIN_PAYLOAD_BYTES
+    short = F.coalesce(F.length("data") < C.LOG_MIN_PAYLOAD_BYTES, F.lit(True))
     quarantine = cand.where(short).select(
         *[c for c in chain_logs.columns], F.lit("short_payload").alias("reason")
     )

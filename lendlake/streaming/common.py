@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from lendlake.schemas import INPUTS
 
 
-def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+# Files that one micro-batch takes, unless the caller sets another number.
+FILES_PER_BATCH = 1000
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of one input table from the Parquet files arriving in ``folder``.
 
     Files are picked up oldest first, ``files_per_batch`` per micro-batch, with
-    the table's declared schema.
+    the table's declared schema. State, which no watermark bounds because late
+    events always count, is kept on disk rather than in executor memory.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
     return (
         spark.readStream.schema(INPUTS[table])
         .option("maxFilesPerTrigger", files_per_batch)

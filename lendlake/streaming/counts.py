@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.streaming.common import latest_values, read_stream, run_to_completion, write_batch_snapshot
+from lendlake.streaming.common import FILES_PER_BATCH, latest_values, read_stream, run_to_completion, write_batch_snapshot
 
 KEYS = ["chain", "day", "event_name", "account"]
 
@@ -24,7 +24,8 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
 
 
 def run_daily_event_counts_stream(
-    spark: SparkSession, events_folder: str, state_root: str, checkpoint: str
+    spark: SparkSession, events_folder: str, state_root: str, checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run the stream over every file available now and return the final counts.
 
@@ -32,7 +33,7 @@ def run_daily_event_counts_stream(
     updated keys are stored idempotently under ``state_root``, so a stopped run
     resumes without double counting.
     """
-    agg = daily_event_counts(read_stream(spark, "protocol_events", events_folder))
+    agg = daily_event_counts(read_stream(spark, "protocol_events", events_folder, files_per_batch))
     q = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

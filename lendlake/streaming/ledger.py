@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans import ledger as L
 from lendlake.plans import supply as S
-from lendlake.streaming.common import materialize, read_stream, run_to_completion
+from lendlake.streaming.common import FILES_PER_BATCH, materialize, read_stream, run_to_completion
 
 
 def ledger_rows_stream(
@@ -48,6 +48,7 @@ def run_ledger_stream(
     horizon: dt.date,
     ledger_path: str,
     checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Process every file available now, append to the ledger and return the stored ledger.
 
@@ -63,9 +64,9 @@ def run_ledger_stream(
         )
     )
     rows = ledger_rows_stream(
-        read_stream(spark, "protocol_events", events_folder),
-        read_stream(spark, "chain_logs", logs_folder),
-        read_stream(spark, "token_transfers", transfers_folder),
+        read_stream(spark, "protocol_events", events_folder, files_per_batch),
+        read_stream(spark, "chain_logs", logs_folder, files_per_batch),
+        read_stream(spark, "token_transfers", transfers_folder, files_per_batch),
         dim,
         info,
         lookups,

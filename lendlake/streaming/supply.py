@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.scalars import utc_day
 from lendlake.plans import markets as M
 from lendlake.plans import supply as S
-from lendlake.streaming.common import latest_values, read_stream, run_to_completion, write_batch_snapshot
+from lendlake.streaming.common import FILES_PER_BATCH, latest_values, read_stream, run_to_completion, write_batch_snapshot
 
 KEYS = ["blockchain", "vtoken_address", "day"]
 
@@ -51,6 +51,7 @@ def run_market_supply_stream(
     markets: DataFrame,
     state_root: str,
     checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run the streams over every file available now; return the running supply.
 
@@ -60,8 +61,8 @@ def run_market_supply_stream(
     """
     dim = M.market_dimension(markets)
     moves = supply_movement_stream(
-        read_stream(spark, "protocol_events", events_folder),
-        read_stream(spark, "chain_logs", logs_folder),
+        read_stream(spark, "protocol_events", events_folder, files_per_batch),
+        read_stream(spark, "chain_logs", logs_folder, files_per_batch),
         dim,
     )
     q = (

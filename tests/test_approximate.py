@@ -55,17 +55,33 @@ def test_balance_quantiles_are_balances_at_nearly_exact_ranks(spark, data):
             assert min(abs(rank - target) for rank in ranks) <= slack, (key, q, v)
 
 
-def test_fee_accrual_running_totals(spark, data):
+def test_fees_equal_plain_version(spark, data):
+    """Interest is what a debt grows by beyond what is borrowed and repaid; copies of events count once."""
     data_dir, warehouse, ctx = data
-    fees = defaultdict(list)
-    for r in ctx.src.borrower_fees.collect():
-        fees[(r.chain, r.contract_address, r.borrower, r.day)].append(r)
+    decimals = {(r.blockchain, r.vtoken_address): r.underlying_token_decimals for r in ctx.dim.collect()}
+    events = {}
+    for r in ctx.src.protocol_events.where("event_name IN ('Borrow', 'RepayBorrow') AND account IS NOT NULL").collect():
+        if (r.chain, r.contract_address) in decimals and r.evt_block_date <= ctx.run_date:
+            same = (r.chain, r.contract_address, r.account, r.evt_block_date, r.evt_tx_hash, r.event_name, r.amount, r.account_borrows)
+            at = (r.evt_block_time, r.evt_index)
+            events[same] = min(events.get(same, at), at)
+    expected, closing, unknown = defaultdict(float), {}, set()
+    for (*market, account, day, _, name, amount, debt), _ in sorted(events.items(), key=lambda e: e[1]):
+        borrower = (*market, account)
+        if debt is None:
+            unknown.add(borrower)
+            continue
+        unit = 10 ** decimals[tuple(market)]
+        before = int(debt) - (int(amount) if name == "Borrow" else -int(amount))
+        expected[(*borrower, day)] += (before - closing.get(borrower, before)) / unit
+        closing[borrower] = int(debt)
     got = reports.borrower_fee_accrual(spark, data_dir, warehouse=warehouse).collect()
-    assert len(got) == len(fees)
+    rows = {(r.chain, r.contract_address, r.borrower, r.day): r for r in got}
+    assert len(rows) == len(got)
     running = defaultdict(float)
-    for r in sorted(got, key=lambda r: (r.chain, r.contract_address, r.borrower, r.day)):
-        key = (r.chain, r.contract_address, r.borrower)
-        day_total = sum((x.interest_paid or 0.0) for x in fees[key + (r.day,)])
-        running[key] += day_total
-        assert r.interest_paid == pytest.approx(day_total)
-        assert r.running_interest_paid == pytest.approx(running[key])
+    for key in sorted(rows):
+        running[key[:3]] += rows[key].interest_paid
+        assert rows[key].cum_interest_paid == pytest.approx(running[key[:3]])
+    for key, interest in expected.items():
+        if key[:3] not in unknown:
+            assert rows[key].interest_paid == pytest.approx(max(interest, 0), rel=1e-6, abs=1e-6)

@@ -1,7 +1,6 @@
 """Reports against expected rows and plain Python versions."""
 
 import datetime as dt
-import os
 from collections import defaultdict
 from statistics import median
 
@@ -9,27 +8,14 @@ import pytest
 
 from lendlake import jobs, reports
 from lendlake.schemas import INPUTS
-from test_golden import D1, D2, D3, D4, MARKET, USER, inputs, ts, tx
-
-OTHER = "0x" + "e" * 40
+from small_case import OTHER, write
+from test_golden import D1, D2, D3, D4, USER, ts
 
 
 @pytest.fixture(scope="module")
 def small(spark, tmp_path_factory):
-    """The hand-computed case with liquidations, a price outlier and more holders."""
     root, warehouse = (str(tmp_path_factory.mktemp(n)) for n in ("reports", "reports-wh"))
-    given = inputs()
-    given["liquidations"] = [
-        ("bnb", ts(D3), D3, tx(50 + i), MARKET, borrower, OTHER, usd, fee)
-        for i, (borrower, usd, fee) in enumerate([(USER, 10.0, 1.0), (USER, 5.0, None), (OTHER, 7.0, 2.0)])
-    ]
-    moves = [(D2, 12, USER, OTHER, 1000.0), (D3, 0, OTHER, OTHER, 9.0)]
-    given["token_transfers"] = given["token_transfers"] + [
-        ("bnb", ts(day, hour), day, 2000 + i, tx(70 + i), 1, MARKET, a, b, None, n, ts(day, 23))
-        for i, (day, hour, a, b, n) in enumerate(moves)
-    ]
-    for name, schema in INPUTS.items():
-        spark.createDataFrame(given.get(name, []), schema).write.parquet(os.path.join(root, f"{name}.parquet"))
+    write(spark, root)
     return lambda query: [r.asDict() for r in query(spark, root, run_date=D4, warehouse=warehouse).collect()]
 
 
