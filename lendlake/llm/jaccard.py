@@ -25,7 +25,7 @@ from lendlake.llm.shingles import shingle_set
 from lendlake.llm.tables import components, runs, saved
 
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
 # A pair with similarity 0.8 misses one sample with a chance of 1 - 0.8**4, all with 4e-12.
 SAMPLES, SAMPLE_SIZE = 50, 4
 FANOUT = 16
@@ -49,6 +49,21 @@ def _samples(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _point(shingles: np.ndarray) -> bytes:
+    """The number of shingles in each group, 255 at most; see :func:`_points` for the rest."""
+    count = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    return np.minimum(count, 255).astype(np.uint8).tobytes()
+
+
+def _points(stored: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """Stored points with one more coordinate: all shingles beyond 255 in a group.
+
+    Two sets share no more of those than the smaller number, so the bound stays a sum of minima.
+    """
+    counts = np.frombuffer(b"".join(stored), np.uint8).reshape(-1, GROUPS).astype(np.int32)
+    return np.column_stack([counts, sizes - counts.sum(1)]).astype(np.int32)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
@@ -56,7 +71,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
             pa.array([_samples(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-            pa.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes() for s in sets], pa.binary()),
+            pa.array([_point(s) for s in sets], pa.binary()),
         ], ["doc_id", "n_shingles", "content", "samples", "point"])
 
 
@@ -106,7 +121,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tree in runs(batches, ["sample", "low", "high"]):
         node, component, part, low, high, size = (
             tree.column(c).to_numpy() for c in ("node", "component", "part", "low", "high", "n_shingles"))
-        points = np.frombuffer(b"".join(tree.column("point").to_pylist()), np.int32).reshape(-1, GROUPS)
+        points = _points(tree.column("point").to_pylist(), size)
         a, b = search_tree(points, size)
         new = (component[a] != component[b]) & ((low[0] == high[0]) | (part[a] != part[b]))
         if new.any():
@@ -157,12 +172,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = saved(_linked(stars, texts))
-    # Nodes known to be in one component need not be compared again; two steps towards its least
-    # node join nearly all of them.
-    near = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("near"))
-    nearer = near.select(F.col("node").alias("near"), F.col("near").alias("component"))
-    joined = near.join(nearer, "near", "left").select("node", F.coalesce("component", "near").alias("component"))
-    placed = saved(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    joined = components(links)
+    placed = saved(members.drop("first").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("sample").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     parts = F.ceil(F.col("n") / TREE_ROWS).cast("int")
     part = F.pmod(F.xxhash64("node"), parts).cast("int")
