@@ -7,14 +7,18 @@ are alone after a pass and go no further:
 1. A window's first digit is the context at its anchor, the place of least hash near its start.
    Neighbouring windows share their anchor and pass as one run.
 2. Runs that are equal from their first byte to their last are repeated as a whole.
-3. Only runs that share the context and yet differ, at the borders of passages, go on window by
-   window.
+3. Runs that share the context and yet differ, at the borders of passages, are split into blocks of
+   neighbouring windows. The bytes that a block's windows have in common are its next digit.
+4. Only blocks that share those bytes and yet differ go on window by window.
+
+Each pass counts digits and joins them back, so nothing gathers the runs of one digit in memory.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.llm.shingles import SpanHashes
-from lendlake.llm.tables import runs, saved
+from lendlake.llm.tables import saved
 
 LENGTH = 400
 # An anchor is one of the first 256 places of a window, chosen by the hash of 16 bytes.
 _REACH_BITS, _GRAM = 8, 16
 _CONTEXT = LENGTH - (1 << _REACH_BITS)
 _PLACE = np.uint64((1 << 24) - 1)
-# Windows at a border are compared in blocks of so many distances to the anchor.
+# Windows at a border are first compared in blocks of so many distances to the anchor.
 _BLOCK = 32
+_RUNS = "context long, whole long, key long, first long, count long"
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -54,74 +59,76 @@ def _anchor_runs(data: np.ndarray) -> tuple[SpanHashes, np.ndarray, np.ndarray,
     return hashes, first, np.diff(first, append=len(window)), anchor[first]
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, columns = batch.column(0).to_numpy(), [[] for _ in range(5)]
-        for key, text in zip(keys, batch.column(1).to_pylist(), strict=True):
-            hashes, first, count, anchor = _anchor_runs(_bytes(text))
-            if len(first):
-                found = (hashes(anchor, anchor + _CONTEXT).view(np.int64), hashes(first, first + count - 1 + LENGTH).view(np.int64),
-                         np.full(len(first), key), first, count)
-                for column, values in zip(columns, found, strict=True):
-                    column.append(values)
-        if columns[0]:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c), pa.int64()) for c in columns], ["context", "whole", "key", "first", "count"])
-
-
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The window hashes of the wanted runs, in blocks by distance to the anchor."""
-    for batch in batches:
-        rows = []
-        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
-            hashes, first, count, anchor = _anchor_runs(_bytes(text))
-            for run in wanted:
-                at = int(np.searchsorted(first, run["first"]))
-                window = np.arange(first[at], first[at] + count[at])
-                block = (anchor[at] - window) // _BLOCK
-                values = hashes(window, window + LENGTH)
-                for b in range(block[-1], block[0] + 1):
-                    inside = np.flatnonzero(block == b)
-                    rows.append((run["context"], run["whole"], b, int(inside[0]), values[inside].tobytes()))
-        if rows:
-            context, whole, block, offset, windows = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(context, pa.int64()), pa.array(whole, pa.int64()), pa.array(block, pa.int64()),
-                 pa.array(offset, pa.int64()), pa.array(windows, pa.binary())], ["context", "whole", "block", "offset", "windows"])
-
-
-def _equal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of windows that another run of the same context has too."""
-    for group in runs(batches, ["context", "block"]):
-        if group.num_rows < 2:
-            continue
-        windows = [np.frombuffer(w, np.uint64) for w in group.column("windows").to_pylist()]
-        _, which, count = np.unique(np.concatenate(windows), return_inverse=True, return_counts=True)
-        again = np.zeros(len(which) + len(windows), bool)  # a gap after each run's windows
-        row = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
-        again[np.arange(len(which)) + row] = count[which] > 1
-        edges = np.flatnonzero(np.diff(again.astype(np.int8), prepend=0, append=0))
-        start, end = edges[::2], edges[1::2]
-        begins = np.cumsum([0, *(len(w) + 1 for w in windows[:-1])])
-        owner = np.searchsorted(begins, start, "right") - 1
-        offset = group.column("offset").to_numpy()[owner] + start - begins[owner]
-        if len(start):
-            yield pa.RecordBatch.from_pydict({
-                "context": group.column("context").to_numpy()[owner], "whole": group.column("whole").to_numpy()[owner],
-                "offset": offset, "length": end - start})
+class _Parts(NamedTuple):
+    """Runs of windows in one text, each with the span of bytes that all its windows share."""
+
+    hashes: SpanHashes
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+
+
+def _by_anchor(data: np.ndarray, wanted: pa.Array | None) -> _Parts:
+    hashes, first, count, anchor = _anchor_runs(data)
+    return _Parts(hashes, anchor, anchor + _CONTEXT, first, count)
+
+
+def _by_block(data: np.ndarray, wanted: pa.Array) -> _Parts:
+    """The wanted runs, split by distance to the anchor."""
+    hashes, first, count, anchor = _anchor_runs(data)
+    at = np.searchsorted(first, wanted.field("first").to_numpy())
+    first, end, anchor = first[at], first[at] + count[at], anchor[at]
+    far, near = (anchor - first) // _BLOCK, (anchor - end + 1) // _BLOCK
+    run, step = _each(far - near + 1)
+    start = anchor[run] - (far[run] - step) * _BLOCK  # the block's last window, were the run that long
+    low, high = np.maximum(first[run], start - _BLOCK + 1), np.minimum(end[run], start + 1)
+    return _Parts(hashes, start, start - _BLOCK + 1 + LENGTH, low, high - low)
+
+
+def _by_window(data: np.ndarray, wanted: pa.Array) -> _Parts:
+    run, step = _each(wanted.field("count").to_numpy())
+    window = wanted.field("first").to_numpy()[run] + step
+    return _Parts(SpanHashes(data), window, window + LENGTH, window, np.ones_like(window))
+
+
+def _each(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of the given sizes, the group of each member and its place there."""
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    return group, np.arange(len(group)) - (np.cumsum(sizes) - sizes)[group]
+
+
+def _hashed(split: Callable[[np.ndarray, pa.Array | None], _Parts]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step from texts to the runs that ``split`` finds in them, hashed by shared bytes and as a whole."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, columns = batch.column("key").to_numpy(), [[] for _ in range(5)]
+            wanted = batch.column("wanted") if "wanted" in batch.schema.names else None
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                hashes, start, end, first, count = split(_bytes(text), wanted[i].values if wanted else None)
+                if len(first):
+                    found = (hashes(start, end).view(np.int64), hashes(first, first + count - 1 + LENGTH).view(np.int64),
+                             np.full(len(first), keys[i]), first, count)
+                    for column, values in zip(columns, found, strict=True):
+                        column.append(values)
+            if columns[0]:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(c), pa.int64()) for c in columns], ["context", "whole", "key", "first", "count"])
+
+    return step
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its repeated stretches, and what was removed."""
     for batch in batches:
         size, removed, spans, digests, kept = [], [], [], [], []
-        for text, stretches in zip(batch.column("text").to_pylist(), batch.column("stretches").to_pylist(), strict=True):
+        for text, stretches in zip(batch.column("text").to_pylist(), batch.column("stretches"), strict=True):
             data = _bytes(text)
             change = np.zeros(len(data) + 1, np.int64)
-            if stretches:
-                at = np.array([(s["first"], s["first"] + s["count"] - 1 + LENGTH) for s in stretches])
-                np.add.at(change, at[:, 0], 1)
-                np.add.at(change, at[:, 1], -1)
+            if stretches.is_valid:
+                first, count = (stretches.values.field(c).to_numpy() for c in ("first", "count"))
+                np.add.at(change, first, 1)
+                np.add.at(change, first + count - 1 + LENGTH, -1)
             gone = change[:-1].cumsum() > 0
             left = data[~gone].tobytes()
             size.append(len(data))
@@ -134,6 +141,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _met(found: DataFrame) -> DataFrame:
+    """The runs whose context another run has too; ``mixed`` if the runs of that context are not all equal."""
+    shared = found.groupBy("context").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most")).where("n > 1")
+    shared = saved(shared.drop("n"))  # so that a very common context is joined by many tasks
+    return saved(found.join(shared, "context").select("context", "whole", "key", "first", "count", (F.col("least") != F.col("most")).alias("mixed")))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Each document's UTF-8 bytes without every window of ``LENGTH`` bytes that starts anywhere else too.
 
@@ -143,28 +157,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     an id and a text are repeats of each other.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.col("text").cast("string").alias("text"))
-    found = texts.select("key", "text").mapInArrow(_find_runs, "context long, whole long, key long, first long, count long")
-    shared = found.groupBy("context").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most")).where("n > 1")
-    shared = saved(shared.drop("n"))  # so that a very common context is joined by many tasks
-    met = saved(found.join(shared, "context").select("context", "whole", "key", "first", "count", (F.col("least") != F.col("most")).alias("mixed")))
-
-    borders = met.where("mixed").groupBy("context", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("run"))
-    wanted = borders.select("run.*", "context", "whole").groupBy("key").agg(
-        F.collect_list(F.struct("context", "whole", "first")).alias("wanted"))
-    windows = (
-        texts.join(wanted, "key").select("doc_id", "text", "wanted")  # shuffles the same columns as the last join
-        .mapInArrow(_spread, "context long, whole long, block long, offset long, windows binary")
-        .repartition("context", "block").sortWithinPartitions("context", "block")
-        .mapInArrow(_equal_windows, "context long, whole long, offset long, length long")
-    )
-    at_borders = met.where("mixed").join(windows, ["context", "whole"]).select(
-        "key", (F.col("first") + F.col("offset")).alias("first"), F.col("length").alias("count"))
-    copied = met.where("mixed").join(borders.where("n > 1").select("context", "whole"), ["context", "whole"])
-    stretches = (
-        met.where("not mixed").select("key", "first", "count").union(copied.select("key", "first", "count")).union(at_borders)
-        .distinct().groupBy("key").agg(F.collect_list(F.struct("first", "count")).alias("stretches"))
-    )
+    met = _met(texts.select("key", "text").mapInArrow(_hashed(_by_anchor), _RUNS))
+    repeated, part = met.where("not mixed").select("key", "first", "count"), texts.select("key", "text")
+    for split in (_by_block, _by_window):
+        borders = met.where("mixed").groupBy("context", "whole").agg(
+            F.count("*").alias("n"), F.min(F.struct("key", "first", "count")).alias("run"))
+        copied = met.where("mixed").join(borders.where("n > 1").select("context", "whole"), ["context", "whole"])
+        wanted = borders.select("run.*").groupBy("key").agg(F.collect_list(F.struct("first", "count")).alias("wanted"))
+        part = saved(part.select("key", "text").join(wanted, "key"))
+        met = _met(part.mapInArrow(_hashed(split), _RUNS))
+        repeated = repeated.union(copied.select("key", "first", "count")).union(met.where("not mixed").select("key", "first", "count"))
+    stretches = repeated.distinct().groupBy("key").agg(F.collect_list(F.struct("first", "count")).alias("stretches"))
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType)])
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema.add(name, T.LongType())

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 from lendlake.llm import repeats
@@ -47,3 +48,15 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, None)], "doc_id long, text string")
     assert sorted(r["n_removed"] for r in repeats.without_repeats(docs).collect()) == [0, 500, 500]
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_one_passage_after_many_different_texts(spark):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh ", k=700))
+    texts = ["".join(rng.choices("abcdefgh ", k=rng.randint(100, 400))) + passage for _ in range(300)]
+    found = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found.collect()}
+    assert [got[i] for i in range(len(texts))] == list(plain(texts))
+    # No Python task may be handed all runs of one context, as their number has no bound.
+    plan = found._jdf.queryExecution().toString()
+    assert not re.search(r"MapInArrow[^\n]*\n[\s:+-]*(?:\*\(\d+\) )?Sort \[context", plan)
