@@ -63,6 +63,19 @@ def test_spans_equal_plain_version(spark, tmp_path):
     assert got[8]["spans"] == "social:4:15"
 
 
+def test_account_numbers_end_at_their_country_s_length(spark):
+    # Specimen account numbers from the standard's documentation, in made-up lines.
+    texts = {
+        "DE89370400440532013000 BIC: COBADEFFXXX": "[IBAN] BIC: COBADEFFXXX",
+        "GB82 WEST 1234 5698 7654 32 EUR 500": "[IBAN] EUR 500",
+        "DE89370400440532013000 2024": "[IBAN] 2024",
+        "DE89370400440532013001 2024": "DE89370400440532013001 2024",
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    spans = F.filter(pii.find_spans(F.col("text")), lambda x: x["kind"] == "iban")
+    assert [r[0] for r in docs.select(pii.redact_text(F.col("text"), spans)).collect()] == list(texts.values())
+
+
 def test_redaction_masks_spans_and_keeps_the_rest(spark):
     docs = spark.createDataFrame(
         [(1, "Mail a@b.cc, 1.2.3.4!", "s"), (2, None, None), (3, "ünïcode", "t")], "doc_id long, text string, row string"
