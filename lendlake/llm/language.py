@@ -7,6 +7,7 @@ point the same way, so a text gets the language whose sum over all learned texts
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -21,6 +22,10 @@ DIMENSIONS = 1024
 SEED = 11
 UNKNOWN = "und"
 
+# A text is in none of the languages if its cosine is below this share of what nearly all texts of
+# its closest language and its length reach. Texts of fewer letters are too short to judge.
+LOW_QUANTILE, MARGIN, SHORT = 0.01, 0.5, 32
+
 _BATCH_TEXTS, _BATCH_CHARS, _BATCH_GRAMS = 256, 1 << 20, 4096
 
 
@@ -146,15 +151,37 @@ def predict(text: Column, profiles: Profiles) -> Column:
     return run(text)
 
 
+def _size(text: Column) -> Column:
+    """The number of binary digits of the text's number of letters."""
+    return F.length(F.bin(F.length(F.regexp_replace(text, r"\P{L}+", ""))))
+
+
+def _least_scores(docs: DataFrame, profiles: Profiles) -> Column:
+    """For each language, the least score of a text in it, by ``_size``.
+
+    Sizes without labelled texts take the score of the next smaller size, as scores grow with length.
+    """
+    found = docs.select("lang", _size(docs["text"]).alias("size"), predict(docs["text"], profiles).alias("found"))
+    rows = found.where("lang = found.lang").groupBy("lang", "size").agg(
+        F.percentile_approx("found.score", LOW_QUANTILE, 10_000).alias("low")).collect()
+    least = {name: [0.0] * 33 for name in profiles.languages}
+    for row in sorted(rows, key=lambda r: r["size"]):
+        if row["size"] >= SHORT.bit_length():
+            least[row["lang"]][row["size"]:] = [MARGIN * row["low"]] * (33 - row["size"])
+    return F.from_json(F.lit(json.dumps(least)), "map<string,array<double>>")
+
+
 def recognised(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages.
 
-    Rejected are texts without letters and texts that are no closer to any language than chance
-    would have them, which is one over the root of the number of dimensions.
+    Rejected are texts without letters, and texts that are much further from every language than
+    the rows of ``docs`` that are labelled with it (``lang``) and about as long.
     """
+    least = _least_scores(docs, profiles)
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     found = docs.select(row, predict(docs["text"], profiles).alias("found"))
-    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") > DIMENSIONS**-0.5)).select("row.*")
+    enough = F.col("found.score") >= least[F.col("found.lang")][_size(F.col("row.text"))]
+    return found.where((F.col("found.lang") != UNKNOWN) & enough).select("row.*")
 
 
 def _fold(doc_id: Column) -> Column:

@@ -40,6 +40,18 @@ def test_score_of_a_text_does_not_depend_on_its_batch(spark):
     assert alone["lang"] == together["lang"] and abs(alone["score"] - together["score"]) < 1e-6
 
 
+def test_texts_in_other_languages_are_left_out(spark):
+    rows = [r for r in made_up(400, 3)]
+    others = ["Tämä talo on vanha ja sen katto vuotaa, mutta me asumme täällä mielellämme, koska metsä ja tie ovat lähellä. " * 3,
+              "Wszystkie drogi prowadzą do miasta, gdzie mieszka teraz moja siostra i jej mąż oraz ich dzieci. " * 3]
+    rows += [(1000 + i, text, None) for i, text in enumerate([*others, "Hyvä on", "the house and water " * 9])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language.fit(docs)
+    scores = docs.where("doc_id in (1000, 1001)").select(language.predict(F.col("text"), profiles)["score"]).collect()
+    assert all(r[0] > language.DIMENSIONS**-0.5 for r in scores)  # closer than chance, and yet foreign
+    assert {r["doc_id"] for r in language.recognised(docs, profiles).collect()} == {r[0] for r in rows} - {1000, 1001}
+
+
 def test_nothing_learned(spark, tmp_path):
     spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     assert language.document_languages(spark, str(tmp_path)).first()["lang_pred"] == "und"
