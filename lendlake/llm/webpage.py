@@ -37,6 +37,12 @@ APART_NAMES = re.compile(
     r"nav\w*|menu\w*|breadcrumbs?|sidebar|side-bar|footer|masthead|site-header|page-header|toolbar|pagination|pager|"
     r"comments?|commentlist|disqus|respond|repl(?:y|ies)|discussion|share|sharing|social|related|recommend\w*|"
     r"newsletter|subscribe|signup|login|search|widget|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+# Words that tell of a page's state or layout, such as has-sidebar or comments-open, not of the element itself.
+STATE_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed)(?!\S)", re.I)
+# Notices and discussions stay apart however long they are.
+NEVER_ARTICLE = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|cookies?|consent|gdpr|notice|popup|modal|overlay|comments?|commentlist|"
+    r"disqus|respond|repl(?:y|ies)|discussion)(?:$|[\s_-])", re.I)
 ARTICLE_NAMES = re.compile(r"(?:^|\s)(?:main|article|articlebody|article-body|post-content|entry-content)(?:$|\s)", re.I)
 
 SMOOTHING = 2  # blocks on either side
@@ -45,7 +51,7 @@ MAX_DEPTH = 512  # elements nested deeper count as siblings, as in browsers
 
 
 class _Element:
-    __slots__ = ("apart", "article", "depth", "parent", "path", "tag")
+    __slots__ = ("apart", "article", "depth", "named", "never", "parent", "path", "tag")
 
     def __init__(self, tag: str, names: str, parent: _Element | None):
         self.tag, self.parent = tag, parent
@@ -53,10 +59,14 @@ class _Element:
         self.depth = parent.depth + 1 if parent else 0
         inside = parent is not None and parent.article
         self.article = inside or tag in ("article", "main") or bool(names and ARTICLE_NAMES.search(names))
+        names = STATE_NAMES.sub("", names)
+        named = tag not in ("html", "body", "article", "main") and bool(names and APART_NAMES.search(names))
         self.apart = (
-            parent is not None and parent.apart or tag in APART or tag == "header" and not inside
-            or tag not in ("html", "body", "article", "main") and bool(names and APART_NAMES.search(names))
+            parent is not None and parent.apart or tag in APART or tag == "header" and not inside or named and tag in INLINE
         )
+        # The innermost element around the text that only its names set apart; the whole page decides on it.
+        self.named: _Element | None = self if named else parent and parent.named
+        self.never = named and bool(NEVER_ARTICLE.search(names))
 
 
 class _Blocks(HTMLParser):
@@ -134,6 +144,37 @@ class _Blocks(HTMLParser):
                 self.links += len(data)
 
 
+def _without_named(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside elements that their names set apart.
+
+    Names may also describe the layout around an article. An element is therefore not set apart if
+    it holds the page's main element or most of its text.
+    """
+    size: dict[_Element, int] = defaultdict(int)
+    total, around_main = 0, set()
+    for element, text, links in blocks:
+        own = max(0, len(text) - 2 * links)
+        total += own
+        if element.named:
+            in_main = False
+            for e in _chain(element):
+                in_main |= e.tag == "main"
+                if e.named is e:
+                    size[e] += own
+                    if in_main:
+                        around_main.add(e)
+    layout = {e for e, n in size.items() if e in around_main or 2 * n > total and not e.never}
+
+    def stays(element: _Element | None) -> bool:
+        while element and element.named:
+            if element.named not in layout:
+                return False
+            element = element.named.parent
+        return True
+
+    return [b for b in blocks if stays(b[0])]
+
+
 def _ratios(blocks: list[tuple[_Element, str, int]]) -> list[float]:
     """The fused ratio of each block's path: mean text length times mean punctuation, smoothed."""
     chars, marks, count = defaultdict(float), defaultdict(float), defaultdict(int)
@@ -189,7 +230,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.finish_block()
-    blocks = parser.blocks
+    blocks = _without_named(parser.blocks)
     ratios = _ratios(blocks)
     level = LEVEL * sum(ratios) / max(1, len(ratios))
     weights = [r * len(text) if r >= level else 0.0 for r, (_, text, _) in zip(ratios, blocks, strict=True)]

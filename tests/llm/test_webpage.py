@@ -23,6 +23,14 @@ def test_article_is_kept_and_the_rest_left_out():
             assert webpage.main_text(page) == "\n\n".join(STORY)
 
 
+def test_names_of_the_layout_do_not_hide_the_article():
+    aside = "<div class=sidebar><p>Other news, in short.</p></div><div id=comments><p>Great, thanks, bye.</p></div>"
+    for name in ("has-sidebar", "no-sidebar", "content with-sidebar", "comments-open", "sidebar-layout", "widget"):
+        for tag in ("article", "main", "div"):
+            page = f"<body><div class='{name}'><{tag}>{BODIES[0]}</{tag}>{aside}</div><footer>&copy; us</footer></body>"
+            assert webpage.main_text(page) == "\n\n".join(STORY), (name, tag)
+
+
 def test_odd_pages(spark, tmp_path):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p>a &lt;b&gt; &#233;"), (4, "u", "<<a <b></i></p>" * 50),
             (5, "u", "<div>" * 60000 + "deep" + "</div>" * 10), (6, "u", "<article><p>" + "word " * 100000)]
