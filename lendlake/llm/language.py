@@ -23,8 +23,8 @@ SEED = 11
 UNKNOWN = "und"
 
 # A text is in none of the languages if its cosine is below this share of what nearly all texts of
-# its closest language and its length reach. Texts of fewer letters are too short to judge.
-LOW_QUANTILE, MARGIN, SHORT = 0.01, 0.5, 32
+# its closest language and its length reach.
+LOW_QUANTILE, MARGIN = 0.01, 0.5
 
 _BATCH_TEXTS, _BATCH_CHARS, _BATCH_GRAMS = 256, 1 << 20, 4096
 
@@ -162,12 +162,12 @@ def _least_scores(docs: DataFrame, profiles: Profiles) -> Column:
     Sizes without labelled texts take the score of the next smaller size, as scores grow with length.
     """
     found = docs.select("lang", _size(docs["text"]).alias("size"), predict(docs["text"], profiles).alias("found"))
-    rows = found.where("lang = found.lang").groupBy("lang", "size").agg(
-        F.percentile_approx("found.score", LOW_QUANTILE, 10_000).alias("low")).collect()
+    # The condition is in the aggregate, as a filter would have Spark predict once more.
+    right = F.when(F.col("lang") == F.col("found.lang"), F.col("found.score"))
+    rows = found.groupBy("lang", "size").agg(F.percentile_approx(right, LOW_QUANTILE, 10_000).alias("low")).collect()
     least = {name: [0.0] * 33 for name in profiles.languages}
-    for row in sorted(rows, key=lambda r: r["size"]):
-        if row["size"] >= SHORT.bit_length():
-            least[row["lang"]][row["size"]:] = [MARGIN * row["low"]] * (33 - row["size"])
+    for row in sorted((r for r in rows if r["low"] is not None), key=lambda r: r["size"]):
+        least[row["lang"]][row["size"]:] = [MARGIN * row["low"]] * (33 - row["size"])
     return F.from_json(F.lit(json.dumps(least)), "map<string,array<double>>")
 
 
