@@ -6,8 +6,9 @@ so every job is a function of the sources and of what is stored, and can be
 rerun after a stop with the same result.
 
 * full build: compute every row and replace the whole table;
-* refresh: compute the rows of the last three days (states and running totals
-  still come from all history) and replace only those day partitions;
+* refresh: compute the rows of the last three days and replace only those day
+  partitions. Totals and balances of positions come from their stored state
+  before these days, which is rolled forward by the days since;
 * backfill: the same for a chosen range of days.
 """
 
@@ -135,27 +136,61 @@ def compute(ctx: Context, name: str, window: tuple[dt.date, dt.date] | None = No
         actions = L.lending_actions(events, legacy, dim)
         legs = L.transfer_legs(transfers, dim)
         prices = src.price_feeds.where(_time_window("timestamp", window))
-        since = window[0] if window else None
-        lookups = L.ledger_lookups(prices, src.account_states, ctx.run_date, since)
+        statuses = L.emode_on_days(src.account_states, L.active_days(actions, legs))
+        lookups = L.LedgerLookups(L.minute_prices(prices), statuses)
         info = info.where(_in_window(F.col("day"), window))
         return L.build_ledger(actions, legs, info, lookups, ctx.run_date)
     if name == "daily_user_stats":
+        ledger, events, fees, opening = ctx.stored("all_user_transactions"), src.protocol_events, src.borrower_fees, None
+        if window:
+            opening = _opening_state(ctx, window[0])
+            ledger = ledger.where(F.col("evt_block_date").between(F.lit(window[0]), F.lit(window[1])))
+            events = events.where(_time_window("evt_block_time", window))
+            fees = fees.where((F.col("day") <= F.lit(window[1])) & (F.col("next_update_day").isNull() | (F.col("next_update_day") > F.lit(window[0]))))
         return P.build_daily_user_stats(
-            ctx.stored("all_user_transactions"),
+            ledger,
             ctx.stored("daily_market_info"),
             dim,
-            src.protocol_events,
-            src.borrower_fees,
+            events,
+            fees,
             src.membership_events,
             src.account_states,
             src.multisig_wallets,
             ctx.run_date,
             window_start=window[0] if window else None,
             window_end=window[1] if window else None,
+            opening=opening,
         ).where(_in_window(F.col("day"), window))
     raise ValueError(f"unknown table {name}")
 
 
+def _opening_state(ctx: Context, first: dt.date) -> DataFrame:
+    """The state of all positions before ``first``: the latest one stored, with the days since.
+
+    Borrows and repays that arrived late count from their own day on, however old. The result is
+    stored for the next refresh, unless a later state is there.
+    """
+    known = ctx.store.state_days()
+    as_of = max((d for d in known if d < first), default=None)
+    day, ledger = F.col("evt_block_date"), ctx.stored("all_user_transactions").where("user is not null")
+    events = ctx.src.protocol_events.where((day < F.lit(first)) & F.col("event_name").isin("Borrow", "RepayBorrow"))
+    state = arrived = None
+    if as_of:
+        stored = ctx.store.read_state(as_of)
+        arrived = stored.agg(F.max("arrived")).first()[0]
+        state, ledger = stored.drop("arrived"), ledger.where(day > F.lit(as_of))
+        since = F.col("evt_block_time") >= F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())).cast("timestamp")
+        events = events.where(since | (F.col("ingested_at") >= F.lit(arrived)) if arrived else F.lit(True))
+    latest = events.agg(F.max("ingested_at")).first()[0]
+    arrived = max(filter(None, (arrived, latest)), default=None)
+    rolled = P.rolled_state(state, P.user_daily_flows(ledger.where(day < F.lit(first))), events, ctx.dim)
+    before = first - dt.timedelta(days=1)
+    if any(d >= before for d in known):
+        return rolled
+    ctx.store.write_state(rolled.withColumn("arrived", F.lit(arrived).cast("timestamp")), before)
+    return ctx.store.read_state(before) if before in ctx.store.state_days() else rolled
+
+
 def _ensure_upstream(ctx: Context, name: str) -> None:
     needs = {
         "daily_market_stats": ("daily_market_info",),
@@ -170,6 +205,8 @@ def _ensure_upstream(ctx: Context, name: str) -> None:
 def build_full(ctx: Context, name: str) -> DataFrame:
     """Full build of one table, replacing any stored copy; returns the stored table."""
     _ensure_upstream(ctx, name)
+    if name == "all_user_transactions":
+        ctx.store.forget_states(dt.date.min)
     ctx.store.write_full(compute(ctx, name), name)
     return ctx.stored(name)
 
@@ -185,6 +222,8 @@ def replace_window(ctx: Context, name: str, window: tuple[dt.date, dt.date]) ->
     compute(ctx, name, window).write.parquet(staging)
     staged = ctx.spark.read.schema(output_schema(name)).parquet(staging)
     days = _days(name, staged)
+    if name == "all_user_transactions":
+        ctx.store.forget_states(window[0])
     ctx.store.replace_days(staged, name)
     ctx.store.discard(staging)
     return days

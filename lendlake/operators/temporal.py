@@ -10,11 +10,15 @@ key instead, so its cost grows with the rows alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def validity_intervals(df: DataFrame, keys: Sequence[str], day: str = "day", out: str = "next_update_day") -> DataFrame:
@@ -34,19 +38,66 @@ def latest_open(
     again. ``order`` decides between intervals of equal start. A NULL end is
     open; intervals without a start, and empty ones, never apply.
 
-    The intervals of one key are compared with each other, so this is for
-    statuses that change rarely, not for events.
+    Keys whose intervals follow one another, nearly all of them, are resolved
+    by one window. Only the intervals of the other keys go through a sweep with
+    a stack. Both take one sorted pass.
     """
+    rank = [F.col(f"order{i}").asc_nulls_first() for i in range(len(order))]
     spans = df.select(
         *keys, F.col(start).alias("start"), F.col(end).alias("end"), state.alias("state"),
-        F.struct(F.col(start), *order).alias("rank"),
+        *[o.alias(f"order{i}") for i, o in enumerate(order)],
     ).where(F.col("start").isNotNull() & (F.col("end").isNull() | (F.col("start") < F.col("end"))))
-    edges = spans.select(*keys, F.col("start").alias("at")).union(spans.select(*keys, "end")).where("at IS NOT NULL").distinct()
-    best = (
-        edges.join(spans, list(keys)).where((F.col("start") <= F.col("at")) & (F.col("end").isNull() | (F.col("at") < F.col("end"))))
-        .groupBy(*keys, "at").agg(F.max_by("state", "rank").alias("state"))
-    )
-    return edges.join(best, [*keys, "at"], "left")
+    w = Window.partitionBy(*keys).orderBy("start", *rank)
+    meets_next = F.col("next").isNotNull() & (F.col("end").isNull() | (F.col("end") > F.col("next")))
+    spans = spans.withColumn("next", F.lead("start").over(w)).withColumn("overlaps", F.max(meets_next).over(Window.partitionBy(*keys)))
+
+    apart = spans.where(~F.col("overlaps"))
+    gap = F.col("end").isNotNull() & (F.col("next").isNull() | (F.col("end") < F.col("next")))
+    nothing = F.lit(None).cast(spans.schema["state"].dataType)
+    edges = F.array(F.struct(F.col("start").alias("at"), "state"), F.when(gap, F.struct(F.col("end").alias("at"), nothing.alias("state"))))
+    plain = apart.select(*keys, F.explode(F.array_compact(edges)).alias("edge")).select(*keys, "edge.at", "edge.state")
+
+    nested = spans.where("overlaps").repartition(*keys).sortWithinPartitions(*keys, "start", *rank).select(*keys, "start", "end", "state")
+    schema = StructType([spans.schema[k] for k in keys])
+    schema.add("at", spans.schema["start"].dataType).add("state", spans.schema["state"].dataType)
+    return plain.union(nested.mapInArrow(_sweep(list(keys), schema), schema))
+
+
+def _sweep(keys: list[str], schema: StructType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step from sorted intervals to the states that apply, with a stack of the intervals still open."""
+
+    def resolved(rows: Iterator[dict]) -> Iterator[tuple]:
+        for _, spans in groupby(rows, key=lambda r: tuple(r[k] for k in keys)):
+            stack: list[dict] = []
+            last: dict | None = None
+
+            def close(until) -> Iterator[dict]:
+                """Leave the intervals that end before ``until``; what is below applies again."""
+                while stack and stack[-1]["end"] is not None and (until is None or stack[-1]["end"] <= until):
+                    at = stack.pop()["end"]
+                    while stack and stack[-1]["end"] is not None and stack[-1]["end"] <= at:
+                        stack.pop()
+                    yield (stack[-1] if stack else dict.fromkeys(keys)) | {"at": at, "state": stack[-1]["state"] if stack else None}
+
+            for span in spans:
+                key = {k: span[k] for k in keys}
+                for edge in (*close(span["start"]), span | {"at": span["start"]}):
+                    if last and last["at"] != edge["at"]:
+                        yield last
+                    last = edge | key
+                stack.append(span)
+            for edge in close(None):
+                if last["at"] != edge["at"]:
+                    yield last
+                last = edge | key
+            yield last
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = resolved(row for batch in batches for row in batch.to_pylist())
+        while part := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_pylist([{c: r[c] for c in schema.names} for r in part], to_arrow_schema(schema))
+
+    return run
 
 
 @dataclass(frozen=True)

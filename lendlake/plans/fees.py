@@ -8,71 +8,97 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.scalars import scale_units
-from lendlake.operators.temporal import Lookup, asof_lookup
+from lendlake.operators.temporal import Lookup, asof_lookup, date_spine
 from lendlake.plans import markets as M
+from lendlake.plans import supply as S
+from lendlake.plans.positions import user_borrow_balances
 from lendlake.sources.tables import Sources
 
 BORROWER = ("chain", "contract_address", "borrower")
+MARKET = {"blockchain": "chain", "vtoken_address": "contract_address"}
 FEES = ("interest_paid", "interest_paid_usd", "reserve_fee_usd", "liquidation_fee_usd")
 
 
-def daily_debts(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
-    """Per borrower, market and day: debt before the first and after the last event, and flows.
+def borrow_rates(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
+    """Interest accrued by each market per day, as a share of its borrows (NULL without borrows)."""
+    rate = F.when(F.col("token_borrows") > 0, F.col("interest_tokens") / F.col("token_borrows"))
+    return S.daily_accruals(protocol_events, dim).select(*M.MARKET_KEYS, "day", rate.alias("borrow_rate"))
 
-    Copies of an event, and events that two decoders report, count once: two
-    real events of one transaction differ in the debt that they leave.
+
+def debts_by_day(src: Sources, dim: DataFrame, run_date: dt.date) -> DataFrame:
+    """Each borrower's debt at the start of every day on which something is owed.
+
+    Debts are carried from the last day with a borrow or repay, and before the
+    first such day from ``opening_debts``.
     """
-    events = M.of_markets(
-        protocol_events.where(F.col("event_name").isin("Borrow", "RepayBorrow") & F.col("account").isNotNull()),
-        dim, cols=["underlying_token_decimals"],
-    )
-    once = events.groupBy(
-        "chain", "contract_address", F.col("account").alias("borrower"), F.col("evt_block_date").alias("day"),
-        "evt_tx_hash", "event_name", "amount", "account_borrows", "underlying_token_decimals",
-    ).agg(F.min(F.struct("evt_block_time", "evt_index")).alias("at"))
-    amount, debt = (scale_units(c, "underlying_token_decimals") for c in ("amount", "account_borrows"))
-    signed = F.when(F.col("event_name") == "Borrow", amount).otherwise(-amount)
-    return once.groupBy(*BORROWER, "day").agg(
-        F.min_by(debt - signed, "at").alias("opening"), F.max_by(debt, "at").alias("closing"), F.sum(signed).alias("flow")
-    )
+    changes = user_borrow_balances(src.protocol_events, dim).where("user is not null").select(
+        F.col("blockchain").alias("chain"), F.col("vtoken_address").alias("contract_address"), F.col("user").alias("borrower"),
+        "day", F.col("borrow_balance").alias("debt"), F.lit(False).alias("opening"))
+    opening = M.of_markets(src.table("opening_debts"), dim, cols=["underlying_token_decimals"]).groupBy(*BORROWER).agg(
+        F.max(F.struct("day", scale_units("account_borrows", "underlying_token_decimals").alias("debt"))).alias("last"))
+    changes = changes.union(opening.select(*BORROWER, "last.day", "last.debt", F.lit(True)))
+    borrower = Window.partitionBy(*BORROWER)
+    first = F.min(F.when(~F.col("opening"), F.col("day"))).over(borrower)
+    changes = changes.withColumn("first", first).where(~F.col("opening") | F.col("first").isNull() | (F.col("day") < F.col("first")))
+    until = F.least(F.coalesce(F.lead("day").over(borrower.orderBy("day")), F.lit(run_date)), F.lit(run_date))
+    owed = changes.withColumn("until", until).where("debt != 0").withColumnRenamed("day", "since")
+    return date_spine(owed, F.date_add("since", 1), F.col("until")).select(*BORROWER, "day", "debt")
 
 
 def borrower_fees(src: Sources, run_date: dt.date) -> DataFrame:
-    """Fees per borrower, market and day with activity, and their running totals.
+    """Fees per borrower, market and day, and their running totals.
 
-    Interest is what the debt grew by since the borrower's last active day
-    beyond what was borrowed and repaid, 0 at least. It is valued at the day's
-    price (NULL without one), and the reserve factor in force gives the
-    protocol's share. ``next_update_day`` ends each row's validity.
+    A day's interest is the debt at its start times the market's borrow rate.
+    It is valued at the day's price (NULL without one), and the reserve factor
+    in force gives the protocol's share. Days without interest or liquidation
+    fee have no row. ``next_update_day`` ends each row's validity.
     """
     dim = M.dimension(src)
-    w = Window.partitionBy(*BORROWER).orderBy("day")
-    debts = daily_debts(src.protocol_events.where(F.col("evt_block_date") <= F.lit(run_date)), dim)
-    before = F.coalesce(F.lag("closing").over(w), F.col("opening"))
-    interest = debts.select(
-        *BORROWER, "day", F.greatest(F.col("closing") - before - F.col("flow"), F.lit(0.0)).alias("interest_paid")
-    )
-    liquidated = src.liquidations.where(F.col("evt_block_date") <= F.lit(run_date)).groupBy(
+    keys = ["chain", "contract_address"]
+    rates = borrow_rates(src.protocol_events, dim).where("borrow_rate != 0").withColumnsRenamed(MARKET)
+    interest = debts_by_day(src, dim, run_date).join(rates, [*keys, "day"]).select(
+        *BORROWER, "day", (F.col("debt") * F.col("borrow_rate")).alias("interest_paid"))
+    liquidations = src.liquidations.where((F.col("evt_block_date") <= F.lit(run_date)) & F.col("borrower").isNotNull())
+    liquidated = M.of_markets(liquidations, dim, address="vtoken_address").groupBy(
         "chain", F.col("vtoken_address").alias("contract_address"), "borrower", F.col("evt_block_date").alias("day")
     ).agg(F.sum("liquidation_protocol_fee_usd").alias("liquidation_fee_usd"))
-    rows = interest.join(liquidated, [*BORROWER, "day"], "full")
+    rows = interest.join(liquidated, [*BORROWER, "day"], "full").select(
+        *BORROWER, "day", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("interest_paid", "liquidation_fee_usd")]
+    ).where("interest_paid != 0 or liquidation_fee_usd != 0")
 
-    prices = M.daily_prices(dim, src.price_feeds, run_date).withColumnsRenamed(
-        {"blockchain": "chain", "vtoken_address": "contract_address"})
+    # Prices and reserve factors are looked up by market and day, so that the borrowers of a busy market are never sorted together.
     factors = M.reserve_factor_history(src.param_events, dim, intervals=False)
-    keys = ["chain", "contract_address"]
-    # One row per market and day, so that the borrowers of a busy market are never sorted together.
-    market_days = asof_lookup(
-        rows.select(*keys, "day").distinct(), keys, "day",
-        [Lookup(factors, "day", ["reserve_factor"], keys=["blockchain", "vtoken_address"])],
-    ).join(prices, [*keys, "day"], "left")
+    prices = M.daily_prices(dim, src.price_feeds, run_date).withColumnsRenamed(MARKET)
+    values = asof_lookup(
+        prices.select(*keys, "day", "price"), keys, "day", [Lookup(factors, "day", ["reserve_factor"], keys=["blockchain", "vtoken_address"])])
     usd = F.col("interest_paid") * F.col("price")
-    valued = rows.join(market_days, [*keys, "day"], "left").select(
-        *BORROWER, "day", F.coalesce("interest_paid", F.lit(0.0)).alias("interest_paid"),
-        usd.alias("interest_paid_usd"), (usd * F.col("reserve_factor")).alias("reserve_fee_usd"),
-        F.coalesce("liquidation_fee_usd", F.lit(0.0)).alias("liquidation_fee_usd"),
-    )
-    return valued.select(
+    w = Window.partitionBy(*BORROWER).orderBy("day")
+    return rows.join(values, [*keys, "day"], "left").select(
+        *BORROWER, "day", "interest_paid", usd.alias("interest_paid_usd"), (usd * F.col("reserve_factor")).alias("reserve_fee_usd"),
+        "liquidation_fee_usd",
+    ).select(
         *BORROWER, "day", F.lead("day").over(w).alias("next_update_day"), *FEES,
         *[F.coalesce(F.sum(c).over(w), F.lit(0.0)).alias(f"cum_{c}") for c in FEES],
     )
+
+
+def reconciled(computed: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Two tables of borrower fees side by side, per market, month and kind of fee.
+
+    Borrowers count as only on one side if they paid a fee of the kind there in the month and none on the other.
+    """
+    sides = [
+        rows.select(*BORROWER, F.trunc("day", "month").alias("month"), F.explode(F.array(*[
+            F.struct(F.lit(fee).alias("fee"), F.coalesce(fee, F.lit(0.0)).alias(side)) for fee in FEES])).alias("x"))
+        .select(*BORROWER, "month", "x.*").groupBy(*BORROWER, "month", "fee").agg(
+            F.sum(side).alias(side), F.max(F.col(side) > 0).alias(f"{side}_any"))
+        for side, rows in (("computed", computed), ("recorded", recorded))
+    ]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*BORROWER, "month", "fee").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("computed", "recorded")],
+        *[F.coalesce(F.max(f"{c}_any"), F.lit(False)).alias(f"{c}_any") for c in ("computed", "recorded")])
+    return both.groupBy("chain", "contract_address", "month", "fee").agg(
+        F.sum("computed").alias("computed"), F.sum("recorded").alias("recorded"),
+        (F.sum("computed") - F.sum("recorded")).alias("difference"),
+        F.count_if(F.col("computed_any") & ~F.col("recorded_any") & F.col("borrower").isNotNull()).alias("only_computed"),
+        F.count_if(F.col("recorded_any") & ~F.col("computed_any") & F.col("borrower").isNotNull()).alias("only_recorded"))

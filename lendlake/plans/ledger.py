@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -178,68 +179,75 @@ def _emode_columns(rows: DataFrame, found: bool) -> list:
 
 @dataclass(frozen=True)
 class LedgerLookups:
-    """Static lookup tables of the ledger: minute prices and e-mode intervals."""
+    """Static lookup tables of the ledger: minute prices and e-mode statuses.
+
+    Statuses are listed by user and day. ``emode_late`` has those still open after the last listed day.
+    """
 
     minute: DataFrame
     emode_by_day: DataFrame
-    emode_late: DataFrame
+    emode_late: DataFrame | None = None
+
+
+_STATUS = ("block_number AS e_start", "end_block AS e_end", "emode_flag", "pool_id", "pool_name")
+
+
+def active_days(*rows: DataFrame) -> DataFrame:
+    """The days with actions or transfers of each user on chains that have an e-mode."""
+    found = [r.where(F.col("chain").isin(*C.EMODE_CHAINS)).select("user", utc_day("evt_block_time").alias("e_day")) for r in rows]
+    return reduce(DataFrame.union, found).distinct()
+
+
+def emode_on_days(account_states: DataFrame, days: DataFrame) -> DataFrame:
+    """E-mode ranges that touch the given days of their user, listed by user and day.
+
+    Only days that are asked for get rows, however long a status has been open.
+    """
+    within = (F.col("first_day") <= F.col("e_day")) & (F.col("last_day").isNull() | (F.col("e_day") <= F.col("last_day")))
+    return emode_intervals(account_states).join(days, "user").where(within).selectExpr("user AS e_user", "e_day", *_STATUS)
 
 
 def emode_tables(account_states: DataFrame, horizon: dt.date, since: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
-    """E-mode ranges listed per (user, day) from ``since`` up to ``horizon``, and those still open after it."""
+    """E-mode ranges listed for every day from ``since`` up to ``horizon``, and those still open after it.
+
+    For streams, which can't know the days of their rows beforehand.
+    """
     iv = emode_intervals(account_states)
     start = F.greatest("first_day", F.lit(since)) if since else F.col("first_day")
     until = F.least(F.coalesce("last_day", F.lit(horizon)), F.lit(horizon))
-    payload = [
-        F.col("block_number").alias("e_start"),
-        F.col("end_block").alias("e_end"),
-        "emode_flag",
-        "pool_id",
-        "pool_name",
-    ]
-    by_day = iv.where(until >= start).select(
-        F.col("user").alias("e_user"), F.explode(F.sequence(start, until)).alias("e_day"), *payload
-    )
-    late = iv.where(F.col("last_day").isNull() | (F.col("last_day") > F.lit(horizon))).select(
-        F.col("user").alias("e_user"), *payload
-    )
+    by_day = iv.where(until >= start).withColumn("e_day", F.explode(F.sequence(start, until))).selectExpr("user AS e_user", "e_day", *_STATUS)
+    late = iv.where(F.col("last_day").isNull() | (F.col("last_day") > F.lit(horizon))).selectExpr("user AS e_user", *_STATUS)
     return by_day, late
 
 
-def ledger_lookups(
-    price_feeds: DataFrame, account_states: DataFrame, horizon: dt.date, since: dt.date | None = None
-) -> LedgerLookups:
-    """Build the ledger's static lookups, for rows dated ``since`` or later (a stream builds them once per run)."""
-    by_day, late = emode_tables(account_states, horizon, since)
-    return LedgerLookups(minute_prices(price_feeds), by_day, late)
+def ledger_lookups(price_feeds: DataFrame, account_states: DataFrame, horizon: dt.date) -> LedgerLookups:
+    """The lookups of a stream, which builds them once per run."""
+    return LedgerLookups(minute_prices(price_feeds), *emode_tables(account_states, horizon))
 
 
-def tag_emode_by_block(rows: DataFrame, tables: tuple[DataFrame, DataFrame], horizon: dt.date) -> DataFrame:
+def tag_emode_by_block(rows: DataFrame, by_day: DataFrame, late: DataFrame | None, horizon: dt.date) -> DataFrame:
     """Attach the e-mode status in force at each row's block (bnb rows only).
 
-    Intervals are listed on every day they touch, up to ``horizon`` for open
-    ones, and rows join them on (user, day) with the block range as a residual;
-    because intervals never overlap, a row matches at most once. Keying on the
-    day as well as the user spreads a very active account over many tasks, and
-    the table is built from the status rows alone, so the join also works on a
-    stream. Rows dated after ``horizon`` (a run date earlier than the data) are
-    matched on user against the intervals still open then. ``tables`` are those
-    of :func:`emode_tables`.
+    Statuses are listed by user and day, and rows join them on both with the
+    block range as a residual; because ranges never overlap, a row matches at
+    most once. Keying on the day as well as the user spreads a very active
+    account over many tasks. With ``late``, rows dated after ``horizon`` are
+    matched on user against the statuses still open then.
     """
-    by_day, late = tables
     is_emode_chain = F.col("chain").isin(*C.EMODE_CHAINS)
     b = F.col("evt_block_number")
+    same_user = is_emode_chain & (F.col("user") == F.col("e_user"))
     in_range = (F.col("e_start") <= b) & (F.col("e_end").isNull() | (b < F.col("e_end")))
+
+    def on_day(part: DataFrame) -> DataFrame:
+        found = part.join(by_day, same_user & (F.col("evt_block_date") == F.col("e_day")) & in_range, "left")
+        return found.select(*_emode_columns(rows, True))
+
+    if late is None:
+        return on_day(rows)
     after = F.lit(dt.datetime.combine(horizon + dt.timedelta(days=1), dt.time())).cast("timestamp")
-    head = rows.where(F.col("evt_block_time") < after).join(
-        by_day,
-        is_emode_chain & (F.col("user") == F.col("e_user")) & (F.col("evt_block_date") == F.col("e_day")) & in_range,
-        "left",
-    )
-    tail = rows.where(F.col("evt_block_time") >= after).join(
-        late, is_emode_chain & (F.col("user") == F.col("e_user")) & in_range, "left"
-    )
-    return head.select(*_emode_columns(rows, True)).unionByName(tail.select(*_emode_columns(rows, True)))
+    tail = rows.where(F.col("evt_block_time") >= after).join(late, same_user & in_range, "left")
+    return on_day(rows.where(F.col("evt_block_time") < after)).unionByName(tail.select(*_emode_columns(rows, True)))
 
 
 def build_ledger(
@@ -253,7 +261,7 @@ def build_ledger(
 
     Market attributes, the exchange rate and the day price come from the market
     day. The USD price is the minute price of the underlying token, else the
-    day price. ``lookups`` are those of :func:`ledger_lookups`.
+    day price.
     """
     rows = actions.unionByName(legs, allowMissingColumns=True).withColumn(
         "evt_block_date", utc_day("evt_block_time")
@@ -305,5 +313,5 @@ def build_ledger(
         price.alias("price"),
         "exchange_rate",
     )
-    return tag_emode_by_block(priced, (lookups.emode_by_day, lookups.emode_late), run_date).select(*LEDGER_COLUMNS)
+    return tag_emode_by_block(priced, lookups.emode_by_day, lookups.emode_late, run_date).select(*LEDGER_COLUMNS)
 

@@ -18,6 +18,7 @@ position per listed market, so the fan-out is bounded by the market list.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,28 +97,29 @@ def user_supply_balances(flows: DataFrame) -> DataFrame:
     return validity_intervals(rows, POSITION)
 
 
-def user_borrow_balances(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
-    """Closing reported debt per position on each day with a borrow or repay.
+def _daily_debts(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
+    """The debt after each position's last borrow or repay of a day, with the event's place in time.
 
-    The day's last event (by time, then event index) wins; the value is an
-    aggregate (``max_by``), combined map-side for very active accounts.
+    It is an aggregate that Spark combines map-side for very active accounts.
+    Of events at one place, the greatest debt counts.
     """
     ev = of_markets(
         protocol_events.where(F.col("event_name").isin("Borrow", "RepayBorrow")),
         dim,
         cols=["underlying_token_decimals"],
     )
-    daily = ev.groupBy(
+    debt = F.struct("evt_block_time", "evt_index", scale_units("account_borrows", "underlying_token_decimals").alias("borrow_balance"))
+    return ev.groupBy(
         F.col("chain").alias("blockchain"),
         F.col("account").alias("user"),
         F.col("contract_address").alias("vtoken_address"),
         F.col("evt_block_date").alias("day"),
-        "underlying_token_decimals",
-    ).agg(F.max_by("account_borrows", F.struct("evt_block_time", "evt_index")).alias("raw"))
-    rows = daily.select(
-        *POSITION, "day", scale_units("raw", "underlying_token_decimals").alias("borrow_balance")
-    )
-    return validity_intervals(rows, POSITION)
+    ).agg(F.max(debt).alias("debt"))
+
+
+def user_borrow_balances(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
+    """Closing reported debt per position on each day with a borrow or repay."""
+    return validity_intervals(_daily_debts(protocol_events, dim).select(*POSITION, "day", "debt.borrow_balance"), POSITION)
 
 
 def membership_status(membership_events: DataFrame) -> DataFrame:
@@ -173,17 +175,41 @@ def emode_changes(account_states: DataFrame) -> DataFrame:
 
 
 def _fee_rows(borrower_fees: DataFrame) -> DataFrame:
-    return borrower_fees.select(
+    """The fee row in force of each position, by the day from which it applies.
+
+    Rows may lie inside one another; when an inner one ends, the outer one applies again.
+    """
+    fee = F.struct(F.col("day").alias("fee_day"), *FEE_FIELDS)
+    rows = latest_open(borrower_fees, ["chain", "borrower", "contract_address"], "day", "next_update_day", fee)
+    return rows.select(
         F.col("chain").alias("blockchain"),
         F.col("borrower").alias("user"),
         F.col("contract_address").alias("vtoken_address"),
-        "day",
-        F.struct(
-            F.col("day").alias("fee_day"), "next_update_day", *[F.col(c) for c in FEE_FIELDS]
-        ).alias("fee"),
+        F.col("at").alias("day"),
+        F.struct(F.col("state").alias("row")).alias("fee"),
     )
 
 
+def rolled_state(
+    state: DataFrame | None, flows: DataFrame, protocol_events: DataFrame, dim: DataFrame
+) -> DataFrame:
+    """What is known of each position after a day: ``state`` of an earlier day with what came since.
+
+    ``flows`` are the ledger days in between. ``protocol_events`` may be any
+    borrows and repays up to the day, as long as the new ones are among them:
+    the latest one tells the debt, so late and repeated ones do no harm.
+    """
+    totals = {"total_supply": "daily_supply", "total_borrow": "daily_borrow", "supply_balance_vtoken": "net_vtoken_flow"}
+    parts = [
+        flows.select(*POSITION, F.when(F.col("priced"), F.col("day")).alias("spine_start"), *[F.col(f).alias(t) for t, f in totals.items()]),
+        _daily_debts(protocol_events, dim).select(*POSITION, "debt"),
+    ]
+    if state is not None:
+        parts.append(state)
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts).groupBy(*POSITION).agg(
+        F.min("spine_start").alias("spine_start"), *[F.coalesce(F.sum(t), F.lit(0.0)).alias(t) for t in totals], F.max("debt").alias("debt"))
+
+
 def position_states(
     flows: DataFrame,
     *,
@@ -197,6 +223,7 @@ def position_states(
     stakers: DataFrame | None = None,
     emode: DataFrame | None = None,
     wallets: DataFrame | None = None,
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """One row per position and day with every state in force that day.
 
@@ -210,12 +237,16 @@ def position_states(
 
     The position's first day is a minimum over its own window partition, so
     the change rows are shuffled once, by position, and never joined back.
+
+    With ``opening``, the :func:`rolled_state` of the day before
+    ``window_start``, ``flows`` and ``borrows`` need only have the days since.
     """
     first = F.min("day")
     first_priced = F.min(F.when(F.col("priced"), F.col("day")))
-    positions = flows.groupBy(*POSITION).agg(
-        (first if start == "any" else first_priced).alias("spine_start")
-    ).where(F.col("spine_start").isNotNull())
+    positions = flows.groupBy(*POSITION).agg((first if start == "any" else first_priced).alias("spine_start"))
+    if opening is not None:
+        positions = positions.union(opening.select(*POSITION, "spine_start")).groupBy(*POSITION).agg(F.min("spine_start").alias("spine_start"))
+    positions = positions.where(F.col("spine_start").isNotNull())
 
     flow_struct = F.struct(*[F.col(c) for c in FLOW_FIELDS])
     counts = F.lit(True) if start == "any" else F.col("priced")
@@ -224,6 +255,12 @@ def position_states(
             *POSITION, "day", flow_struct.alias("flow"), F.when(counts, F.col("day")).alias("start_day")
         )
     ]
+    if opening is not None:
+        changes.append(opening.select(
+            *POSITION, F.lit(window_start - dt.timedelta(days=1)).alias("day"), F.col("spine_start").alias("start_day"),
+            F.struct(F.col("total_supply").alias("daily_supply"), F.col("total_borrow").alias("daily_borrow"),
+                     F.col("supply_balance_vtoken").alias("net_vtoken_flow")).alias("before"),
+            F.when(F.col("debt").isNotNull(), F.struct("debt.borrow_balance")).alias("borrow")))
     if borrows is not None:
         changes.append(borrows.select(*POSITION, "day", F.struct("borrow_balance").alias("borrow")))
     if fees is not None:
@@ -275,18 +312,24 @@ def position_states(
         .agg(
             F.first("flow", ignorenulls=True).alias("flow"),
             F.min("start_day").alias("start_day"),
+            *([F.first("before", ignorenulls=True).alias("before")] if opening is not None else []),
             *[F.first(c, ignorenulls=True).alias(c) for c in carried_cols],
         )
     )
     w = Window.partitionBy(*POSITION).orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
+
+    def total(field: str) -> Column:
+        value = F.col(f"flow.{field}") if opening is None else F.coalesce(f"flow.{field}", f"before.{field}")
+        return F.sum(value).over(running)
+
     states = merged.select(
         *POSITION,
         F.col("day").alias("change_day"),
         "flow",
-        F.sum(F.col("flow.daily_supply")).over(running).alias("total_supply"),
-        F.sum(F.col("flow.daily_borrow")).over(running).alias("total_borrow"),
-        F.sum(F.col("flow.net_vtoken_flow")).over(running).alias("supply_balance_vtoken"),
+        total("daily_supply").alias("total_supply"),
+        total("daily_borrow").alias("total_borrow"),
+        total("net_vtoken_flow").alias("supply_balance_vtoken"),
         *[F.last(c, ignorenulls=True).over(running).alias(c) for c in carried_cols],
         F.lead("day").over(w).alias("next_change"),
         F.min("start_day").over(Window.partitionBy(*POSITION)).alias("spine_start"),
@@ -301,9 +344,8 @@ def position_states(
 
 
 def _fee_columns(fee: Column, day: Column) -> list[Column]:
-    live = fee.isNotNull() & (fee["fee_day"] <= day) & (
-        fee["next_update_day"].isNull() | (day < fee["next_update_day"])
-    )
+    fee = fee["row"]
+    live = fee.isNotNull()
     today = live & (fee["fee_day"] == day)
     out = []
     for name, field in (
@@ -387,6 +429,7 @@ def build_daily_user_stats(
     window_start: dt.date | None = None,
     window_end: dt.date | None = None,
     borrow_is_active: bool = True,
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """Daily snapshot per position: flows, balances, fees, activity and segments.
 
@@ -398,7 +441,9 @@ def build_daily_user_stats(
     Rows run from the position's first priced ledger day (or ``window_start``)
     to the run date and are kept when the position holds a positive USD supply
     or borrow balance (after rounding to 3 places) or was active that day.
-    Balances and totals always come from the whole history.
+    Balances and totals always come from the whole history: from all of
+    ``ledger`` and ``protocol_events``, or, if these only have the days of the
+    window, from the ``opening`` state before it.
     """
     # A ledger row without an account cannot be attributed to a position.
     flows = user_daily_flows(ledger.where(F.col("user").isNotNull()))
@@ -414,6 +459,7 @@ def build_daily_user_stats(
         stakers=staker_changes(account_states),
         emode=emode_changes(account_states),
         wallets=multisig_wallets,
+        opening=opening,
     )
     market = dim.select(
         F.col("blockchain").alias("m_chain"),

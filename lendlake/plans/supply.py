@@ -24,6 +24,9 @@ LEGACY_COLUMNS = (
     "vtoken_address", "user", "amount", "amount_vtoken", "amount_double", "amount_vtoken_double",
 )
 
+# Raw amounts below this are summed as exact integers of 38 digits, with room for many of them.
+_EXACT_BELOW = 1e28
+
 
 def _legacy_candidates(chain_logs: DataFrame, dim: DataFrame) -> DataFrame:
     legacy = dim.where(
@@ -75,6 +78,14 @@ def decode_legacy_logs(chain_logs: DataFrame, dim: DataFrame) -> tuple[DataFrame
     return decoded, quarantine
 
 
+def _log_movements(legacy: DataFrame) -> DataFrame:
+    """Net vToken movement per market and day from recovered logs, in raw units."""
+    amount = F.col("amount_vtoken_double")
+    return legacy.groupBy(
+        F.col("chain").alias("blockchain"), "vtoken_address", utc_day("evt_block_time").alias("day")
+    ).agg(F.sum(F.when(F.col("action") == "redeem", -amount).otherwise(amount)).alias("net"))
+
+
 def supply_movements(protocol_events: DataFrame, legacy: DataFrame, dim: DataFrame) -> DataFrame:
     """Net vToken movement per market and day: mints add, redeems subtract.
 
@@ -91,16 +102,7 @@ def supply_movements(protocol_events: DataFrame, legacy: DataFrame, dim: DataFra
         F.col("contract_address").alias("vtoken_address"),
         F.col("evt_block_date").alias("day"),
     ).agg(F.sum(signed.cast("decimal(38,0)")).cast("double").alias("net"))
-    logs = legacy.groupBy(
-        F.col("chain").alias("blockchain"), "vtoken_address", utc_day("evt_block_time").alias("day")
-    ).agg(
-        F.sum(
-            F.when(F.col("action") == "redeem", -F.col("amount_vtoken_double")).otherwise(
-                F.col("amount_vtoken_double")
-            )
-        ).alias("net")
-    )
-    return decoded.unionByName(logs).groupBy(*MARKET_KEYS, "day").agg(F.sum("net").alias("net"))
+    return decoded.unionByName(_log_movements(legacy)).groupBy(*MARKET_KEYS, "day").agg(F.sum("net").alias("net"))
 
 
 def market_supply(movements: DataFrame, intervals: bool = True) -> DataFrame:
@@ -114,34 +116,65 @@ def market_supply(movements: DataFrame, intervals: bool = True) -> DataFrame:
     return validity_intervals(running, MARKET_KEYS) if intervals else running
 
 
-def _accruals(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
+def daily_accruals(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
+    """Mean total borrows and interest of each market per day with accruals, in underlying tokens."""
     ev = of_markets(
         protocol_events.where(F.col("event_name") == "AccrueInterest"), dim, cols=["underlying_token_decimals"]
     )
-    return ev.groupBy(
+    daily = ev.groupBy(
         F.col("chain").alias("blockchain"),
         F.col("contract_address").alias("vtoken_address"),
         F.col("evt_block_date").alias("day"),
         "underlying_token_decimals",
     ).agg(
-        F.avg(F.col("total_borrows").cast("double")).alias("mean_borrows"),
-        F.sum(F.col("amount").cast("double")).alias("interest_raw"),
+        F.avg(F.col("total_borrows").cast("double")).alias("borrows"),
+        F.sum(F.col("amount").cast("double")).alias("interest"),
     )
+    return daily.select(
+        *MARKET_KEYS, "day", scale_units("borrows", "underlying_token_decimals").alias("token_borrows"),
+        scale_units("interest", "underlying_token_decimals").alias("interest_tokens"))
 
 
 def market_borrows(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
     """Mean total borrows of each market per accrual day, with intervals."""
-    daily = _accruals(protocol_events, dim).select(
-        *MARKET_KEYS, "day", scale_units("mean_borrows", "underlying_token_decimals").alias("token_borrows")
-    )
-    return validity_intervals(daily, MARKET_KEYS)
+    return validity_intervals(daily_accruals(protocol_events, dim).drop("interest_tokens"), MARKET_KEYS)
 
 
 def market_interest(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
     """Interest accrued by each market per day, in underlying tokens."""
-    return _accruals(protocol_events, dim).select(
-        *MARKET_KEYS, "day", scale_units("interest_raw", "underlying_token_decimals").alias("interest_tokens")
+    return daily_accruals(protocol_events, dim).drop("token_borrows")
+
+
+def market_states(protocol_events: DataFrame, legacy: DataFrame, dim: DataFrame) -> DataFrame:
+    """Supply, borrows and interest of each market after every day with events.
+
+    Mints, redeems and accruals are summed together, in one pass over the
+    events. ``interest_tokens`` is the day's own; the rest holds until the next row.
+    """
+    name = F.col("event_name")
+    ev = of_markets(
+        protocol_events.where(name.isin("Mint", "MintBehalf", "Redeem", "AccrueInterest")), dim, cols=["underlying_token_decimals"])
+    accrues = name == "AccrueInterest"
+    signed = F.when(name == "Redeem", -F.col("vtokens")).when(~accrues, F.col("vtokens")).cast("decimal(38,0)")
+    decoded = ev.groupBy(
+        F.col("chain").alias("blockchain"), F.col("contract_address").alias("vtoken_address"), F.col("evt_block_date").alias("day"),
+        "underlying_token_decimals",
+    ).agg(
+        F.sum(signed).cast("double").alias("net"), F.max(~accrues).alias("moved"), F.max(accrues).alias("accrued"),
+        F.avg(F.when(accrues, F.col("total_borrows").cast("double"))).alias("borrows"),
+        F.sum(F.when(accrues, F.col("amount").cast("double"))).alias("interest"),
     )
+    accrual = F.struct(*[scale_units(c, "underlying_token_decimals").alias(c) for c in ("borrows", "interest")])
+    logs = _log_movements(legacy).withColumn("moved", F.lit(True))
+    daily = decoded.select(*MARKET_KEYS, "day", "net", "moved", F.when(F.col("accrued"), accrual).alias("accrual")).unionByName(
+        logs, allowMissingColumns=True
+    ).groupBy(*MARKET_KEYS, "day").agg(
+        F.sum("net").alias("net"), F.max("moved").alias("moved"), F.first("accrual", ignorenulls=True).alias("accrual"))
+    w = Window.partitionBy(*MARKET_KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        *MARKET_KEYS, "day", F.max("moved").over(w).alias("has_supply"),
+        F.sum(F.col("net") / F.lit(float(10**C.VTOKEN_DECIMALS))).over(w).alias("vtoken_supply"),
+        F.last("accrual", ignorenulls=True).over(w)["borrows"].alias("token_borrows"), F.col("accrual.interest").alias("interest_tokens"))
 
 
 def market_liquidations(liquidations: DataFrame) -> DataFrame:
@@ -155,47 +188,28 @@ def market_liquidations(liquidations: DataFrame) -> DataFrame:
     )
 
 
+def market_day_states(info: DataFrame, src: Sources, dim: DataFrame) -> DataFrame:
+    """Market-day rows of daily_market_info from the first supply movement on, with supply, borrows and interest."""
+    legacy, _ = decode_legacy_logs(src.chain_logs, dim)
+    states = market_states(src.protocol_events, legacy, dim).withColumn("state_day", F.col("day"))
+    found = ["has_supply", "vtoken_supply", "token_borrows", "interest_tokens", "state_day"]
+    rows = asof_lookup(info, list(MARKET_KEYS), "day", [Lookup(states, "day", found)]).where("has_supply")
+    return rows.withColumn("interest_tokens", F.when(F.col("state_day") == F.col("day"), F.col("interest_tokens"))).drop("has_supply", "state_day")
+
+
 def market_stats_frame(
     info: DataFrame, src: Sources, dim: DataFrame, totals_from: dt.date | None = None
 ) -> DataFrame:
-    """Market-day rows of daily_market_info from the first supply movement on.
+    """The rows of :func:`market_day_states`, valued.
 
-    Adds supply and borrows as of each day, that day's interest and liquidation
-    fee, and running revenue totals from the market's first row. With
-    ``totals_from`` the running totals instead restart on that day and count
-    only days from then on, which reproduces tables built by jobs that summed
-    within their refresh window.
+    Adds the day's liquidation fee, and running revenue totals from the market's
+    first row. With ``totals_from`` the running totals instead restart on that
+    day and count only days from then on, which reproduces tables built by jobs
+    that summed within their refresh window.
     """
-    legacy, _ = decode_legacy_logs(src.chain_logs, dim)
-    # As-of lookups of the latest day need no interval ends.
-    supply = market_supply(supply_movements(src.protocol_events, legacy, dim), intervals=False)
-    accruals = _accruals(src.protocol_events, dim)
-    borrows = accruals.select(
-        *MARKET_KEYS, "day", scale_units("mean_borrows", "underlying_token_decimals").alias("token_borrows")
-    )
-    interest = accruals.select(
-        *MARKET_KEYS,
-        F.col("day").alias("interest_day"),
-        scale_units("interest_raw", "underlying_token_decimals").alias("interest_tokens"),
-    )
     fees = market_liquidations(src.liquidations).select(
-        F.col("chain").alias("blockchain"),
-        "vtoken_address",
-        F.col("day").alias("interest_day"),
-        "liquidation_protocol_fee",
-    )
-    rows = asof_lookup(
-        info,
-        list(MARKET_KEYS),
-        "day",
-        [
-            Lookup(supply.withColumn("has_supply", F.lit(True)), "day", ["vtoken_supply", "has_supply"]),
-            Lookup(borrows, "day", ["token_borrows"]),
-        ],
-    ).where(F.col("has_supply"))
-    interest = interest.withColumnRenamed("interest_day", "day")
-    fees = fees.withColumnRenamed("interest_day", "day")
-    rows = rows.join(interest, [*MARKET_KEYS, "day"], "left").join(fees, [*MARKET_KEYS, "day"], "left")
+        F.col("chain").alias("blockchain"), "vtoken_address", "day", "liquidation_protocol_fee")
+    rows = market_day_states(info, src, dim).join(fees, [*MARKET_KEYS, "day"], "left")
     token_supply = F.col("vtoken_supply") * F.col("exchange_rate")
     excluded = in_pairs(F.col("blockchain"), F.col("vtoken_address"), C.ZERO_REVENUE_MARKETS)
     reserve = F.when(
@@ -243,9 +257,10 @@ def supply_reconciliation(
 
     Both sides are accumulated exactly in raw vToken units (integers, 8
     decimals), so books that agree give a difference of exactly zero rather
-    than rounding noise; values are converted to vTokens once at the end.
-    Holder balances are running sums of each market's daily net transfer flow,
-    looked up as of each supply day.
+    than rounding noise; values are converted to vTokens once at the end. Log
+    amounts too large for exact sums are added as doubles. Holder balances are
+    running sums of each market's daily net transfer flow, looked up as of each
+    supply day.
     """
     raw = "decimal(38,0)"
     scale = float(10**C.VTOKEN_DECIMALS)
@@ -256,21 +271,18 @@ def supply_reconciliation(
         F.col("contract_address").alias("vtoken_address"),
         F.col("evt_block_date").alias("day"),
     ).agg(F.sum(signed.cast(raw)).alias("net"))
+    amount = F.when(F.col("action") == "redeem", -F.col("amount_vtoken_double")).otherwise(F.col("amount_vtoken_double"))
+    small = F.abs(amount) < _EXACT_BELOW
     logs = legacy.groupBy(
         F.col("chain").alias("blockchain"), "vtoken_address", utc_day("evt_block_time").alias("day")
-    ).agg(
-        F.sum(
-            F.when(F.col("action") == "redeem", -F.col("amount_vtoken_double"))
-            .otherwise(F.col("amount_vtoken_double"))
-            .cast(raw)
-        ).alias("net")
-    )
+    ).agg(F.sum(F.when(small, amount).cast(raw)).alias("net"), F.sum(F.when(~small, amount)).alias("large"))
     w = Window.partitionBy(*MARKET_KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     market = (
-        decoded.unionByName(logs)
+        decoded.unionByName(logs, allowMissingColumns=True)
         .groupBy(*MARKET_KEYS, "day")
-        .agg(F.sum("net").alias("net"))
-        .select(*MARKET_KEYS, "day", F.sum("net").over(w).alias("market_raw"))
+        .agg(F.sum("net").alias("net"), F.sum("large").alias("large"))
+        .select(*MARKET_KEYS, "day", F.coalesce(F.sum("net").over(w), F.lit(0).cast(raw)).alias("market_raw"),
+                F.coalesce(F.sum("large").over(w), F.lit(0.0)).alias("large"))
     )
     units = F.round(F.col("amount_vtoken") * F.lit(scale)).cast(raw)
     flow = F.when(F.col("action") == "transfer in", units).otherwise(-units)
@@ -287,7 +299,7 @@ def supply_reconciliation(
     return rows.select(
         *MARKET_KEYS,
         "day",
-        vtokens(F.col("market_raw")).alias("market_vtokens"),
+        vtokens(F.col("market_raw").cast("double") + F.col("large")).alias("market_vtokens"),
         vtokens(holder).alias("holder_vtokens"),
-        vtokens(F.col("market_raw") - holder).alias("difference"),
+        vtokens((F.col("market_raw") - holder).cast("double") + F.col("large")).alias("difference"),
     )

@@ -22,7 +22,8 @@ from lendlake.plans import ledger as L
 from lendlake.plans import markets as M
 from lendlake.plans import positions as P
 from lendlake.plans import supply as S
-from lendlake.plans.fees import borrower_fees
+from lendlake.plans.fees import borrow_rates, borrower_fees, reconciled
+from lendlake.plans.loans import loans
 from lendlake.schemas import OUTPUTS
 from lendlake.stages import stored_or_built
 
@@ -332,8 +333,7 @@ def fees_paid_monthly(spark, source_dir, run_date=None, warehouse=None) -> DataF
 def borrower_fee_accrual(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Interest, reserve fee and liquidation fee of every borrower per market and day.
 
-    Computed from the borrowers' events, for days on which the debt is reported
-    or a liquidation happens; see :func:`lendlake.plans.fees.borrower_fees`.
+    Computed from the borrowers' events; see :func:`lendlake.plans.fees.borrower_fees`.
     """
     ctx = Context.open(spark, source_dir, run_date, warehouse)
     return borrower_fees(ctx.src, ctx.run_date)
@@ -355,11 +355,55 @@ def market_rates_daily(spark, source_dir, run_date=None, warehouse=None) -> Data
         F.when((F.col("exchange_rate") > 0) & (before > 0), growth).alias("supply_rate"),
     )
     keys = ["blockchain", "vtoken_address", "day"]
-    accrued = S.market_interest(src.protocol_events, dim).join(
-        S.market_borrows(src.protocol_events, dim).select(*keys, "token_borrows"), keys, "left"
-    )
-    rate = F.when(F.col("token_borrows") > 0, F.col("interest_tokens") / F.col("token_borrows"))
-    return supply.join(accrued.select(*keys, rate.alias("borrow_rate")), keys, "full")
+    return supply.join(borrow_rates(src.protocol_events, dim), keys, "full")
+
+
+def fee_reconciliation(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Borrower fees computed from events against the recorded ones, per market, month and kind of fee."""
+    ctx = Context.open(spark, source_dir, run_date, warehouse)
+    recorded = ctx.src.borrower_fees.where(F.col("day") <= F.lit(ctx.run_date))
+    return reconciled(borrower_fees(ctx.src, ctx.run_date), recorded)
+
+
+def collateral_at_risk(spark, source_dir, run_date=None, warehouse=None, share: float = 0.8) -> DataFrame:
+    """Accounts whose debt exceeds ``share`` of their collateral in a pool, with the USD that liquidators could repay.
+
+    Liquidators get a bonus on what they repay, so collateral pays for less debt than it is worth.
+    """
+    ctx, rows = _on_run_date(spark, source_dir, run_date, warehouse)
+    bonus = stored_or_built(ctx, "daily_market_info").where(F.col("day") == F.lit(ctx.run_date)).select(
+        "blockchain", "vtoken_address", "liquidation_mantissa")
+    supply, debt = (F.greatest(_zero(c), F.lit(0.0)) for c in ("supply_balance_usd", "borrow_balance_usd"))
+    accounts = rows.join(bonus, ["blockchain", "vtoken_address"], "left").groupBy("blockchain", "pool", "user").agg(
+        F.sum(supply).alias("collateral_usd"), F.sum(debt).alias("debt_usd"),
+        F.sum(supply / F.greatest(_zero("liquidation_mantissa"), F.lit(1.0))).alias("covered"))
+    return accounts.where(F.round(F.col("debt_usd") - share * F.col("collateral_usd"), 3) > 0).select(
+        "blockchain", "pool", "user", "collateral_usd", "debt_usd",
+        F.when(F.col("collateral_usd") > 0, F.col("debt_usd") / F.col("collateral_usd")).alias("debt_share"),
+        F.least("covered", "debt_usd").alias("repayable_usd"))
+
+
+def supply_change_drivers(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Why each market's USD supply changed since its previous priced day.
+
+    The change is split into net deposits, interest earned on what was there, and the token's price.
+    """
+    ctx = Context.open(spark, source_dir, run_date, warehouse)
+    info = stored_or_built(ctx, "daily_market_info").where(F.col("day") <= F.lit(ctx.run_date))
+    v, r, p = (F.col(c) for c in ("vtoken_supply", "exchange_rate", "price"))
+    before = Window.partitionBy("blockchain", "vtoken_address").orderBy("day")
+    v0, r0, p0 = (F.lag(c).over(before) for c in (v, r, p))
+    return S.market_day_states(info, ctx.src, ctx.dim).select(
+        "blockchain", "vtoken_address", "day", F.lag("day").over(before).alias("previous_day"),
+        (v * r * p - v0 * r0 * p0).alias("change_usd"), ((v - v0) * r * p).alias("deposits_usd"),
+        (v0 * (r - r0) * p).alias("interest_usd"), (v0 * r0 * (p - p0)).alias("price_usd"),
+    ).where("previous_day is not null")
+
+
+def loan_history(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Every loan from the first borrowing to full repayment; see :func:`lendlake.plans.loans.loans`."""
+    ctx = Context.open(spark, source_dir, run_date, warehouse)
+    return loans(ctx.src, ctx.dim)
 
 
 def liquidator_activity_daily(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:

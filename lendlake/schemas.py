@@ -66,6 +66,7 @@ INPUTS: dict[str, str] = {
     ),
     "membership_events": f"{_EVENT}, event_name string, user string",
     "multisig_wallets": "blockchain string, address string, created_at timestamp",
+    "opening_debts": "chain string, contract_address string, borrower string, day date, account_borrows decimal(38,0)",
 }
 
 MARKET_INFO_COLUMNS = (
@@ -124,6 +125,14 @@ OUTPUTS: dict[str, tuple[tuple[str, ...], str]] = {
     "daily_user_stats": (USER_STATS_COLUMNS, "day"),
 }
 
+# What refreshes keep of each position: totals and balances after a day, and the last reported debt.
+# ``arrived`` is when the latest of the events behind the debts came in.
+POSITION_STATE = (
+    "blockchain string, user string, vtoken_address string, spine_start date, total_supply double, total_borrow double, "
+    "supply_balance_vtoken double, debt struct<evt_block_time: timestamp, evt_index: int, borrow_balance: double>, "
+    "arrived timestamp"
+)
+
 # How rows are ordered within a day partition; largest positions of a market overview come first.
 ROW_ORDER: dict[str, tuple[str, ...]] = {
     "daily_market_info": ("blockchain", "vtoken_address"),

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.schemas import OUTPUTS, ROW_ORDER, output_schema
+from lendlake.schemas import OUTPUTS, POSITION_STATE, ROW_ORDER, output_schema
 
 _SUCCESS = "_SUCCESS"
 
@@ -102,30 +102,37 @@ class TableStore:
         return t.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
 
     def clear_days(self, name: str, days: list[dt.date]) -> None:
-        """Empty the given day partitions, keeping all others.
-
-        A static-partition ``INSERT OVERWRITE`` of no rows, through a session
-        table registered over the stored files for the duration of the call;
-        dropping that external table afterwards leaves the data in place.
-        """
-        if not days:
-            return
+        """Empty the given day partitions, keeping all others: each gets one file without rows."""
         cols, day = OUTPUTS[name]
-        table = f"lendlake_{name}_{uuid.uuid4().hex[:12]}"
-        stored = self.read(name)
-        empty = self.spark.createDataFrame([], stored.select(*[c for c in cols if c != day]).schema)
-        view = f"{table}_empty"
-        empty.createOrReplaceTempView(view)
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{self.path(name)}'")
-        try:
-            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-            for d in days:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION ({day} = DATE '{d.isoformat()}') SELECT * FROM {view}"
-                )
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.dropTempView(view)
+        empty = self.spark.createDataFrame([], output_schema(name)).select(*[c for c in cols if c != day])
+        for d in days:
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{day}={d.isoformat()}")
+
+    # States of all positions after a day, kept for refreshes. There is a place for each day of the
+    # month, so a state stays for a month and is then replaced by the next one.
+
+    def _state_place(self, day: dt.date) -> str:
+        return f"{self.root}/position_states/place={day.day:02d}"
+
+    def state_days(self) -> list[dt.date]:
+        """The days whose state is stored completely, in order."""
+        fs, pattern = self._fs(f"{self.root}/position_states/place=*/as_of=*")
+        found = [dt.date.fromisoformat(s.getPath().getName().removeprefix("as_of=")) for s in fs.globStatus(pattern) or ()]
+        return sorted(d for d in found if fs.exists(self._fs(f"{self._state_place(d)}/{_SUCCESS}")[1]))
+
+    def read_state(self, day: dt.date) -> DataFrame:
+        return self.spark.read.schema(POSITION_STATE).parquet(f"{self._state_place(day)}/as_of={day.isoformat()}")
+
+    def write_state(self, state: DataFrame, day: dt.date) -> None:
+        """Store the state after ``day``."""
+        state.withColumn("as_of", F.lit(day)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("as_of").parquet(self._state_place(day))
+
+    def forget_states(self, since: dt.date) -> None:
+        """Leave no state of ``since`` or later, as the ledger's days from then on are about to change."""
+        for day in self.state_days():
+            if day >= since:
+                self.write_state(self.spark.createDataFrame([], POSITION_STATE), day)
 
     def _data_files(self, name: str, day: dt.date) -> list[int]:
         """Sizes of the data files of one day partition (empty if the day is absent)."""

@@ -25,10 +25,9 @@ def near(v):
 
 def test_fees_from_events(small):
     rows = {(r["borrower"], r["day"]): r for r in small(reports.borrower_fee_accrual)}
-    assert set(rows) == {(USER, D2), (USER, D3), (OTHER, D3)}
-    assert rows[USER, D2]["interest_paid"] == 0 and rows[USER, D2]["next_update_day"] == D3
-    third = rows[USER, D3]  # 31 owed after 40 owed and 10 repaid: 1 token at 3 USD, a tenth of it for the reserve
-    assert (third["interest_paid"], third["interest_paid_usd"], third["reserve_fee_usd"]) == (near(1), near(3), near(0.3))
+    assert set(rows) == {(USER, D3), (OTHER, D3)}
+    third = rows[USER, D3]  # 40 owed at a rate of 1 in 41, valued at 3 USD, a tenth of it for the reserve
+    assert (third["interest_paid"], third["interest_paid_usd"], third["reserve_fee_usd"]) == (near(40 / 41), near(120 / 41), near(12 / 41))
     assert third["cum_liquidation_fee_usd"] == 1 and rows[OTHER, D3]["liquidation_fee_usd"] == 2
 
 

@@ -116,7 +116,7 @@ def test_staker_sweep_handles_overlaps_gaps_and_zero_stakes(spark):
 
 
 def test_emode_tagging_matches_brute_force(spark):
-    from lendlake.plans.ledger import emode_tables, tag_emode_by_block
+    from lendlake.plans.ledger import active_days, emode_on_days, emode_tables, tag_emode_by_block
 
     # (user, day, next_update_day, block, next_update_block, flag, pool_id, pool_name)
     states = [
@@ -146,11 +146,6 @@ def test_emode_tagging_matches_brute_force(spark):
         F.to_timestamp("d").alias("evt_block_time"),
     )
     horizon = D(2024, 1, 5)  # rows on Jan 8 and 9 come after it
-    got = {
-        (r.user, r.evt_block_number): (r.emode_user, r.emode_id)
-        for r in tag_emode_by_block(df, emode_tables(st, horizon), horizon).where(F.col("chain") == "bnb").collect()
-    }
-
     def brute(user, block):
         live = [s for s in states if s[0] == user and s[3] <= block and (s[4] is None or block < s[4])]
         if not live:
@@ -158,6 +153,13 @@ def test_emode_tagging_matches_brute_force(spark):
         best = max(live, key=lambda s: s[3])
         return (best[5], best[6])
 
-    for chain, user, _, block in rows:
-        if chain == "bnb":
-            assert got[(user, block)] == brute(user, block), (user, block)
+    on_days = emode_on_days(st, active_days(df))
+    assert on_days.count() <= 2 * len(rows)
+    for tables in (emode_tables(st, horizon), (on_days, None)):
+        got = {
+            (r.user, r.evt_block_number): (r.emode_user, r.emode_id)
+            for r in tag_emode_by_block(df, *tables, horizon).where(F.col("chain") == "bnb").collect()
+        }
+        for chain, user, _, block in rows:
+            if chain == "bnb":
+                assert got[(user, block)] == brute(user, block), (user, block)
