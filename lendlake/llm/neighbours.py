@@ -25,7 +25,7 @@ FIT_ROWS = 20_000
 RECALL = 0.95
 PROBES = 400
 MAX_CENTROIDS = 256
-# Entries with one first-half centroid that are compared at a time.
+# Entries with one first-half centroid, and queries, that are compared at a time.
 BLOCK = 4096
 
 
@@ -119,6 +119,7 @@ def nearest(vectors: DataFrame, is_query: Column, recall: float = RECALL) -> Dat
     Distances are Euclidean; ties go to smaller ids. Unusable vectors, and those whose length is
     not the most common one, take no part. Equal vectors are one entry with its smallest ids,
     which are all that can be among the nearest, so a vector with very many copies costs no more.
+    Repeated rows count once. Other columns are ignored.
     """
     spark = vectors.sparkSession
     usable = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("vector")).where(_usable(F.col("vector")))
@@ -126,7 +127,7 @@ def nearest(vectors: DataFrame, is_query: Column, recall: float = RECALL) -> Dat
     schema = "query_id long, rank int, vec_id long, score double"
     if width is None:
         return spark.createDataFrame([], schema)
-    usable = usable.where(F.size("vector") == width["width"])
+    usable = usable.where(F.size("vector") == width["width"]).distinct()
     copies = Window.partitionBy("vector").orderBy("vec_id")
     entries = (
         usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= NEIGHBOURS + 1)
@@ -168,11 +169,14 @@ def nearest(vectors: DataFrame, is_query: Column, recall: float = RECALL) -> Dat
                  pa.array(columns, pa.list_(pa.int32()))], ["query_id", "vector", "row", "block", "columns"])
 
     queries = usable.where(is_query).select(F.col("vec_id").cast("long").alias("query_id"), "vector")
-    visits = queries.mapInArrow(visit, "query_id long, vector array<float>, row int, block int, columns array<int>")
+    query_blocks = max(1, -(-queries.count() // BLOCK))
+    visits = queries.mapInArrow(visit, "query_id long, vector array<float>, row int, block int, columns array<int>").withColumn(
+        "queries", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)))
     parts = F.get(F.lit([int(b) for b in blocks]), F.col("row"))
     dealt = placed.withColumn("block", F.pmod(F.xxhash64("vector"), F.greatest(parts, F.lit(1))).cast("int"))
+    dealt = dealt.withColumn("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
     near = (
-        dealt.groupBy("row", "block").cogroup(visits.groupBy("row", "block"))
+        dealt.groupBy("row", "block", "queries").cogroup(visits.groupBy("row", "block", "queries"))
         .applyInPandas(_rerank, "query_id long, ids array<long>, score double")
     )
     rows = near.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")

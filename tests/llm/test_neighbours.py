@@ -37,3 +37,13 @@ def test_copies_ties_and_unusable_vectors(spark):
     assert found[0] == list(range(1, 11)) and found[400] == list(range(10))
     assert found[1000] == brute(good, 1000)
     assert search(spark, bad[:2]) == {} and search(spark, [(100, [1.0]), (3, [2.0])]) == {100: [3]}
+
+
+def test_repeated_rows_and_many_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 7)
+    rows = [(100 * i, [float(i), 1.0, 0.0, float(i % 3)]) for i in range(40)]
+    table = spark.createDataFrame([(i, v, 5, "x") for i, v in rows * 3], "vec_id long, embedding array<float>, rank int, vector string")
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == {i: brute(rows, i) for i, _ in rows}
