@@ -160,8 +160,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     met = _met(texts.select("key", "text").mapInArrow(_hashed(_by_anchor), _RUNS))
     repeated, part = met.where("not mixed").select("key", "first", "count"), texts.select("key", "text")
     for split in (_by_block, _by_window):
-        borders = met.where("mixed").groupBy("context", "whole").agg(
-            F.count("*").alias("n"), F.min(F.struct("key", "first", "count")).alias("run"))
+        # Saved, so that runs of a very common passage are joined by many tasks.
+        borders = saved(met.where("mixed").groupBy("context", "whole").agg(
+            F.count("*").alias("n"), F.min(F.struct("key", "first", "count")).alias("run")))
         copied = met.where("mixed").join(borders.where("n > 1").select("context", "whole"), ["context", "whole"])
         wanted = borders.select("run.*").groupBy("key").agg(F.collect_list(F.struct("first", "count")).alias("wanted"))
         part = saved(part.select("key", "text").join(wanted, "key"))
