@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: stream sources and idempotent batch outputs."""
+"""Shared pieces of the streaming jobs: stream sources and the newest values they keep."""
 
 from __future__ import annotations
 
@@ -28,22 +28,38 @@ def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: i
     )
 
 
-def write_batch_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Store the rows a micro-batch updated under ``root/batch_id=<id>``.
+class LatestValues:
+    """The newest values of every key that a stream updates, as files under one folder.
 
-    Overwriting the batch's own folder makes a replayed batch (after a restart)
-    replace its first attempt instead of adding to it.
+    Each micro-batch adds the rows it updated. Every ``merge_every`` batches, all newest values are
+    written together, so that reading them takes the same few folders however long a stream has run.
+    A batch that is replayed after a restart replaces its first attempt instead of adding to it.
     """
-    batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
-
-def latest_values(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:
-    """For every key, the values from the newest micro-batch that updated it."""
-    snaps = spark.read.parquet(root)
-    latest = snaps.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    )
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], values: list[str], merge_every: int = 50):
+        self.spark, self.root, self.keys, self.values, self.merge_every = spark, root.rstrip("/"), keys, values, merge_every
+
+    def _batches(self, kind: str) -> list[int]:
+        """The batches with a complete folder of the kind ``updates`` or ``merged``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{kind}/batch_id=*/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [int(s.getPath().getParent().getName().removeprefix("batch_id=")) for s in found or ()]
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store what a micro-batch updated."""
+        batch.write.mode("overwrite").parquet(f"{self.root}/updates/batch_id={batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            self.read(batch_id).write.mode("overwrite").parquet(f"{self.root}/merged/batch_id={batch_id}")
+
+    def read(self, until: int | None = None) -> DataFrame:
+        """The newest values, up to a batch that is being merged if one is given."""
+        merged = max((b for b in self._batches("merged") if until is None or b < until), default=-1)
+        new = [b for b in self._batches("updates") if b > merged and (until is None or b <= until)]
+        paths = [f"{self.root}/merged/batch_id={merged}"] * (merged >= 0) + [f"{self.root}/updates/batch_id={b}" for b in sorted(new)]
+        rows = self.spark.read.parquet(*paths).withColumn(
+            "batch_id", F.regexp_extract(F.col("_metadata.file_path"), "batch_id=([0-9]+)", 1).cast("long"))
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), "batch_id").alias("v"))
+        return latest.select(*self.keys, "v.*")
 
 
 def run_to_completion(query) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.streaming.common import FILES_PER_BATCH, latest_values, read_stream, run_to_completion, write_batch_snapshot
+from lendlake.streaming.common import FILES_PER_BATCH, LatestValues, read_stream, run_to_completion
 
 KEYS = ["chain", "day", "event_name", "account"]
 
@@ -34,15 +34,16 @@ def run_daily_event_counts_stream(
     resumes without double counting.
     """
     agg = daily_event_counts(read_stream(spark, "protocol_events", events_folder, files_per_batch))
+    stored = LatestValues(spark, state_root, KEYS, ["events", "last_ingested_at"])
     q = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: write_batch_snapshot(df, bid, state_root))
+        .foreachBatch(stored.add)
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(q)
-    per_account = latest_values(spark, state_root, KEYS, ["events", "last_ingested_at"])
+    per_account = stored.read()
     return per_account.groupBy("chain", "day", "event_name").agg(
         F.sum("events").alias("events"),
         F.count("account").alias("accounts"),

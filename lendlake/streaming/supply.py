@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.scalars import utc_day
 from lendlake.plans import markets as M
 from lendlake.plans import supply as S
-from lendlake.streaming.common import FILES_PER_BATCH, latest_values, read_stream, run_to_completion, write_batch_snapshot
+from lendlake.streaming.common import FILES_PER_BATCH, LatestValues, read_stream, run_to_completion
 
 KEYS = ["blockchain", "vtoken_address", "day"]
 
@@ -65,15 +65,16 @@ def run_market_supply_stream(
         read_stream(spark, "chain_logs", logs_folder, files_per_batch),
         dim,
     )
+    stored = LatestValues(spark, state_root, KEYS, ["net_decimal", "net_logs"])
     q = (
         moves.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: write_batch_snapshot(df, bid, state_root))
+        .foreachBatch(stored.add)
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(q)
-    daily = latest_values(spark, state_root, KEYS, ["net_decimal", "net_logs"])
+    daily = stored.read()
     net = F.coalesce(F.col("net_decimal").cast("double"), F.lit(0.0)) + F.coalesce("net_logs", F.lit(0.0))
     both = F.col("net_decimal").isNotNull() & F.col("net_logs").isNotNull()
     net = F.when(both, net).otherwise(F.coalesce(F.col("net_decimal").cast("double"), F.col("net_logs")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lendlake import stages
 from lendlake.schemas import INPUTS
+from lendlake.streaming.common import LatestValues
 from lendlake.streaming.counts import run_daily_event_counts_stream
 from lendlake.streaming.supply import run_market_supply_stream
 
@@ -31,3 +32,14 @@ def test_streams_resume_from_their_checkpoints(spark, data_root, tmp_path):
         F.count("*").alias("events"), F.count_distinct("account").alias("accounts"))
     columns = [*days, "events", "accounts"]
     assert sorted(map(tuple, counts.select(*columns).collect())) == sorted(map(tuple, plain.select(*columns).collect()))
+
+
+def test_newest_values_stay_in_few_folders(spark, tmp_path):
+    stored, expected = LatestValues(spark, str(tmp_path), ["k"], ["v"], merge_every=4), {}
+    for batch in [*range(10), 9, 10]:  # batch 9 is replayed
+        rows = [(k, batch * 10 + k) for k in range(batch % 3, 8, 3)]
+        expected |= dict(rows)
+        stored.add(spark.createDataFrame(rows, "k int, v int").coalesce(1), batch)
+        found = stored.read()
+        assert dict(map(tuple, found.collect())) == expected
+        assert len({os.path.dirname(f) for f in found.inputFiles()}) <= 4
