@@ -163,3 +163,24 @@ def test_emode_tagging_matches_brute_force(spark):
         for chain, user, _, block in rows:
             if chain == "bnb":
                 assert got[(user, block)] == brute(user, block), (user, block)
+
+
+def test_reconciliation_adds_amounts_beyond_exact_integers(spark):
+    from lendlake.plans.supply import supply_reconciliation
+
+    at = dt.datetime(2024, 1, 1, 12)
+    dim = spark.createDataFrame([("bnb", "0xm")], "blockchain string, vtoken_address string")
+    events = spark.createDataFrame(
+        [("bnb", "0xm", "Mint", D(2024, 1, 1), 5 * 10**8)],
+        "chain string, contract_address string, event_name string, evt_block_date date, vtokens long",
+    ).withColumn("vtokens", F.col("vtokens").cast("decimal(38,0)"))
+    logs = spark.createDataFrame(
+        [("supply", "bnb", "0xm", at, float(2**256 - 1)), ("redeem", "bnb", "0xm", at, 2e8)],
+        "action string, chain string, vtoken_address string, evt_block_time timestamp, amount_vtoken_double double")
+    legs = spark.createDataFrame(
+        [("transfer in", "bnb", "0xm", at, 3.0)],
+        "action string, chain string, vtoken_address string, evt_block_time timestamp, amount_vtoken double")
+    row = supply_reconciliation(events, logs, dim, legs).first()
+    assert abs(row["market_vtokens"] / (2**256 / 1e8) - 1) < 1e-12 and row["holder_vtokens"] == 3
+    exact = supply_reconciliation(events, logs.where("action = 'redeem'"), dim, legs).first()
+    assert (exact["market_vtokens"], exact["difference"]) == (3, 0)
