@@ -25,7 +25,7 @@ LEGACY_COLUMNS = (
 )
 
 # Raw amounts below this are summed as exact integers of 38 digits, with room for many of them.
-_EXACT_BELOW = 1e28
+EXACT_BELOW = 1e28
 
 
 def _legacy_candidates(chain_logs: DataFrame, dim: DataFrame) -> DataFrame:
@@ -45,13 +45,14 @@ def _legacy_candidates(chain_logs: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def decode_legacy_logs(chain_logs: DataFrame, dim: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_legacy_logs(chain_logs: DataFrame, dim: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Mints and redeems of early bnb Core markets recovered from raw logs.
 
     Returns (decoded rows, quarantined logs). A payload holds three big-endian
     32-byte words: the user (low 20 bytes), the underlying amount and the vToken
     amount; bytes after the third word are ignored. Payloads shorter than three
-    words, or missing, cannot be decoded and are quarantined with a reason.
+    words, or missing, cannot be decoded and are quarantined with a reason. Decoded
+    rows also have the log's columns named in ``keep``.
     """
     cand = _legacy_candidates(chain_logs, dim)
     short = F.coalesce(F.length("data") < C.LOG_MIN_PAYLOAD_BYTES, F.lit(True))
@@ -74,6 +75,7 @@ def decode_legacy_logs(chain_logs: DataFrame, dim: DataFrame) -> tuple[DataFrame
         word_to_decimal(vtokens_w).alias("amount_vtoken"),
         word_to_double(amount_w).alias("amount_double"),
         word_to_double(vtokens_w).alias("amount_vtoken_double"),
+        *keep,
     )
     return decoded, quarantine
 
@@ -272,7 +274,7 @@ def supply_reconciliation(
         F.col("evt_block_date").alias("day"),
     ).agg(F.sum(signed.cast(raw)).alias("net"))
     amount = F.when(F.col("action") == "redeem", -F.col("amount_vtoken_double")).otherwise(F.col("amount_vtoken_double"))
-    small = F.abs(amount) < _EXACT_BELOW
+    small = F.abs(amount) < EXACT_BELOW
     logs = legacy.groupBy(
         F.col("chain").alias("blockchain"), "vtoken_address", utc_day("evt_block_time").alias("day")
     ).agg(F.sum(F.when(small, amount).cast(raw)).alias("net"), F.sum(F.when(~small, amount)).alias("large"))

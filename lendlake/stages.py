@@ -19,6 +19,8 @@ from lendlake.plans import ledger as L
 from lendlake.plans import markets as M
 from lendlake.plans import positions as P
 from lendlake.plans import supply as S
+from lendlake.plans.restatements import arrivals, restatements
+from lendlake.session import checkpoint_dir
 from lendlake.sources.checks import CHECKED, row_checks
 
 
@@ -298,3 +300,12 @@ def late_arrivals_audit(spark, source_dir, run_date=None, warehouse=None) -> Dat
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def market_restatements(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
+    """Supply, borrows and interest as first published and as known now, where late events changed a market's day."""
+    ctx = _ctx(spark, source_dir, run_date, warehouse)
+    checkpoint_dir(spark)
+    legacy, _ = S.decode_legacy_logs(ctx.src.chain_logs, ctx.dim, keep=("ingested_at",))
+    # Saved once, as five lookups read it.
+    return restatements(arrivals(ctx.src.protocol_events, legacy, ctx.dim).checkpoint(), ctx.run_date)
