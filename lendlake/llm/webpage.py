@@ -46,7 +46,7 @@ NEVER_ARTICLE = re.compile(
 ARTICLE_NAMES = re.compile(r"(?:^|\s)(?:main|article|articlebody|article-body|post-content|entry-content)(?:$|\s)", re.I)
 
 SMOOTHING = 2  # blocks on either side
-LEVEL = 0.2  # of the page's mean ratio
+LEVEL = 0.2  # of the mean ratio of the page's text
 MAX_DEPTH = 512  # elements nested deeper count as siblings, as in browsers
 
 
@@ -203,13 +203,15 @@ def _holders(blocks: list[tuple[_Element, str, int]], weights: list[float]) -> s
 
     Where markup names articles, these are the named ones, without any that weigh little next to
     the heaviest, such as teasers. Else it is the deepest element that holds nearly all of the
-    weight, widened as long as that adds no block of links.
+    weight, widened as long as that adds no block of links and none without weight.
     """
     inside: dict[_Element, float] = defaultdict(float)
+    weightless: dict[_Element, int] = defaultdict(int)
     listed: set[_Element] = set()
     for (element, text, links), weight in zip(blocks, weights, strict=True):
         for e in _chain(element):
             inside[e] += weight
+            weightless[e] += not weight
             if 2 * links > len(text):
                 listed.add(e)
     if named := [e for e in inside if e.article and not e.parent.article]:
@@ -219,7 +221,7 @@ def _holders(blocks: list[tuple[_Element, str, int]], weights: list[float]) -> s
     heaviest = max(range(len(blocks)), key=weights.__getitem__)
     around = _chain(blocks[heaviest][0])[1:] or [blocks[heaviest][0]]
     at = next((i for i, e in enumerate(around) if inside[e] >= 0.9 * sum(weights)), len(around) - 1)
-    while at + 1 < len(around) and around[at + 1] not in listed:
+    while at + 1 < len(around) and around[at + 1] not in listed and weightless[around[at + 1]] == weightless[around[at]]:
         at += 1
     return {around[at]}
 
@@ -232,8 +234,10 @@ def main_text(html: str | None) -> str:
     parser.finish_block()
     blocks = _without_named(parser.blocks)
     ratios = _ratios(blocks)
-    level = LEVEL * sum(ratios) / max(1, len(ratios))
-    weights = [r * len(text) if r >= level else 0.0 for r, (_, text, _) in zip(ratios, blocks, strict=True)]
+    sizes = [len(text) for _, text, _ in blocks]
+    # By text, not by block: long lists of short phrases would pull the mean down to their own level.
+    level = LEVEL * sum(r * n for r, n in zip(ratios, sizes, strict=True)) / max(1, sum(sizes))
+    weights = [r * n if r >= level else 0.0 for r, n in zip(ratios, sizes, strict=True)]
     holders = _holders(blocks, weights)
     return "\n\n".join(
         text for element, text, links in blocks

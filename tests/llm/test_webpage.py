@@ -31,6 +31,23 @@ def test_names_of_the_layout_do_not_hide_the_article():
             assert webpage.main_text(page) == "\n\n".join(STORY), (name, tag)
 
 
+def test_ratios_choose_the_text_where_markup_does_not_tell(monkeypatch):
+    """A longer list of short phrases around the story has the same tags and no telling names."""
+    story = ["A headline", *(f"Part {i}, which is long enough, says a lot: it has marks, and it goes on. " * 4 + "End." for i in range(4))]
+    body = f"<h1>{story[0]}</h1>" + "".join(f"<p>{part}</p>" for part in story[1:])
+    phrases = "".join(f"<div>Blue shoes in size {i} for summer days</div>" for i in range(80))
+    pages = {
+        f"<body><div class=a1>{phrases}</div><div class=a2>{body}</div><div class=a3>{phrases}</div></body>",
+        f"<body><article>{phrases}</article><article>{body}</article></body>",
+        f"<body><div><div>{phrases}</div></div><section><div>{body}</div></section></body>",
+    }
+    for page in pages:
+        assert webpage.main_text(page) == "\n\n".join(story)
+    monkeypatch.setattr(webpage, "_ratios", lambda blocks: [1.0] * len(blocks))
+    for page in pages:
+        assert webpage.main_text(page) != "\n\n".join(story)
+
+
 def test_odd_pages(spark, tmp_path):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p>a &lt;b&gt; &#233;"), (4, "u", "<<a <b></i></p>" * 50),
             (5, "u", "<div>" * 60000 + "deep" + "</div>" * 10), (6, "u", "<article><p>" + "word " * 100000)]
