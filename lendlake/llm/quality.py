@@ -1,7 +1,8 @@
 """Text quality from compression: a text is like the labelled texts that help to compress it.
 
 One dictionary holds good texts, one holds bad ones. Each text is compressed with both, and the
-difference of the sizes, relative to their sum, becomes a probability.
+difference of the sizes, relative to their sum, becomes a probability. How well the text compresses
+at all has a smaller say in it.
 """
 
 from __future__ import annotations
@@ -37,12 +38,12 @@ def _pieces(text: bytes) -> list[bytes]:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """A dictionary trained on equally many pieces of each text; of few texts, the texts themselves."""
-    pieces = [p for t in texts for p in _pieces(t)[::max(1, len(t) // PIECE_BYTES // 8)]]
+    """A dictionary trained on all pieces of the texts; of few texts, the texts themselves."""
+    pieces = [p for t in texts for p in _pieces(t)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, level=LEVEL).as_bytes()
     except (zstandard.ZstdError, ValueError):
-        return b"\n".join(pieces)[:DICTIONARY_BYTES].ljust(8, b"\n")
+        return b"\n".join(dict.fromkeys(pieces)).ljust(8, b"\n")
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -111,11 +112,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) ->
         .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
     )
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").isNotNull())
+    found = found.orderBy(F.xxhash64("doc_id"), "doc_id", "text", "quality").limit(rows)  # an id may be repeated
     return [(r["text"], r["quality"]) for r in sorted(found.collect(), key=lambda r: (r["doc_id"] * 2654435761 % 2**32, r["text"]))]
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Quality score of every document; a fifth of the labelled ones is never learned from."""
+    """Quality score of every document; a fifth of the labelled ones is never learned from.
+
+    Repeated rows are each scored, equal texts alike. Null and empty texts get the same score, and
+    without any labels all scores are 0.5. Other columns of the tables play no part.
+    """
     docs = spark.read.parquet(f"{source}/documents.parquet")
     sample = labelled_sample(docs, spark.read.parquet(f"{source}/labels.parquet"))
     model = fit([t for t, _ in sample], [y for _, y in sample])

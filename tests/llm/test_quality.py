@@ -32,3 +32,15 @@ def test_no_labels(spark, tmp_path):
     spark.createDataFrame([(1, "text")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert quality.document_quality(spark, str(tmp_path)).first()["score"] == 0.5
+
+
+def test_repeated_rows_clashing_columns_and_no_documents(spark, tmp_path):
+    labels = spark.createDataFrame([(i, i % 2, 0, "x") for i in range(40)] * 2, "doc_id long, quality int, toxic int, text string")
+    docs = spark.createDataFrame([(i, made_up(i)[1], 0, 0.0) for i in range(40)] * 3, "doc_id long, text string, quality int, score double")
+    assert len(quality.labelled_sample(docs, labels, rows=10)) == 10
+    for name, rows in (("full", docs), ("none", docs.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    got = quality.document_quality(spark, f"{tmp_path}/full").collect()
+    assert len(got) == 120 and len({(r["doc_id"], r["score"]) for r in got}) == 40
+    assert quality.document_quality(spark, f"{tmp_path}/none").count() == 0
