@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.shingles import shingle_set
-from lendlake.llm.tables import components, runs, saved
+from lendlake.llm.tables import components, runs, saved, whole_runs
 
 PERCENT = 80
 GROUPS = 256
@@ -116,6 +116,45 @@ def search_tree(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     return order[query], order[node]
 
 
+def first_partners(points: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with the first row before them, in their tree, that the bound lets pass.
+
+    ``starts`` are the first rows of the trees. Each row walks along its tree's nodes, looks only
+    into those that its bound lets pass, and stops at its first partner. Copies of one text thus
+    all meet the same partner at once, however many they are.
+    """
+    tree = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(sizes))))
+    place = np.arange(len(sizes)) - starts[tree]
+    opens = place % FANOUT == 0
+    nodes = np.flatnonzero(opens)
+    corners, least = np.maximum.reduceat(points, nodes), np.minimum.reduceat(sizes, nodes)
+    query = np.flatnonzero(place)
+    node = (np.cumsum(opens) - 1)[starts][tree][query]
+    partner = np.full(len(sizes), -1)
+    while len(query):
+        near = _can_link(np.minimum(points[query], corners[node]).sum(1), sizes[query], least[node])
+        inside, row = query[near], nodes[node[near]]
+        for _ in range(FANOUT):
+            before = row < inside
+            inside, row = inside[before], row[before]
+            fits = _can_link(np.minimum(points[inside], points[row]).sum(1), sizes[inside], sizes[row])
+            partner[inside[fits]] = row[fits]
+            inside, row = inside[~fits], row[~fits] + 1
+        more = (partner[query] < 0) & (place[query] >= place[nodes[node]] + FANOUT)
+        query, node = query[more], node[more] + 1
+    found = np.flatnonzero(partner >= 0)
+    return found, partner[found]
+
+
+def _search_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each member of a tree with the first other one that it may be linked to."""
+    for trees in whole_runs(batches, ["sample", "part"]):
+        node, sample, part, size = (trees.column(c).to_numpy() for c in ("node", "sample", "part", "n_shingles"))
+        starts = np.flatnonzero(np.append(True, (sample[1:] != sample[:-1]) | (part[1:] != part[:-1])))
+        b, a = first_partners(_points(trees.column("point").to_pylist(), size), size, starts)
+        yield pa.RecordBatch.from_pydict({"a": node[a], "b": node[b]})
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of each tree that may be linked and are not in one component yet."""
     for tree in runs(batches, ["sample", "low", "high"]):
@@ -154,8 +193,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text. The component is the least id that links lead to, the document's
     own included. Documents without words are linked with nothing, not even each other. Rows
-    without an id are in no component. First, equal sets become one node. Then each node is
-    compared with the first one of each of its trees, which joins large groups of copies by few
+    without an id are in no component. First, equal sets become one node. Then each node looks for
+    its first possible partner in each of its trees, which joins large groups of copies by few
     comparisons. Last, trees that still hold several components are searched for all other pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -170,22 +209,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = saved(members.join(trees, "sample"))
     texts = saved(docs.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node").dropDuplicates(["node"]))
 
-    stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = saved(_linked(stars, texts))
+    points = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "point")
+    parts = F.ceil(F.col("n") / TREE_ROWS).cast("int")
+    part = F.pmod(F.xxhash64("node"), parts).cast("int")
+    # Every part of a large tree also has the tree's first member, where groups of copies meet.
+    places = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(part))
+    first = saved(
+        members.withColumn("part", F.explode(places)).join(points, "node")
+        .select("sample", "part", "node", "n_shingles", "point")
+        .repartition("sample", "part").sortWithinPartitions("sample", "part", "node")
+        .mapInArrow(_search_first, "a long, b long").distinct()
+    )
+    links = saved(_linked(first, texts))
     joined = components(links)
     placed = saved(members.drop("first").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("sample").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    parts = F.ceil(F.col("n") / TREE_ROWS).cast("int")
-    part = F.pmod(F.xxhash64("node"), parts).cast("int")
     dealt = (
         placed.join(mixed.select("sample"), "sample").withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .join(nodes.select(F.col("doc_id").alias("node"), "n_shingles", "point"), "node")
+        .join(points, "node")
         .select("sample", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                 "part", "node", "component", "n_shingles", "point")
         .repartition("sample", "low", "high").sortWithinPartitions("sample", "low", "high")
     )
-    pairs = dealt.mapInArrow(_search, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
+    pairs = dealt.mapInArrow(_search, "a long, b long").distinct().join(first, ["a", "b"], "left_anti")
     found = components(links.union(_linked(pairs, texts)))
 
     groups = equal.join(found, "node", "left").select("content", F.coalesce("component", "node").alias("component"))

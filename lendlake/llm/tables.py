@@ -44,6 +44,24 @@ def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
         yield pa.Table.from_batches(waiting)
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """The rows of sorted batches again, cut so that all rows of a key are in one table."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys], 1)
+        last = int(np.argmax((values == values[-1]).all(1)))
+        if waiting and (last or any(waiting[-1].column(k)[-1] != batch.column(k)[0] for k in keys)):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Each node of ``links`` (a, b) with its ``component``: the least node that it is linked to.
 

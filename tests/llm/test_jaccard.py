@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lendlake.llm import jaccard, tables
@@ -80,6 +81,35 @@ def test_tree_loses_no_pair(size):
                 assert (b, a) in found
 
 
+@pytest.mark.parametrize("trees", [[1], [40, 1, 2, 300, 16, 17, 33]])
+def test_first_partner_of_each_row(trees):
+    rng = np.random.default_rng(len(trees))
+    kinds = rng.poisson(3, (30, jaccard.GROUPS))
+    points = (kinds[rng.integers(0, 30, sum(trees))] + (rng.random((sum(trees), jaccard.GROUPS)) < 0.2)).astype(np.int32)
+    sizes = points.sum(1)
+    starts = np.cumsum([0, *trees[:-1]])
+    expected = {}
+    for start, length in zip(starts, trees, strict=True):
+        for b in range(start, start + length):
+            shared = np.minimum(points[start:b], points[b]).sum(1)
+            partners = np.flatnonzero(100 * shared >= 80 * (sizes[start:b] + sizes[b] - shared))
+            if len(partners):
+                expected[b] = start + partners[0]
+    rows, partners = jaccard.first_partners(points, sizes, starts)
+    assert dict(zip(rows.tolist(), partners.tolist(), strict=True)) == expected
+    assert len(expected) > 200 or trees == [1]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 50])
+def test_keys_stay_whole(size):
+    keys = [1, 1, 1, 2, 3, 3, 3, 3, 3, 3, 3, 3, 4, 5, 5]
+    rows = pa.RecordBatch.from_pydict({"key": keys, "row": range(len(keys))})
+    found = list(tables.whole_runs((rows.slice(i, size) for i in range(0, len(keys), size)), ["key"]))
+    assert [r for t in found for r in t["row"].to_pylist()] == list(range(len(keys)))
+    seen = [k for t in found for k in set(t["key"].to_pylist())]
+    assert sorted(seen) == [1, 2, 3, 4, 5]
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 3)], "a long, b long")
     got = {r["node"]: r["component"] for r in tables.components(links).collect()}
