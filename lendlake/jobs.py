@@ -28,7 +28,7 @@ from lendlake.plans import ledger as L
 from lendlake.plans import markets as M
 from lendlake.plans import positions as P
 from lendlake.plans import supply as S
-from lendlake.schemas import MARKET_STATS_COLUMNS, OUTPUTS, output_schema
+from lendlake.schemas import MARKET_STATS_COLUMNS, OUTPUTS, POSITION_STATE, output_schema
 from lendlake.session import checkpoint_dir, lasting_dir, prepare
 from lendlake.sources.checks import clean_sources
 from lendlake.sources.store import TableStore
@@ -347,6 +347,27 @@ def manual_run(
     )
 
 
+def position_state_audit(spark: SparkSession, source_dir: str, run_date=None, warehouse: str | None = None) -> DataFrame:
+    """Compare the latest stored position state with one summed anew from the whole ledger.
+
+    Refreshes roll the state forward night by night, so a mistake in it would stay. One row per
+    market; any count but ``positions`` above 0 calls for a full build of the ledger, which drops
+    the stored states. Borrows and repays that arrived after the state was stored are left out.
+    Without a stored state, the one that the next refresh needs is stored first.
+    """
+    ctx = Context.open(spark, source_dir, run_date, warehouse)
+    _ensure_upstream(ctx, "daily_user_stats")
+    if not ctx.store.state_days():
+        _opening_state(ctx, ctx.refresh_window[0])
+    as_of = max(ctx.store.state_days(), default=None)
+    stored = ctx.store.read_state(as_of) if as_of else spark.createDataFrame([], POSITION_STATE)
+    past = F.col("evt_block_date") <= F.lit(as_of or ctx.run_date)
+    arrived = stored.agg(F.max("arrived")).first()[0]
+    events = ctx.src.protocol_events.where(past & (F.col("ingested_at") <= F.lit(arrived) if arrived else F.lit(True)))
+    flows = P.user_daily_flows(ctx.stored("all_user_transactions").where(past & F.col("user").isNotNull()))
+    return P.state_differences(stored, P.rolled_state(None, flows, events, ctx.dim)).withColumn("as_of", F.lit(as_of).cast("date"))
+
+
 # Entry points taking (spark, source folder) that build or refresh one table.
 
 def daily_market_info(spark: SparkSession, source_dir: str, run_date=None, warehouse=None) -> DataFrame:

@@ -210,6 +210,34 @@ def rolled_state(
         F.min("spine_start").alias("spine_start"), *[F.coalesce(F.sum(t), F.lit(0.0)).alias(t) for t in totals], F.max("debt").alias("debt"))
 
 
+def state_differences(stored: DataFrame, anew: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """How many positions of each market have a stored state other than the one computed ``anew``.
+
+    Totals and balances may be off by ``tolerance`` of their size, or of one token if smaller, as
+    sums of many amounts depend on their order. Positions on one side only are counted apart.
+    """
+    state = F.struct("spine_start", "total_supply", "total_borrow", "supply_balance_vtoken", "debt.borrow_balance")
+    sides = stored.select(*POSITION, state.alias("old")).unionByName(anew.select(*POSITION, state.alias("new")), allowMissingColumns=True)
+    pairs = sides.groupBy(*POSITION).agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("old", "new")])
+
+    def off(field: str) -> Column:
+        old, new = F.col(f"old.{field}"), F.col(f"new.{field}")
+        return F.abs(old - new) > tolerance * F.greatest(F.abs(old), F.abs(new), F.lit(1.0))
+
+    def changed(field: str) -> Column:
+        return F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col(f"old.{field}").eqNullSafe(F.col(f"new.{field}"))
+
+    return pairs.groupBy("blockchain", "vtoken_address").agg(
+        F.count("*").alias("positions"),
+        F.count_if(F.col("old").isNull()).alias("missing"),
+        F.count_if(F.col("new").isNull()).alias("surplus"),
+        F.count_if(changed("spine_start")).alias("wrong_first_day"),
+        F.count_if(off("total_supply") | off("total_borrow")).alias("wrong_totals"),
+        F.count_if(off("supply_balance_vtoken")).alias("wrong_balance"),
+        F.count_if(changed("borrow_balance")).alias("wrong_debt"),
+    )
+
+
 def position_states(
     flows: DataFrame,
     *,

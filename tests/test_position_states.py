@@ -70,6 +70,32 @@ def test_late_rows_roll_forward_from_their_own_day(spark, source, tmp_path):
         assert ok and expected, message
 
 
+def test_audit_finds_altered_states(spark, source, tmp_path):
+    run_date = dt.date(2024, 2, 20)
+
+    def audit():
+        return jobs.position_state_audit(spark, source, run_date, str(tmp_path)).collect()
+
+    counts = ("missing", "surplus", "wrong_first_day", "wrong_totals", "wrong_balance", "wrong_debt")
+    sound = audit()
+    assert sum(r["positions"] for r in sound) > 100 and not any(r[c] for r in sound for c in counts)
+    assert {r["as_of"] for r in sound} == {dt.date(2024, 2, 17)}
+
+    # One position each is lost, invented, and given another day, total, balance and debt.
+    store = _context(spark, source, tmp_path, run_date).store
+    state = store.read_state(dt.date(2024, 2, 17))
+    rows = [r.asDict() for r in state.orderBy(F.col("debt").isNull(), "user", "vtoken_address").collect()]
+    lost, day, total, balance, debt = rows[:5]
+    rows.append(lost | {"user": "0xnobody"})
+    rows.remove(lost)
+    day["spine_start"] = dt.date(2001, 1, 1)
+    total["total_borrow"] += 1
+    balance["supply_balance_vtoken"] -= 1000
+    debt["debt"] = None
+    store.write_state(spark.createDataFrame(rows, state.schema), dt.date(2024, 2, 17))
+    assert [sum(r[c] for r in audit()) for c in counts] == [1] * 6
+
+
 def test_emptied_days_have_no_rows(spark, source, tmp_path):
     ctx = _context(spark, source, tmp_path, dt.date(2024, 2, 20))
     jobs.build_full(ctx, "daily_market_info")
