@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lendlake.functions.words import word_to_address, word_to_decimal, word_to_double
-from lendlake.operators.temporal import Lookup, asof_lookup, date_spine
+from lendlake.operators.temporal import Lookup, asof_lookup, date_spine, date_spine_in_blocks
 from lendlake.plans.ledger import transfer_legs
 from lendlake.plans.positions import staker_changes
 
@@ -50,6 +50,16 @@ def test_date_spine_includes_both_ends_and_skips_reversed(spark):
     assert days == [D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3)]
 
 
+def test_date_spine_in_blocks_gives_the_same_days(spark):
+    ranges = [(k, D(2023, 12, 30), D(2023, 12, 30) + dt.timedelta(days=n)) for k, n in enumerate((0, 1, 12, 13, 14, 45, -1))]
+    ranges += [(7, None, D(2024, 1, 1)), (8, D(2024, 1, 1), None), (None, D(1969, 12, 20), D(1970, 1, 20))]
+    df = spark.createDataFrame(ranges, "k int, a date, b date")
+    plain = date_spine(df, F.col("a"), F.col("b"))
+    got = date_spine_in_blocks(df, F.col("a"), F.col("b"), block_days=14, order=["k"])
+    assert got.columns == plain.columns
+    assert sorted(got.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
 def _word(n: int) -> bytes:
     return n.to_bytes(32, "big")
 

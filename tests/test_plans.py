@@ -6,6 +6,7 @@ import pytest
 
 from lendlake import jobs
 from lendlake.schemas import OUTPUTS
+from lendlake.sources.store import TableStore
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
 
@@ -37,3 +38,21 @@ def test_ledger_refresh_pushes_the_window_into_the_scans(ctx, spark):
     assert scans
     for line in scans:
         assert "GreaterThanOrEqual(evt_block_time" in line and "LessThan(evt_block_time" in line
+
+
+def test_snapshot_is_written_without_shuffling_or_sorting_its_rows(ctx, spark, monkeypatch):
+    """The rows of all positions and days far outnumber the changes, so only the changes may be dealt or sorted."""
+    setting, written, writer = "spark.sql.maxConcurrentOutputFileWriters", [], TableStore._writer
+
+    def recorded(store, df, *args, **kwargs):
+        written.append(_plan(df).split("\n"))
+        return writer(store, df, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "_writer", recorded)
+    before = spark.conf.get(setting)
+    stored = jobs.build_full(ctx, "daily_user_stats")
+    assert spark.conf.get(setting) == before
+    assert stored.count() == jobs.compute(ctx, "daily_user_stats").count() > 0
+    steps = written[-1]
+    expanded = min(i for i, s in enumerate(steps) if "Generate explode(sequence(" in s)
+    assert expanded < min(i for i, s in enumerate(steps) if "Sort [" in s or "Exchange hash" in s)
