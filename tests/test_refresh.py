@@ -2,9 +2,11 @@
 
 import os
 
+import small_case
 from compare import compare
 from lendlake import jobs
 from lendlake.schemas import OUTPUTS
+from lendlake.sources.store import TableStore
 
 
 def _rows(df):
@@ -64,3 +66,17 @@ def test_backfill_empties_days_the_rebuild_no_longer_produces(spark, data_root,
     jobs.backfill_days(spark, data_dir, "2020-01-01", "2020-01-02", warehouse=warehouse)
     assert ctx.stored("daily_market_info").where(F.col("day") == F.lit(stray_day)).count() == 0
     assert ctx.stored("daily_market_info").count() > 0
+
+
+def test_only_refreshed_days_are_compacted_from_files_of_a_fair_size(spark, tmp_path, monkeypatch):
+    """A first run builds every day; writing them all again would take several times the room of the tables."""
+    small_case.write(spark, str(tmp_path / "src"))
+    replaced, replace = [], TableStore.replace_days
+    monkeypatch.setattr(TableStore, "_data_files", lambda *_: [8 << 20, 8 << 20])
+    monkeypatch.setattr(TableStore, "replace_days", lambda store, df, name: (replaced.append(name), replace(store, df, name)))
+    first = jobs.nightly_refresh(spark, str(tmp_path / "src"), warehouse=str(tmp_path / "wh")).collect()
+    assert first and not replaced
+    counts = {(r.table_name, r.day): r.row_count for r in first}
+    for r in jobs.nightly_refresh(spark, str(tmp_path / "src"), warehouse=str(tmp_path / "wh")).collect():
+        assert counts[r.table_name, r.day] == r.row_count
+        assert replaced.count(r.table_name) == 2  # once by the refresh, once by the compaction
