@@ -487,6 +487,18 @@ def price_drop_stress(spark, source_dir, run_date=None, warehouse=None) -> DataF
     )
 
 
+def _repeated_keys(table: DataFrame, keys: list[str], day: str) -> DataFrame:
+    """How many rows of a table partitioned by ``day`` repeat the keys of another one.
+
+    Hashes of the keys, far shorter than these, tell the days that may have
+    repeats. Only those days are then grouped by the keys themselves.
+    """
+    hashes = table.groupBy(day, F.xxhash64(*keys).alias("hash")).count().where("count > 1")
+    days = [r[0] for r in hashes.select(day).distinct().collect()]
+    suspect = F.col(day).isin([d for d in days if d]) | (F.col(day).isNull() if None in days else F.lit(False))
+    return table.where(suspect).groupBy(*keys).count().agg(F.sum(F.col("count") - 1).alias("repeated_key"))
+
+
 def validate_outputs(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Count rows of the stored tables that lack a key, a value or their market day."""
     ctx = Context.open(spark, source_dir, run_date, warehouse)
@@ -509,15 +521,12 @@ def validate_outputs(spark, source_dir, run_date=None, warehouse=None) -> DataFr
             listed = (F.col(chain) == info["i_chain"]) & (F.col("vtoken_address") == info["i_address"]) & (F.col(day) == info["i_day"])
             table = table.join(info, listed, "left")
             checks["no_market_day"] = F.col("i_day").isNull()
-        sums = [F.sum(F.coalesce(c, F.lit(False)).cast("long")).alias(k) for k, c in checks.items()]
-        if name == "all_user_transactions":
-            counted = table.agg(*sums)
-        else:
-            checks["repeated_key"] = None
-            counted = table.groupBy(*keys).agg((F.count("*") - 1).alias("repeated_key"), *sums).agg(
-                *[F.sum(k).alias(k) for k in checks])
-        found.append(counted.select(F.lit(name).alias("table_name"), F.explode(F.create_map(
-            *[x for k in checks for x in (F.lit(k), F.coalesce(k, F.lit(0)))])).alias("check_name", "failed_rows")))
+        counts = [table.agg(*[F.sum(F.coalesce(c, F.lit(False)).cast("long")).alias(k) for k, c in checks.items()])]
+        if name != "all_user_transactions":
+            counts.append(_repeated_keys(tables[name], keys, day))
+        found += [counted.select(F.lit(name).alias("table_name"), F.explode(F.create_map(
+            *[x for k in counted.columns for x in (F.lit(k), F.coalesce(k, F.lit(0)))])).alias("check_name", "failed_rows"))
+            for counted in counts]
     return reduce(DataFrame.unionByName, found)
 
 

@@ -11,6 +11,7 @@ from lendlake.functions.words import word_to_address, word_to_decimal, word_to_d
 from lendlake.operators.temporal import Lookup, asof_lookup, date_spine, date_spine_in_blocks
 from lendlake.plans.ledger import transfer_legs
 from lendlake.plans.positions import staker_changes
+from lendlake.reports import _repeated_keys
 
 D = dt.date
 
@@ -194,3 +195,13 @@ def test_reconciliation_adds_amounts_beyond_exact_integers(spark):
     assert abs(row["market_vtokens"] / (2**256 / 1e8) - 1) < 1e-12 and row["holder_vtokens"] == 3
     exact = supply_reconciliation(events, logs.where("action = 'redeem'"), dim, legs).first()
     assert (exact["market_vtokens"], exact["difference"]) == (3, 0)
+
+
+def test_repeated_keys_group_only_days_that_may_have_them(spark):
+    once, twice, undated = D(2024, 1, 1), D(2024, 1, 2), None
+    rows = [("a", "u", once), ("a", "v", once), ("a", None, once), (None, "a", once), ("a", "u", twice), ("a", "u", twice), ("a", "u", twice),
+            ("b", None, twice), ("b", None, twice), ("b", "u", undated), ("b", "u", undated)]
+    found = _repeated_keys(spark.createDataFrame(rows, "chain string, user string, day date"), ["chain", "user", "day"], "day")
+    assert found.first()["repeated_key"] == 4
+    clean = _repeated_keys(spark.createDataFrame(rows[:2], "chain string, user string, day date"), ["chain", "user", "day"], "day")
+    assert clean.first()["repeated_key"] is None  # no day is grouped at all
