@@ -563,20 +563,40 @@ def user_interest_earned(spark, source_dir, run_date=None, warehouse=None) -> Da
     days = date_spine(rates, F.col("day"), until, "on")
     growth = days.select(*keys, F.col("on").alias("day"), (F.col("exchange_rate") - F.lag("exchange_rate").over(
         Window.partitionBy(*keys).orderBy("on"))).alias("growth"))
-    market = growth.join(M.daily_prices(dim, src.price_feeds, ctx.run_date), [*keys, "day"], "full")
-    position = [*P.POSITION]
-    states = P.position_states(P.user_daily_flows(ledger.where(F.col("user").isNotNull())), run_date=ctx.run_date, start="any")
-    # On a day with movements, the balance of the evening before is the running one without them.
-    held = F.greatest(F.col("supply_balance_vtoken") - F.coalesce("flow.net_vtoken_flow", F.lit(0.0)), F.lit(0.0))
-    daily = states.select(*position, "day", held.alias("held")).join(market, [*keys, "day"], "left").select(
-        *position, "day",
-        (F.coalesce("held", F.lit(0.0)) * F.coalesce("growth", F.lit(0.0))).alias("daily_interest_earned"), "price",
-    ).withColumn("daily_interest_earned_usd", F.col("daily_interest_earned") * F.col("price"))
-    w = Window.partitionBy(*position).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.select(
-        *position, "day", "daily_interest_earned", "daily_interest_earned_usd",
-        F.sum("daily_interest_earned").over(w).alias("cum_interest_earned"),
-        F.sum(_zero("daily_interest_earned_usd")).over(w).alias("cum_interest_earned_usd"),
+    priced = growth.join(M.daily_prices(dim, src.price_feeds, ctx.run_date), [*keys, "day"], "full")
+    # What one vToken held since the first day has earned, in tokens and USD.
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    market = priced.select(
+        *keys, "day", "growth", "price", F.sum(_zero("growth")).over(so_far).alias("tokens"),
+        F.sum(F.coalesce(F.col("growth") * F.col("price"), F.lit(0.0))).over(so_far).alias("usd"))
+    return _interest_earned(P.user_daily_flows(ledger.where(F.col("user").isNotNull())), market, ctx.run_date)
+
+
+def _interest_earned(flows: DataFrame, market: DataFrame, run_date) -> DataFrame:
+    """Daily and total interest of positions, from what one vToken earned by each market day.
+
+    Totals are summed over the days with movements only. In between, a total
+    grows by the balance times what a vToken earned since, so the far more
+    numerous rows of all days are neither sorted nor shuffled.
+    """
+    position, keys = [*P.POSITION], ["blockchain", "vtoken_address"]
+    in_order = Window.partitionBy(*position).orderBy("since")
+    spans = P.user_supply_balances(flows).where(F.col("day") <= F.lit(run_date)).select(
+        *position, F.col("day").alias("since"), F.greatest(_zero("supply_balance_vtoken"), F.lit(0.0)).alias("held"),
+        F.least(F.coalesce(F.date_sub("next_update_day", 1), F.lit(run_date)), F.lit(run_date)).alias("until"))
+    start = market.select(*keys, F.col("day").alias("since"), F.col("tokens").alias("tokens0"), F.col("usd").alias("usd0"))
+    known = spans.join(start, [*keys, "since"], "left").fillna(0.0, ["tokens0", "usd0"])
+    before = F.coalesce(F.lag("held").over(in_order), F.lit(0.0))
+    steps = known.select("*", before.alias("before"), *[
+        (before * (F.col(c) - F.coalesce(F.lag(c).over(in_order), F.lit(0.0)))).alias(f"{c}_step") for c in ("tokens0", "usd0")])
+    totals = steps.select("*", *[F.sum(f"{c}_step").over(in_order).alias(f"{c}_total") for c in ("tokens0", "usd0")])
+    days = date_spine(totals, F.col("since"), F.col("until")).join(market, [*keys, "day"], "left")
+    # vTokens earn from the day after they arrive.
+    earned = F.when(F.col("day") == F.col("since"), F.col("before")).otherwise(F.col("held")) * _zero("growth")
+    return days.select(
+        *position, "day", earned.alias("daily_interest_earned"), (earned * F.col("price")).alias("daily_interest_earned_usd"),
+        (F.col("tokens0_total") + F.col("held") * (F.coalesce("tokens", "tokens0") - F.col("tokens0"))).alias("cum_interest_earned"),
+        (F.col("usd0_total") + F.col("held") * (F.coalesce("usd", "usd0") - F.col("usd0"))).alias("cum_interest_earned_usd"),
     )
 
 

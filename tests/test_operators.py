@@ -11,7 +11,7 @@ from lendlake.functions.words import word_to_address, word_to_decimal, word_to_d
 from lendlake.operators.temporal import Lookup, asof_lookup, date_spine, date_spine_in_blocks
 from lendlake.plans.ledger import transfer_legs
 from lendlake.plans.positions import staker_changes
-from lendlake.reports import _repeated_keys
+from lendlake.reports import _interest_earned, _repeated_keys
 
 D = dt.date
 
@@ -205,3 +205,20 @@ def test_repeated_keys_group_only_days_that_may_have_them(spark):
     assert found.first()["repeated_key"] == 4
     clean = _repeated_keys(spark.createDataFrame(rows[:2], "chain string, user string, day date"), ["chain", "user", "day"], "day")
     assert clean.first()["repeated_key"] is None  # no day is grouped at all
+
+
+def test_interest_totals_need_no_sort_of_all_days(spark):
+    market = spark.createDataFrame(
+        [("bnb", "m", D(2024, 1, d), g, p, t, u) for d, g, p, t, u in (
+            (2, 0.5, 2.0, 0.5, 1.0), (3, 0.25, None, 0.75, 1.0), (4, -0.5, 4.0, 0.25, -1.0), (5, 1.0, 1.0, 1.25, 0.0))],
+        "blockchain string, vtoken_address string, day date, growth double, price double, tokens double, usd double")
+    flows = spark.createDataFrame(
+        [("bnb", "a", "m", D(2024, 1, 1), 0.0, 0.0, 10.0), ("bnb", "a", "m", D(2024, 1, 4), 0.0, 0.0, -30.0)],
+        "blockchain string, user string, vtoken_address string, day date, daily_supply double, daily_borrow double, net_vtoken_flow double")
+    found = _interest_earned(flows, market, D(2024, 1, 5))
+    assert [tuple(r)[3:] for r in found.orderBy("day").collect()] == [
+        (D(2024, 1, 1), 0.0, None, 0.0, 0.0), (D(2024, 1, 2), 5.0, 10.0, 5.0, 10.0), (D(2024, 1, 3), 2.5, None, 7.5, 10.0),
+        (D(2024, 1, 4), -5.0, -20.0, 2.5, -10.0), (D(2024, 1, 5), 0.0, 0.0, 2.5, -10.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("\n")
+    expanded = min(i for i, s in enumerate(plan) if "Generate explode(sequence(" in s)
+    assert not any("Window" in s for s in plan[:expanded])
