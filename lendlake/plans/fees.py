@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.scalars import scale_units
+from lendlake.functions.scalars import packed, scale_units, unpacked
 from lendlake.operators.temporal import Lookup, asof_lookup, date_spine
 from lendlake.plans import markets as M
 from lendlake.plans import supply as S
@@ -25,24 +25,21 @@ def borrow_rates(protocol_events: DataFrame, dim: DataFrame) -> DataFrame:
     return S.daily_accruals(protocol_events, dim).select(*M.MARKET_KEYS, "day", rate.alias("borrow_rate"))
 
 
-def debts_by_day(src: Sources, dim: DataFrame, run_date: dt.date) -> DataFrame:
-    """Each borrower's debt at the start of every day on which something is owed.
+def debt_changes(src: Sources, dim: DataFrame) -> DataFrame:
+    """Each borrower's debt, by the first day that starts with it.
 
     Debts are carried from the last day with a borrow or repay, and before the
     first such day from ``opening_debts``.
     """
-    changes = user_borrow_balances(src.protocol_events, dim).where("user is not null").select(
+    changes = user_borrow_balances(src.protocol_events.withColumn("account", packed("account")), dim).where("user is not null").select(
         F.col("blockchain").alias("chain"), F.col("vtoken_address").alias("contract_address"), F.col("user").alias("borrower"),
         "day", F.col("borrow_balance").alias("debt"), F.lit(False).alias("opening"))
-    opening = M.of_markets(src.table("opening_debts"), dim, cols=["underlying_token_decimals"]).groupBy(*BORROWER).agg(
-        F.max(F.struct("day", scale_units("account_borrows", "underlying_token_decimals").alias("debt"))).alias("last"))
+    opening = M.of_markets(src.table("opening_debts").withColumn("borrower", packed("borrower")), dim, cols=["underlying_token_decimals"]).groupBy(
+        *BORROWER).agg(F.max(F.struct("day", scale_units("account_borrows", "underlying_token_decimals").alias("debt"))).alias("last"))
     changes = changes.union(opening.select(*BORROWER, "last.day", "last.debt", F.lit(True)))
-    borrower = Window.partitionBy(*BORROWER)
-    first = F.min(F.when(~F.col("opening"), F.col("day"))).over(borrower)
-    changes = changes.withColumn("first", first).where(~F.col("opening") | F.col("first").isNull() | (F.col("day") < F.col("first")))
-    until = F.least(F.coalesce(F.lead("day").over(borrower.orderBy("day")), F.lit(run_date)), F.lit(run_date))
-    owed = changes.withColumn("until", until).where("debt != 0").withColumnRenamed("day", "since")
-    return date_spine(owed, F.date_add("since", 1), F.col("until")).select(*BORROWER, "day", "debt")
+    first = F.min(F.when(~F.col("opening"), F.col("day"))).over(Window.partitionBy(*BORROWER))
+    return changes.withColumn("first", first).where(~F.col("opening") | F.col("first").isNull() | (F.col("day") < F.col("first"))).select(
+        *BORROWER, F.date_add("day", 1).alias("since"), F.struct("debt").alias("owed"))
 
 
 def borrower_fees(src: Sources, run_date: dt.date) -> DataFrame:
@@ -52,34 +49,46 @@ def borrower_fees(src: Sources, run_date: dt.date) -> DataFrame:
     It is valued at the day's price (NULL without one), and the reserve factor
     in force gives the protocol's share. Days without interest or liquidation
     fee have no row. ``next_update_day`` ends each row's validity.
+
+    Debts and liquidations are dealt to tasks by borrower while they are still
+    one row per change. The far more numerous days are then made, valued and
+    summed where they are.
     """
     dim = M.dimension(src)
     keys = ["chain", "contract_address"]
-    rates = borrow_rates(src.protocol_events, dim).where("borrow_rate != 0").withColumnsRenamed(MARKET)
-    interest = debts_by_day(src, dim, run_date).join(rates, [*keys, "day"]).select(
-        *BORROWER, "day", (F.col("debt") * F.col("borrow_rate")).alias("interest_paid"))
     liquidations = src.liquidations.where((F.col("evt_block_date") <= F.lit(run_date)) & F.col("borrower").isNotNull())
     liquidated = M.of_markets(liquidations, dim, address="vtoken_address").groupBy(
-        "chain", F.col("vtoken_address").alias("contract_address"), "borrower", F.col("evt_block_date").alias("day")
-    ).agg(F.sum("liquidation_protocol_fee_usd").alias("liquidation_fee_usd"))
-    rows = interest.join(liquidated, [*BORROWER, "day"], "full").select(
-        *BORROWER, "day", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("interest_paid", "liquidation_fee_usd")]
-    ).where("interest_paid != 0 or liquidation_fee_usd != 0")
-
-    # Prices and reserve factors are looked up by market and day, so that the borrowers of a busy market are never sorted together.
+        "chain", F.col("vtoken_address").alias("contract_address"), packed("borrower").alias("borrower"), F.col("evt_block_date").alias("since")
+    ).agg(F.sum("liquidation_protocol_fee_usd").alias("fee"))
+    changes = debt_changes(src, dim).where(F.col("since") <= F.lit(run_date)).unionByName(liquidated, allowMissingColumns=True)
+    merged = changes.repartition(*BORROWER).groupBy(*BORROWER, "since").agg(
+        F.first("owed", ignorenulls=True).alias("owed"), F.sum("fee").alias("fee"))
+    w = Window.partitionBy(*BORROWER).orderBy("since")
+    debts = merged.select(
+        *BORROWER, "since", "fee", F.coalesce(F.last("owed", ignorenulls=True).over(w)["debt"], F.lit(0.0)).alias("debt"),
+        F.coalesce(F.date_sub(F.lead("since").over(w), 1), F.lit(run_date)).alias("until"))
+    until = F.when(F.col("debt") != 0, F.col("until")).otherwise(F.col("since"))
+    days = date_spine(debts.where("debt != 0 or fee is not null"), F.col("since"), until)
+
+    # Rates, prices and reserve factors are one small table of markets and days, which every task gets.
     factors = M.reserve_factor_history(src.param_events, dim, intervals=False)
     prices = M.daily_prices(dim, src.price_feeds, run_date).withColumnsRenamed(MARKET)
     values = asof_lookup(
         prices.select(*keys, "day", "price"), keys, "day", [Lookup(factors, "day", ["reserve_factor"], keys=["blockchain", "vtoken_address"])])
+    market = borrow_rates(src.protocol_events, dim).withColumnsRenamed(MARKET).join(values, [*keys, "day"], "full")
+    rows = days.join(F.broadcast(market), [*keys, "day"], "left").select(
+        *BORROWER, "day", "price", "reserve_factor", F.coalesce(F.col("debt") * F.col("borrow_rate"), F.lit(0.0)).alias("interest_paid"),
+        F.coalesce(F.when(F.col("day") == F.col("since"), F.col("fee")), F.lit(0.0)).alias("liquidation_fee_usd"),
+    ).where("interest_paid != 0 or liquidation_fee_usd != 0")
     usd = F.col("interest_paid") * F.col("price")
     w = Window.partitionBy(*BORROWER).orderBy("day")
-    return rows.join(values, [*keys, "day"], "left").select(
+    return rows.select(
         *BORROWER, "day", "interest_paid", usd.alias("interest_paid_usd"), (usd * F.col("reserve_factor")).alias("reserve_fee_usd"),
         "liquidation_fee_usd",
     ).select(
         *BORROWER, "day", F.lead("day").over(w).alias("next_update_day"), *FEES,
         *[F.coalesce(F.sum(c).over(w), F.lit(0.0)).alias(f"cum_{c}") for c in FEES],
-    )
+    ).withColumn("borrower", unpacked("borrower"))
 
 
 def reconciled(computed: DataFrame, recorded: DataFrame) -> DataFrame:

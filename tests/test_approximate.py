@@ -56,25 +56,41 @@ def test_balance_quantiles_are_balances_at_nearly_exact_ranks(spark, data):
 
 
 def test_fees_equal_plain_version(spark, data):
-    """Interest is what a debt grows by beyond what is borrowed and repaid; copies of events count once."""
+    """Interest is the debt at the start of a day times the share by which the market's borrows grow on it."""
     data_dir, warehouse, ctx = data
     decimals = {(r.blockchain, r.vtoken_address): r.underlying_token_decimals for r in ctx.dim.collect()}
-    events = {}
-    for r in ctx.src.protocol_events.where("event_name IN ('Borrow', 'RepayBorrow') AND account IS NOT NULL").collect():
-        if (r.chain, r.contract_address) in decimals and r.evt_block_date <= ctx.run_date:
-            same = (r.chain, r.contract_address, r.account, r.evt_block_date, r.evt_tx_hash, r.event_name, r.amount, r.account_borrows)
-            at = (r.evt_block_time, r.evt_index)
-            events[same] = min(events.get(same, at), at)
-    expected, closing, unknown = defaultdict(float), {}, set()
-    for (*market, account, day, _, name, amount, debt), _ in sorted(events.items(), key=lambda e: e[1]):
-        borrower = (*market, account)
-        if debt is None:
-            unknown.add(borrower)
+    accrued, closing, opening = defaultdict(list), defaultdict(dict), {}
+    names = "event_name IN ('Borrow', 'RepayBorrow', 'AccrueInterest')"
+    for r in ctx.src.protocol_events.where(names).collect():
+        market = (r.chain, r.contract_address)
+        if market not in decimals:
             continue
-        unit = 10 ** decimals[tuple(market)]
-        before = int(debt) - (int(amount) if name == "Borrow" else -int(amount))
-        expected[(*borrower, day)] += (before - closing.get(borrower, before)) / unit
-        closing[borrower] = int(debt)
+        if r.event_name == "AccrueInterest":
+            accrued[market, r.evt_block_date].append((r.amount, r.total_borrows))
+        elif r.account is not None:
+            debt = (r.evt_block_time, r.evt_index, -1 if r.account_borrows is None else r.account_borrows)
+            days = closing[(*market, r.account)]
+            days[r.evt_block_date] = max(days.get(r.evt_block_date, debt), debt)
+    for r in ctx.src.table("opening_debts").collect():
+        if (r.chain, r.contract_address) in decimals:
+            key = (r.chain, r.contract_address, r.borrower)
+            opening[key] = max(opening.get(key, (r.day, r.account_borrows)), (r.day, r.account_borrows))
+    rates = defaultdict(list)
+    for (market, day), found in accrued.items():
+        interest, borrows = (sum(float(f[i]) for f in found if f[i] is not None) for i in (0, 1))
+        count = sum(f[1] is not None for f in found)
+        if day <= ctx.run_date and borrows > 0:
+            rates[market].append((day, interest / (borrows / count)))
+    expected = {}
+    for key in set(closing) | set(opening):
+        for day, rate in rates[key[:2]]:
+            before = max((d for d in closing.get(key, ()) if d < day), default=None)
+            if before is not None:
+                debt = max(closing[key][before][2], 0)
+            else:
+                debt = opening[key][1] if key in opening and opening[key][0] < day else 0
+            if interest := float(debt) / 10 ** decimals[key[:2]] * rate:
+                expected[(*key, day)] = interest
     got = reports.borrower_fee_accrual(spark, data_dir, warehouse=warehouse).collect()
     rows = {(r.chain, r.contract_address, r.borrower, r.day): r for r in got}
     assert len(rows) == len(got)
@@ -82,6 +98,6 @@ def test_fees_equal_plain_version(spark, data):
     for key in sorted(rows):
         running[key[:3]] += rows[key].interest_paid
         assert rows[key].cum_interest_paid == pytest.approx(running[key[:3]])
+    assert expected and set(expected) == {key for key, r in rows.items() if r.interest_paid}
     for key, interest in expected.items():
-        if key[:3] not in unknown:
-            assert rows[key].interest_paid == pytest.approx(max(interest, 0), rel=1e-6, abs=1e-6)
+        assert rows[key].interest_paid == pytest.approx(interest, rel=1e-6, abs=1e-6)

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from lendlake.functions.scalars import packed, unpacked
 from lendlake.functions.words import word_to_address, word_to_decimal, word_to_double
 from lendlake.operators.temporal import Lookup, asof_lookup, date_spine, date_spine_in_blocks
 from lendlake.plans.ledger import transfer_legs
@@ -222,3 +223,12 @@ def test_interest_totals_need_no_sort_of_all_days(spark):
     plan = found._jdf.queryExecution().executedPlan().toString().split("\n")
     expanded = min(i for i, s in enumerate(plan) if "Generate explode(sequence(" in s)
     assert not any("Window" in s for s in plan[:expanded])
+
+
+def test_packed_texts_come_back_and_stay_apart(spark):
+    address = "0x" + "0a" * 20
+    texts = [address, address.upper(), address[:-1], address + "\n", address[2:], "0x", "0x00", "", "\x00", "\x01\n", "Ünï", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("bytes", packed("text")).select("*", unpacked("bytes").alias("again"))
+    found = rows.collect()
+    assert [r.again for r in found] == texts and len({r.bytes for r in found}) == len(texts)
+    assert len(found[0].bytes) == 21 and found[-1].bytes is None

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from lendlake import jobs
+from lendlake import jobs, reports
 from lendlake.schemas import OUTPUTS
 from lendlake.sources.store import TableStore
 
@@ -56,3 +56,12 @@ def test_snapshot_is_written_without_shuffling_or_sorting_its_rows(ctx, spark, m
     steps = written[-1]
     expanded = min(i for i, s in enumerate(steps) if "Generate explode(sequence(" in s)
     assert expanded < min(i for i, s in enumerate(steps) if "Sort [" in s or "Exchange hash" in s)
+
+
+def test_days_of_debt_are_not_shuffled(ctx, spark):
+    """Debts are dealt by borrower before they are listed for every day, and stay there."""
+    for report, shuffles in ((reports.borrower_fee_accrual, 0),):
+        steps = _plan(report(spark, ctx.src.root)).split("\n")
+        expanded = next(i for i, s in enumerate(steps) if "Generate explode(sequence(" in s and "borrower" in s)
+        assert sum("Exchange hash" in s for s in steps[:expanded]) == shuffles
+        assert not any("Exchange hash" in s and "day#" in s for s in steps[:expanded])
