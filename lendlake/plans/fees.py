@@ -97,16 +97,19 @@ def reconciled(computed: DataFrame, recorded: DataFrame) -> DataFrame:
     Borrowers count as only on one side if they paid a fee of the kind there in the month and none on the other.
     """
     sides = [
-        rows.select(*BORROWER, F.trunc("day", "month").alias("month"), F.explode(F.array(*[
-            F.struct(F.lit(fee).alias("fee"), F.coalesce(fee, F.lit(0.0)).alias(side)) for fee in FEES])).alias("x"))
-        .select(*BORROWER, "month", "x.*").groupBy(*BORROWER, "month", "fee").agg(
-            F.sum(side).alias(side), F.max(F.col(side) > 0).alias(f"{side}_any"))
+        rows.groupBy("chain", "contract_address", packed("borrower").alias("borrower"), F.trunc("day", "month").alias("month")).agg(*[
+            F.struct(F.coalesce(F.sum(fee), F.lit(0.0)).alias("paid"), F.coalesce(F.max(F.col(fee) > 0), F.lit(False)).alias("any")).alias(f"{side}_{fee}")
+            for fee in FEES])
         for side, rows in (("computed", computed), ("recorded", recorded))
     ]
-    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*BORROWER, "month", "fee").agg(
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("computed", "recorded")],
-        *[F.coalesce(F.max(f"{c}_any"), F.lit(False)).alias(f"{c}_any") for c in ("computed", "recorded")])
-    return both.groupBy("chain", "contract_address", "month", "fee").agg(
+    # The kinds of fee stay side by side until the borrowers are matched.
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*BORROWER, "month").agg(*[
+        F.first(f"{side}_{fee}", ignorenulls=True).alias(f"{side}_{fee}") for side in ("computed", "recorded") for fee in FEES])
+    fees = both.select(*BORROWER, "month", F.explode(F.array(*[
+        F.struct(F.lit(fee).alias("fee"), *[F.coalesce(f"{side}_{fee}.{part}", F.lit(none)).alias(name)
+                 for side in ("computed", "recorded") for part, none, name in (("paid", 0.0, side), ("any", False, f"{side}_any"))])
+        for fee in FEES])).alias("x")).select(*BORROWER, "month", "x.*")
+    return fees.groupBy("chain", "contract_address", "month", "fee").agg(
         F.sum("computed").alias("computed"), F.sum("recorded").alias("recorded"),
         (F.sum("computed") - F.sum("recorded")).alias("difference"),
         F.count_if(F.col("computed_any") & ~F.col("recorded_any") & F.col("borrower").isNotNull()).alias("only_computed"),

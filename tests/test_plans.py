@@ -58,9 +58,9 @@ def test_snapshot_is_written_without_shuffling_or_sorting_its_rows(ctx, spark, m
     assert expanded < min(i for i, s in enumerate(steps) if "Sort [" in s or "Exchange hash" in s)
 
 
-def test_days_of_debt_are_not_shuffled(ctx, spark):
+def test_days_of_debt_are_neither_shuffled_nor_counted_by_kind_of_fee(ctx, spark):
     """Debts are dealt by borrower before they are listed for every day, and stay there."""
-    for report, shuffles in ((reports.borrower_fee_accrual, 0),):
+    for report, shuffles in ((reports.borrower_fee_accrual, 0), (reports.fee_reconciliation, 2)):
         steps = _plan(report(spark, ctx.src.root)).split("\n")
         expanded = next(i for i, s in enumerate(steps) if "Generate explode(sequence(" in s and "borrower" in s)
         assert sum("Exchange hash" in s for s in steps[:expanded]) == shuffles
