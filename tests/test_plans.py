@@ -65,3 +65,12 @@ def test_days_of_debt_are_neither_shuffled_nor_counted_by_kind_of_fee(ctx, spark
         expanded = next(i for i, s in enumerate(steps) if "Generate explode(sequence(" in s and "borrower" in s)
         assert sum("Exchange hash" in s for s in steps[:expanded]) == shuffles
         assert not any("Exchange hash" in s and "day#" in s for s in steps[:expanded])
+
+
+def test_ledger_is_shuffled_with_hashes_as_bytes(ctx):
+    """A hash as text takes twice the room, and hashes are most of a ledger row."""
+    ledger = ctx.stored("all_user_transactions")
+    for df in (jobs.compute(ctx, "all_user_transactions"), ctx.store._layout(ledger, "all_user_transactions")):
+        steps = _plan(df).split("\n")
+        shuffled = next(i for i, s in enumerate(steps) if "Exchange" in s and "Broadcast" not in s)
+        assert "unhex(" in "".join(steps[shuffled:]) and "unhex(" not in "".join(steps[:shuffled])
