@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake import config as C
-from lendlake.functions.scalars import month_start, scale_units, utc_day
+from lendlake.functions.scalars import month_start, packed, scale_units, unpacked, utc_day
 from lendlake.jobs import Context
 from lendlake.operators.temporal import date_spine
 from lendlake.plans import ledger as L
@@ -163,6 +163,7 @@ def cohort_retention_monthly(spark, source_dir, run_date=None, warehouse=None) -
 def account_summary(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
     """Lifetime activity per account and chain."""
     _, ledger = _table(spark, source_dir, "all_user_transactions", run_date, warehouse)
+    ledger = ledger.withColumns({"user": packed("user"), "tx_hash": packed("tx_hash")})
     return ledger.groupBy("chain", "user").agg(
         F.min("evt_block_date").alias("first_day"),
         F.max("evt_block_date").alias("last_day"),
@@ -172,7 +173,7 @@ def account_summary(spark, source_dir, run_date=None, warehouse=None) -> DataFra
         F.coalesce(F.sum(F.when(F.col("action") == "supply", F.col("amount_usd"))), F.lit(0.0)).alias(
             "supplied_usd"
         ),
-    )
+    ).withColumn("user", unpacked("user"))
 
 
 def approx_active_accounts(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:
