@@ -296,16 +296,22 @@ def segment_supply_daily(spark, source_dir, run_date=None, warehouse=None) -> Da
             F.when(F.col("emode_user") == 1, F.lit("emode")),
         )
     )
-    return (
-        stats.select("blockchain", "day", "user", "supply_balance_usd", "borrow_balance_usd", F.explode(segments).alias("segment"))
-        .groupBy("blockchain", "day", "segment")
-        .agg(
-            F.count(F.lit(1)).alias("positions"),
-            F.count_distinct("user").alias("accounts"),
-            F.sum(_zero("supply_balance_usd")).alias("supply_usd"),
-            F.sum(_zero("borrow_balance_usd")).alias("borrow_usd"),
-        )
+    keys = ["blockchain", "day", "segment"]
+    totals = stats.select("*", F.explode(segments).alias("segment")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.sum(_zero("supply_balance_usd")).alias("supply_usd"),
+        F.sum(_zero("borrow_balance_usd")).alias("borrow_usd"),
     )
+    # Only accounts have to meet to be counted once: one short row each per day, however many segments they are in.
+    names = ("all", "prime", "staker", "multisig", "emode")
+    member = F.bit_or(reduce(Column.__add__, [F.when(F.array_contains(segments, n), F.lit(1 << i)).otherwise(F.lit(0)) for i, n in enumerate(names)]))
+    accounts = stats.where(F.col("user").isNotNull()).groupBy("blockchain", "day", packed("user").alias("user")).agg(member.alias("member"))
+    counted = accounts.groupBy("blockchain", "day").agg(*[F.count_if(F.col("member").bitwiseAND(1 << i) != 0).alias(n) for i, n in enumerate(names)])
+    per_segment = counted.select("blockchain", "day", F.explode(F.create_map(
+        *[x for n in names for x in (F.lit(n), F.col(n))])).alias("segment", "accounts"))
+    same = reduce(Column.__and__, [F.col(f"t.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys])
+    return totals.alias("t").join(per_segment.alias("a"), same, "left").select(
+        *[f"t.{k}" for k in keys], "positions", F.coalesce("accounts", F.lit(0)).alias("accounts"), "supply_usd", "borrow_usd")
 
 
 def position_counts_daily(spark, source_dir, run_date=None, warehouse=None) -> DataFrame:

@@ -74,3 +74,9 @@ def test_ledger_is_shuffled_with_hashes_as_bytes(ctx):
         steps = _plan(df).split("\n")
         shuffled = next(i for i, s in enumerate(steps) if "Exchange" in s and "Broadcast" not in s)
         assert "unhex(" in "".join(steps[shuffled:]) and "unhex(" not in "".join(steps[:shuffled])
+
+
+def test_accounts_of_segments_are_shuffled_once_a_day(ctx, spark):
+    """However many segments an account is in, it takes one short row to count it."""
+    steps = _plan(reports.segment_supply_daily(spark, ctx.src.root, warehouse=ctx.store.root)).split("\n")
+    assert not any("Exchange hash" in s and "segment#" in s and "user#" in s for s in steps)
