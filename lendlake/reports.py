@@ -457,14 +457,10 @@ def price_drop_stress(spark, source_dir, run_date=None, warehouse=None) -> DataF
     are valued again for each drop; the others add the same shortfall to all.
     """
     _, rows = _on_run_date(spark, source_dir, run_date, warehouse)
-    account = ["blockchain", "pool", "user"]
-    rows = rows.select(
-        *account, "underlying_token_address",
-        (_zero("borrow_balance_usd") - F.greatest(_zero("supply_balance_usd"), F.lit(0.0))).alias("net"),
-    )
-    held = rows.groupBy(*account, "underlying_token_address").agg(F.sum("net").alias("held"))
-    whole = held.groupBy(*account).agg(F.sum("held").alias("net"))
-    drop = F.explode(F.array(*[F.lit(p) for p in (0, 25, 50, 75)])).alias("price_drop_pct")
+    user, account, token = ["blockchain", "user"], ["blockchain", "user", "pool"], "underlying_token_address"
+    # An account's few positions meet once; all that follows is worked out where they are.
+    net = (_zero("borrow_balance_usd") - F.greatest(_zero("supply_balance_usd"), F.lit(0.0))).alias("net")
+    rows = rows.select("blockchain", packed("user").alias("user"), "pool", token, net).repartition(*user)
 
     def short(net: Column) -> Column:
         return F.greatest(net, F.lit(0.0))
@@ -473,25 +469,30 @@ def price_drop_stress(spark, source_dir, run_date=None, warehouse=None) -> DataF
     def is_short(net: Column) -> Column:
         return (F.round(net, 3) > 0).cast("int")
 
-    user = ["blockchain", "user"]
-    base = whole.groupBy(*user).agg(F.sum(short(F.col("net"))).alias("usd"), F.sum(is_short(F.col("net"))).alias("pools"))
-    chain = base.groupBy("blockchain").agg(F.sum("usd").alias("all_usd"), F.count(F.when(F.col("pools") > 0, 1)).alias("all_accounts"))
+    in_pool, of_user = Window.partitionBy(*account), Window.partitionBy(*user)
+    held = rows.groupBy(*account, token).agg(F.sum("net").alias("held")).select(
+        "*", F.sum("held").over(in_pool).alias("net"), (F.row_number().over(in_pool.orderBy(token)) == 1).cast("int").alias("once"))
+    held = held.select(
+        "*", F.sum(short(F.col("net")) * F.col("once")).over(of_user).alias("usd"),
+        F.sum(is_short(F.col("net")) * F.col("once")).over(of_user).alias("pools"),
+        (F.row_number().over(of_user.orderBy("pool", token)) == 1).alias("first"))
+    drop = F.explode(F.array(*[F.lit(p) for p in (0, 25, 50, 75)])).alias("price_drop_pct")
     after = F.col("net") - F.col("held") * F.col("price_drop_pct") / 100
-    moved = held.join(whole, account).select("*", drop).groupBy(*user, "underlying_token_address", "price_drop_pct").agg(
+    moved = held.select("*", drop).groupBy(*user, token, "price_drop_pct").agg(
         F.sum(short(after) - short(F.col("net"))).alias("usd_change"),
         F.sum(is_short(after) - is_short(F.col("net"))).alias("pool_change"),
-    )
-    more = moved.join(base, user).withColumn("now", F.col("pools") + F.col("pool_change")).groupBy(
-        "blockchain", "underlying_token_address", "price_drop_pct"
-    ).agg(
+        F.max("usd").alias("usd"), F.max("pools").alias("pools"), F.max("first").alias("first"))
+    counted = F.col("first") & (F.col("price_drop_pct") == 0)
+    tokens = moved.groupBy("blockchain", token, "price_drop_pct").agg(
         F.sum("usd_change").alias("usd_change"),
-        F.sum((F.col("now") > 0).cast("int") - (F.col("pools") > 0).cast("int")).alias("account_change"),
-    )
-    return more.join(chain, "blockchain").select(
-        "blockchain", "underlying_token_address", "price_drop_pct",
-        (F.col("all_accounts") + F.col("account_change")).alias("accounts"),
-        (F.col("all_usd") + F.col("usd_change")).alias("shortfall_usd"),
-    )
+        F.sum((F.col("pools") + F.col("pool_change") > 0).cast("int") - (F.col("pools") > 0).cast("int")).alias("account_change"),
+        F.coalesce(F.sum(F.when(counted, F.col("usd"))), F.lit(0.0)).alias("usd"),
+        F.count_if(counted & (F.col("pools") > 0)).alias("accounts"))
+    chain = Window.partitionBy("blockchain")
+    return tokens.select(
+        "blockchain", token, "price_drop_pct",
+        (F.sum("accounts").over(chain) + F.col("account_change")).alias("accounts"),
+        (F.sum("usd").over(chain) + F.col("usd_change")).alias("shortfall_usd"))
 
 
 def _repeated_keys(table: DataFrame, keys: list[str], day: str) -> DataFrame:

@@ -80,3 +80,8 @@ def test_accounts_of_segments_are_shuffled_once_a_day(ctx, spark):
     """However many segments an account is in, it takes one short row to count it."""
     steps = _plan(reports.segment_supply_daily(spark, ctx.src.root, warehouse=ctx.store.root)).split("\n")
     assert not any("Exchange hash" in s and "segment#" in s and "user#" in s for s in steps)
+
+
+def test_price_drops_shuffle_positions_once(ctx, spark):
+    report = reports.price_drop_stress(spark, ctx.src.root, warehouse=ctx.store.root)
+    assert _plan(report).count("Exchange hashpartitioning(") <= 3
