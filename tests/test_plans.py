@@ -5,7 +5,7 @@ import os
 import pytest
 
 from lendlake import jobs, reports
-from lendlake.schemas import OUTPUTS
+from lendlake.schemas import OUTPUTS, output_schema
 from lendlake.sources.store import TableStore
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
@@ -85,3 +85,17 @@ def test_accounts_of_segments_are_shuffled_once_a_day(ctx, spark):
 def test_price_drops_shuffle_positions_once(ctx, spark):
     report = reports.price_drop_stress(spark, ctx.src.root, warehouse=ctx.store.root)
     assert _plan(report).count("Exchange hashpartitioning(") <= 3
+
+
+def test_a_task_may_write_the_days_of_years_without_sorting_its_rows(spark, tmp_path, monkeypatch):
+    """Small blocks of days are merged into one task, whose rows Spark sorts, and spills, beyond the allowed files."""
+    setting, allowed, writer = "spark.sql.maxConcurrentOutputFileWriters", [], TableStore._writer
+
+    def recorded(store, *args, **kwargs):
+        allowed.append(int(spark.conf.get(setting)))
+        return writer(store, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "_writer", recorded)
+    name = "daily_user_stats"
+    TableStore(spark, str(tmp_path)).write_full(spark.createDataFrame([], output_schema(name)), name, in_place=True)
+    assert allowed[0] >= 5 * 366
