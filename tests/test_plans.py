@@ -5,6 +5,8 @@ import os
 import pytest
 
 from lendlake import jobs, reports
+from lendlake.plans import ledger as L
+from lendlake.plans import supply as S
 from lendlake.schemas import OUTPUTS, output_schema
 from lendlake.sources.store import TableStore
 
@@ -99,3 +101,10 @@ def test_a_task_may_write_the_days_of_years_without_sorting_its_rows(spark, tmp_
     name = "daily_user_stats"
     TableStore(spark, str(tmp_path)).write_full(spark.createDataFrame([], output_schema(name)), name, in_place=True)
     assert allowed[0] >= 5 * 366
+
+
+def test_active_days_need_no_merge_of_events_seen_twice(ctx):
+    legacy, _ = S.decode_legacy_logs(ctx.src.chain_logs, ctx.dim)
+    merged, all_rows = (L.lending_actions(ctx.src.protocol_events, legacy, ctx.dim, merge=m) for m in (True, False))
+    assert _plan(all_rows).count("Exchange hashpartitioning(") < _plan(merged).count("Exchange hashpartitioning(")
+    assert sorted(map(tuple, L.active_days(all_rows).collect()), key=str) == sorted(map(tuple, L.active_days(merged).collect()), key=str)
