@@ -72,8 +72,9 @@ def run_ledger_stream(
         lookups,
         horizon,
     )
+    # Each day of a micro-batch is written by one task, as one file instead of one per task.
     q = (
-        rows.writeStream.format("parquet")
+        rows.repartition("evt_block_date").writeStream.format("parquet")
         .option("path", ledger_path)
         .option("checkpointLocation", checkpoint)
         .partitionBy("evt_block_date")

@@ -1,13 +1,15 @@
 """Streams that are stopped and started again end with the rows of one pass over everything."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from lendlake import stages
+from lendlake import jobs, stages
 from lendlake.schemas import INPUTS
 from lendlake.streaming.common import LatestValues
 from lendlake.streaming.counts import run_daily_event_counts_stream
+from lendlake.streaming.ledger import run_ledger_stream
 from lendlake.streaming.supply import run_market_supply_stream
 
 
@@ -43,3 +45,18 @@ def test_newest_values_stay_in_few_folders(spark, tmp_path):
         found = stored.read()
         assert dict(map(tuple, found.collect())) == expected
         assert len({os.path.dirname(f) for f in found.inputFiles()}) <= 4
+
+
+def test_ledger_stream_equals_the_batch_in_one_file_a_day(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    ctx = jobs.Context.open(spark, source, warehouse=f"{tmp_path}/tables")
+    batch = jobs.build_full(ctx, "all_user_transactions")
+    for table in ("protocol_events", "chain_logs", "token_transfers"):
+        ctx.src.table(table).write.parquet(f"{tmp_path}/in/{table}")
+    # Half of the rows are dated after the last day whose statuses are listed.
+    stream = run_ledger_stream(
+        spark, *[f"{tmp_path}/in/{t}" for t in ("protocol_events", "chain_logs", "token_transfers")], ctx.dim, ctx.stored("daily_market_info"),
+        ctx.src.price_feeds, ctx.src.account_states, dt.date(2023, 12, 1), f"{tmp_path}/ledger", f"{tmp_path}/checkpoint")
+    assert stream.count() == batch.count() > 0
+    assert stream.exceptAll(batch).isEmpty()
+    assert len(stream.inputFiles()) == stream.select("evt_block_date").distinct().count()
