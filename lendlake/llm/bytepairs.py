@@ -44,7 +44,7 @@ _MOVES = {
 }
 _GOES_ON = np.array([[state in _MOVES[c][0] for state in range(8)] for c in range(9)])
 
-_CHUNK_CHARS = 1 << 20
+_CHUNK_CHARS = 1 << 18
 # Pieces whose tokens a worker remembers, and their longest length; when full, it starts anew.
 _REMEMBERED, _LONGEST = 150_000, 48
 
@@ -219,19 +219,23 @@ def _model(ranks_path: str | None) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str | None = None, decoded: bool = False) -> DataFrame:
     """The tokens of each row's ``text``: doc_id, ``token_ids`` and ``token_ends``.
 
     Both are packed little-endian unsigned 32-bit integers, as training files hold them: an id, and
     the byte of the UTF-8 text at which its token ends. ``ranks_path`` is a file of ranks that the
     driver can read; without it, one in the folder that ``TOKENIZER_DIR`` names. A null text has no
     tokens, like an empty one. Repeated rows give repeated rows; other columns are ignored.
+
+    With ``decoded``, a column of that name has the bytes that the tokens decode to, as ``decode``
+    finds them. Both then share one Python worker per task, and so the memory that it takes.
     """
     shared = docs.sparkSession.sparkContext.broadcast((_model(ranks_path), character_classes()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, classes = shared.value
-        merger, sizes = _merger(content), _tokens(content)[2]
+        merger, tokens = _merger(content), _tokens(content)
+        sizes = tokens[2]
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for part in _chunks(texts):
@@ -239,38 +243,45 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
                 pieces = [data[a:b] for a, b in pairwise(starts)]
                 ids = [b"".join(map(merger.__getitem__, pieces[a + 1:b])) for a, b in pairwise(lines)]
                 ends = [np.cumsum(sizes[np.frombuffer(i, "<u4")]).astype("<u4").tobytes() for i in ids]
+                columns = [ids, ends]
+                if decoded:
+                    columns.append([_decoded(i, e, tokens) for i, e in zip(ids, ends, strict=True)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part], pa.array(ids, pa.binary()), pa.array(ends, pa.binary())],
-                    ["doc_id", "token_ids", "token_ends"])
+                    [batch.column(0)[part], *(pa.array(c, pa.binary()) for c in columns)], schema.names)
 
     schema = T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("token_ids", T.BinaryType()),
         T.StructField("token_ends", T.BinaryType())])
+    if decoded:
+        schema.add("decoded", T.BinaryType())
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, schema)
 
 
+def _decoded(ids: bytes, ends: bytes, tokens: tuple[np.ndarray, np.ndarray, np.ndarray]) -> bytes:
+    """The bytes of packed tokens, from the table of all tokens."""
+    data, start, size = tokens
+    which, until = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4").astype(np.int64)
+    if not len(which):
+        return b""
+    length = size[which]
+    return data[np.arange(until[-1]) + np.repeat(start[which] - until + length, length)].tobytes()
+
+
 def decode(token_ids: Column, token_ends: Column, spark: SparkSession, ranks_path: str | None = None) -> Column:
     """The bytes of the text that ``encode`` made the tokens from."""
     shared = spark.sparkContext.broadcast(_model(ranks_path))
 
-    def text(ids: bytes, ends: bytes) -> bytes:
-        data, start, size = _tokens(shared.value)
-        which, until = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4").astype(np.int64)
-        if not len(which):
-            return b""
-        length = size[which]
-        return data[np.arange(until[-1]) + np.repeat(start[which] - until + length, length)].tobytes()
-
     @F.pandas_udf("binary")
     def run(ids: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series([text(i, e) for i, e in zip(ids, ends, strict=True)], dtype=object)
+        tokens = _tokens(shared.value)
+        return pd.Series([_decoded(i, e, tokens) for i, e in zip(ids, ends, strict=True)], dtype=object)
 
     return run(token_ids, token_ends)
 
 
 def document_byte_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Number and digest of every document's tokens, and a digest of what they decode to."""
-    tokens = encode(spark.read.parquet(f"{source}/documents.parquet"))
+    tokens = encode(spark.read.parquet(f"{source}/documents.parquet"), decoded=True)
     return tokens.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), F.col("token_ends"), spark), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -37,3 +37,13 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
 
 def test_no_documents(spark):
     assert bytepairs.encode(spark.createDataFrame([], "doc_id string, text string")).count() == 0
+
+
+def test_encoding_and_decoding_share_a_python_worker(spark, tmp_path):
+    texts = ["the whole text", "漢字 it's", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: bytes(r["decoded"]) for r in bytepairs.encode(docs, decoded=True).collect()}
+    assert found == {i: (t or "").encode() for i, t in enumerate(texts)}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    plan = bytepairs.document_byte_tokens(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
