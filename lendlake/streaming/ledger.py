@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.functions.scalars import packed
 from lendlake.plans import ledger as L
 from lendlake.plans import supply as S
 from lendlake.streaming.common import FILES_PER_BATCH, materialize, read_stream, run_to_completion
@@ -31,9 +32,10 @@ def ledger_rows_stream(
 ) -> DataFrame:
     """Streaming ledger rows from the three event streams and the static tables."""
     recovered, _ = S.decode_legacy_logs(logs, dim)
-    actions = L.lending_actions(events, recovered, dim)
-    legs = L.transfer_legs(transfers, dim)
-    return L.build_ledger(actions, legs, info, lookups, horizon)
+    actions = L.packed_texts(L.lending_actions(events, recovered, dim))
+    legs = L.packed_texts(L.transfer_legs(transfers, dim))
+    statuses = (t and t.withColumn("e_user", packed("e_user")) for t in (lookups.emode_by_day, lookups.emode_late))
+    return L.build_ledger(actions, legs, info, L.LedgerLookups(lookups.minute, *statuses), horizon)
 
 
 def run_ledger_stream(

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake import jobs, reports
 from lendlake.plans import ledger as L
+from lendlake.plans import positions as P
 from lendlake.plans import supply as S
 from lendlake.schemas import OUTPUTS, output_schema
 from lendlake.sources.store import TableStore
@@ -108,3 +110,24 @@ def test_active_days_need_no_merge_of_events_seen_twice(ctx):
     merged, all_rows = (L.lending_actions(ctx.src.protocol_events, legacy, ctx.dim, merge=m) for m in (True, False))
     assert _plan(all_rows).count("Exchange hashpartitioning(") < _plan(merged).count("Exchange hashpartitioning(")
     assert sorted(map(tuple, L.active_days(all_rows).collect()), key=str) == sorted(map(tuple, L.active_days(merged).collect()), key=str)
+
+
+def test_ledger_rows_are_not_shuffled_to_find_their_emode(ctx):
+    """Statuses are few, so they go to the ledger rows; only events seen twice are shuffled before the rows are laid out."""
+    steps = _plan(jobs.compute(ctx, "all_user_transactions")).split("\n")
+    assert any("BroadcastHashJoin" in s and "e_user#" in s for s in steps)
+    assert not any("Exchange hashpartitioning(user#" in s for s in steps)
+
+
+def test_daily_flows_shuffle_the_ledger_once(ctx):
+    """Telling transaction hashes apart takes no shuffle of its own."""
+    assert _plan(P.user_daily_flows(ctx.stored("all_user_transactions"))).count("Exchange hashpartitioning(") == 1
+
+
+def test_position_starts_need_no_daily_flows(ctx):
+    ledger = ctx.stored("all_user_transactions")
+    for start, column in (("any", "day"), ("priced", "CASE WHEN priced THEN day END")):
+        starts = P.position_starts(ledger, start)
+        assert _plan(starts).count("Exchange hashpartitioning(") == 1
+        flows = P.user_daily_flows(ledger).groupBy(*P.POSITION).agg(F.min(F.expr(column)).alias("spine_start"))
+        assert sorted(map(tuple, starts.collect()), key=str) == sorted(map(tuple, flows.collect()), key=str)
